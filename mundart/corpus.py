@@ -12,9 +12,13 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mundart.operators import annotations as an
 from mundart.operators import speakers as spk
+from mundart.operators import taxonomy as tx
 from mundart.operators import timeline as tl
 from mundart.operators import transcripts as tr
+from mundart.operators import vertical as vt
+from mundart.functions import format_duration
 from mundart.sources.tables import read_corpus_tables
 
 
@@ -66,10 +70,7 @@ class Corpus:
     @cached_property
     def timed_nodes(self) -> DataFrame:
         """Timed tokens in reading order with their node attributes and time pointers."""
-        node_cols = ["token_id", "text", "kind", "xml_id", "node_text", "node_lemma", "type", "duration",
-                     "description"]
-        anchored = tl.anchored_tokens(self.segmented)
-        return anchored.join(self.nodes.select(*node_cols), "token_id", "inner")
+        return tr.token_attributes(self.anchored)
 
     @cached_property
     def transcript_speakers(self) -> DataFrame:
@@ -104,6 +105,182 @@ class Corpus:
     def anchored(self) -> DataFrame:
         return tl.anchored_tokens(self.segmented)
 
+    # --- taxonomy --------------------------------------------------------------------------
+
+    @cached_property
+    def catalog(self) -> DataFrame:
+        """The tag catalog; replaced by the catalog read from JSON when one is given."""
+        return self.tag_catalog
+
+    @cached_property
+    def roots(self) -> DataFrame:
+        return tx.taxonomy_roots(self.catalog)
+
+    @cached_property
+    def edges(self) -> DataFrame:
+        return tx.taxonomy_edges(self.catalog)
+
+    @cached_property
+    def resolved_edges(self) -> DataFrame:
+        return tx.resolve_children(self.edges, self.catalog)
+
+    @cached_property
+    def taxonomy_paths(self) -> DataFrame:
+        """Unfolded paths; small (bounded by the catalog's graph), kept cached."""
+        return tx.unfold(self.spark, self.roots, self.resolved_edges).cache()
+
+    @cached_property
+    def taxonomy_nodes(self) -> DataFrame:
+        return tx.expand_taxonomy(self.taxonomy_paths, self.catalog)
+
+    @cached_property
+    def occurrences(self) -> DataFrame:
+        return tx.tag_occurrence_ids(self.taxonomy_nodes, self.catalog)
+
+    def use_vocabulary(self, vocabulary: DataFrame) -> None:
+        """Validate tags against ``vocabulary`` (``tag_key``), e.g. one read from a taxonomy file."""
+        self.__dict__["vocabulary"] = vocabulary
+        for derived in ("valid_tags", "rejected_tags", "set_features", "word_features", "annotation_refs",
+                        "feature_declarations", "resolved_annotations", "annotation_columns", "token_lines"):
+            self.__dict__.pop(derived, None)
+
+    @cached_property
+    def vocabulary(self) -> DataFrame:
+        """Lower-cased tag names that annotations are validated against."""
+        return tx.tag_vocabulary(self.occurrences)
+
+    # --- annotations -----------------------------------------------------------------------
+
+    @cached_property
+    def kinds(self) -> DataFrame:
+        return tr.classify_tokens(self.tokens).select("token_id", "kind")
+
+    @cached_property
+    def words(self) -> DataFrame:
+        """Timed tokens of kind w."""
+        return tr.classify_tokens(self.timed).where(F.col("kind") == "w").select("token_id", "transcript_id")
+
+    @cached_property
+    def token_links(self) -> DataFrame:
+        return an.token_tag_links(self.annotations, self.annotation_tags, self.tags, self.tag_layers, self.timed)
+
+    @cached_property
+    def set_links(self) -> DataFrame:
+        return an.set_tag_links(self.annotations, self.annotation_tags, self.tags, self.tag_layers)
+
+    @cached_property
+    def touched(self) -> DataFrame:
+        return an.touched_tokensets(self.set_members, self.tokensets, self.timed)
+
+    @cached_property
+    def members(self) -> DataFrame:
+        return an.member_tokens(self.set_members, self.tokens)
+
+    @cached_property
+    def linked_sets(self) -> DataFrame:
+        return an.linked_sets(self.set_links, self.touched, self.members)
+
+    @cached_property
+    def tokenset_tag_links(self) -> DataFrame:
+        return an.tokenset_tag_links(self.set_links, self.touched, self.members)
+
+    @cached_property
+    def definitions(self) -> DataFrame:
+        return an.tokenset_definitions(self.set_links, self.linked_sets)
+
+    @cached_property
+    def token_sets(self) -> DataFrame:
+        return an.token_tokensets(self.members, self.linked_sets)
+
+    @cached_property
+    def tag_arrays(self) -> DataFrame:
+        return an.token_tag_arrays(self.token_links)
+
+    @cached_property
+    def tag_lists(self) -> DataFrame:
+        return an.token_tag_lists(self.tag_arrays)
+
+    @cached_property
+    def enriched(self) -> DataFrame:
+        return an.enrich_tokens(self.timed, self.tag_lists, self.token_sets)
+
+    @cached_property
+    def candidates(self) -> DataFrame:
+        return an.tag_candidates(self.tag_arrays, self.definitions)
+
+    @cached_property
+    def valid_tags(self) -> DataFrame:
+        return an.valid_tags(self.candidates, self.vocabulary)
+
+    @cached_property
+    def rejected_tags(self) -> DataFrame:
+        return an.rejected_tags(self.candidates, self.vocabulary, self.words)
+
+    @cached_property
+    def set_features(self) -> DataFrame:
+        return an.tokenset_features(self.touched, self.definitions, self.vocabulary, self.prefix)
+
+    @cached_property
+    def word_features(self) -> DataFrame:
+        return an.token_features(self.words, self.tag_lists, self.vocabulary, self.prefix)
+
+    @cached_property
+    def annotation_refs(self) -> DataFrame:
+        return an.annotation_refs(self.words, self.word_features, self.token_sets, self.prefix)
+
+    @cached_property
+    def feature_declarations(self) -> DataFrame:
+        first = an.set_first_links(self.set_links, self.members, self.linked_sets)
+        return an.feature_declarations(self.set_features, self.word_features, first,
+                                       tr.order_tokens(self.timed))
+
+    # --- vertical corpus -------------------------------------------------------------------
+
+    @cached_property
+    def vertical_nodes(self) -> DataFrame:
+        return vt.vertical_nodes(self.timed_nodes)
+
+    @cached_property
+    def resolved_annotations(self) -> DataFrame:
+        return vt.resolve_annotations(self.annotation_refs, self.feature_declarations)
+
+    @cached_property
+    def annotation_columns(self) -> DataFrame:
+        return vt.annotation_columns(self.resolved_annotations, self.prefix)
+
+    @cached_property
+    def token_lines(self) -> DataFrame:
+        """Vertical columns of every corpus token (w and pc nodes).
+
+        Times come straight from the microseconds: a timeline entry's text is
+        the same formatting of the same value, so no timeline join is needed.
+        """
+        tokens = self.vertical_nodes.where(F.col("kind").isin("w", "pc"))
+        tokens = vt.with_annotation_columns(tokens, self.annotation_columns)
+        rows = tokens.withColumns({
+            "file_id": F.concat(F.lit("transcript_"), F.col("transcript_id").cast("string"), F.lit(".xml")),
+            "tm_start": F.coalesce(format_duration(F.col("start_us")), F.lit(vt.DASH)),
+            "tm_end": F.coalesce(format_duration(F.col("end_us")), F.lit(vt.DASH)),
+        })
+        return rows.withColumn("line", vt.token_line())
+
+    def vertical_lines(self) -> tuple[DataFrame, DataFrame]:
+        """All vertical lines with ``line_no``, and the files' placement (corpus order)."""
+        files = self.timed.select("transcript_id").distinct().select(
+            "transcript_id",
+            F.concat(F.lit("transcript_"), F.col("transcript_id").cast("string"), F.lit(".xml")).alias("file_id"))
+        files = files.withColumn("open", vt.file_open(
+            F.col("file_id"), F.concat(F.lit("Transcript: Transcript_"), F.col("transcript_id").cast("string"))))
+        utts = spk.with_speaker_labels(self.utterances, self.profiles).select(
+            "transcript_id", "utt_no", vt.utterance_open(
+                F.concat(F.lit("spk_"), F.col("speaker_id").cast("string")), F.col("sex"), F.col("age"),
+                F.col("name"), format_duration(F.col("start_us")), format_duration(F.col("end_us"))).alias("open"))
+        tokens = self.token_lines.select("transcript_id", "utt_no", F.col("token_pos").alias("node_pos"), "line")
+        pauses = self.vertical_nodes.where(F.col("kind") == "pause").select(
+            "transcript_id", "utt_no", F.col("token_pos").alias("node_pos"),
+            vt.pause_line(F.col("duration")).alias("line"))
+        return vt.document_lines(files, utts, tokens.unionByName(pauses), self.corpus_id)
+
     def who_said_what(self) -> DataFrame:
         """One row per utterance: speaker labels, times and the text said."""
         utts = tr.utterances(tr.with_spoken_word(self.segmented), tr.utterance_text())

@@ -29,28 +29,33 @@ def anchored_tokens(segmented: DataFrame) -> DataFrame:
     """``+ start_ref, end_ref`` on timed tokens, pointing into their own transcript's timeline.
 
     A time's timeline index is its dense rank among the transcript's distinct
-    times, so the pointers come from one window over the token times instead
-    of two joins against the timeline.
+    times. Each token is unfolded into its start and end, ranked by a window
+    over the transcript, and folded back by token. Ranking, unfolding and
+    folding all keep the transcript partitioning of the input, so this adds
+    sorts but no shuffle and no join against the timeline.
     """
-    times = segmented.select(
-        "transcript_id", "token_id",
-        F.explode(F.array(
-            F.struct(F.lit(0).alias("end"), F.col("start_us").alias("time_us")),
-            F.struct(F.lit(1).alias("end"), F.col("end_us").alias("time_us")),
-        )).alias("t"),
-    ).select("transcript_id", "token_id", "t.end", "t.time_us").where(F.col("time_us").isNotNull())
-    w = Window.partitionBy("transcript_id").orderBy("time_us")
-    ranked = times.withColumn("ref", F.concat(F.lit("#TL_"), (F.dense_rank().over(w) - 1).cast("string")))
-    refs = ranked.groupBy("transcript_id", "token_id").agg(
-        F.max(F.when(F.col("end") == 0, F.col("ref"))).alias("start_ref"),
-        F.max(F.when(F.col("end") == 1, F.col("ref"))).alias("end_ref"),
+    others = [c for c in segmented.columns if c not in ("transcript_id", "token_id")]
+    unfolded = segmented.select(
+        "transcript_id", "token_id", F.struct(*others).alias("_row"),
+        F.explode(F.array(F.lit(0), F.lit(1))).alias("_end"),
+    ).withColumn("_t", F.when(F.col("_end") == 0, F.col("_row.start_us")).otherwise(F.col("_row.end_us")))
+    w = Window.partitionBy("transcript_id").orderBy(F.col("_t").asc_nulls_last())
+    ranked = unfolded.withColumn(
+        "_ref", F.when(F.col("_t").isNotNull(),
+                       F.concat(F.lit("#TL_"), (F.dense_rank().over(w) - 1).cast("string"))))
+    folded = ranked.groupBy("transcript_id", "token_id").agg(
+        F.first("_row").alias("_row"),
+        F.max(F.when(F.col("_end") == 0, F.col("_ref"))).alias("start_ref"),
+        F.max(F.when(F.col("_end") == 1, F.col("_ref"))).alias("end_ref"),
     )
-    return segmented.join(refs, ["transcript_id", "token_id"], "left")
+    return folded.select(*[F.col(f"_row.{c}").alias(c) if c in others else F.col(c) for c in segmented.columns],
+                         "start_ref", "end_ref")
 
 
 def anchored_utterances(anchored: DataFrame) -> DataFrame:
     """Utterance pointers: the start of its first token and the end of its last."""
     return anchored.groupBy("transcript_id", "utt_no").agg(
+        F.first("speaker_id").alias("speaker_id"),
         F.min_by("start_ref", "token_pos").alias("start_ref"),
         F.max_by("end_ref", "token_pos").alias("end_ref"),
     )

@@ -7,11 +7,311 @@ over the whole corpus.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import functions as F
+
 from mundart.corpus import Corpus
+from mundart.plans import export as ex
+from mundart.session import fresh_dir
+from mundart.operators import taxonomy as tx
+from mundart.operators import timeline as tl
+from mundart.operators import transcripts as tr
+from mundart.operators import vertical as vt
 
 
 def who_said_what(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Per utterance: speaker labels, start, end and the text said."""
     return Corpus.from_parquet(spark, corpus_dir).who_said_what()
+
+
+def _corpus(spark: SparkSession, corpus_dir: str) -> Corpus:
+    return Corpus.from_parquet(spark, corpus_dir)
+
+
+def timed_tokens(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Tokens with their speech event's start and end; tokens without an event dropped."""
+    return _corpus(spark, corpus_dir).timed
+
+
+def order_tokens(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Reading position of every timed token within its transcript."""
+    return tr.order_tokens(_corpus(spark, corpus_dir).timed).select("token_id", "transcript_id", "token_pos")
+
+
+def segment_utterances(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Utterance number of every timed token: a new one at each change of speaker."""
+    return _corpus(spark, corpus_dir).segmented.select("token_id", "transcript_id", "token_pos", "speaker_id",
+                                                       "utt_no")
+
+
+def utterances(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """One row per utterance with speaker, time span and token range."""
+    return _corpus(spark, corpus_dir).utterances
+
+
+def surface_text(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The text shown for each token."""
+    return tr.surface_text(_corpus(spark, corpus_dir).tokens).select("token_id", "text")
+
+
+def classify_tokens(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Node kind of each token: w, pc, pause, incident or unclear."""
+    return _corpus(spark, corpus_dir).kinds
+
+
+def token_attributes(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each token as a transcript node."""
+    return _corpus(spark, corpus_dir).nodes.select(
+        "token_id", "transcript_id", "kind", "xml_id", F.col("node_text").alias("text"),
+        F.col("node_lemma").alias("lemma"), "type", "duration", "description")
+
+
+def filter_transcripts(spark: SparkSession, corpus_dir: str, ids=None) -> DataFrame:
+    """Tokens of the chosen transcripts; by default those whose id is 1 mod 5."""
+    c = _corpus(spark, corpus_dir)
+    if ids is None:
+        ids = c.tokens.select("transcript_id").where(F.col("transcript_id") % 5 == 1).distinct().unionByName(
+            spark.createDataFrame([(-1,)], "transcript_id long"))
+    return tr.filter_transcripts(c.tokens, ids)
+
+
+def first_tokens(spark: SparkSession, corpus_dir: str, n: int = 1000) -> DataFrame:
+    """The first n timed tokens of each transcript in fetch order."""
+    return tr.first_tokens(_corpus(spark, corpus_dir).timed, n).select("token_id", "transcript_id", "fetch_rank")
+
+
+def transcript_speakers(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Distinct speakers of each transcript."""
+    return _corpus(spark, corpus_dir).transcript_speakers
+
+
+def speaker_details(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Code, sex flag, age group and birthplace of every heard speaker."""
+    return _corpus(spark, corpus_dir).speaker_details
+
+
+def speaker_profiles(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Published speaker profiles."""
+    return _corpus(spark, corpus_dir).profiles
+
+
+def utterance_speakers(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Speaker pointer and labels of every utterance."""
+    return _corpus(spark, corpus_dir).utterance_speakers
+
+
+def time_points(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Distinct times of each transcript."""
+    return _corpus(spark, corpus_dir).time_points
+
+
+def timeline(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Numbered, formatted timeline of each transcript."""
+    return _corpus(spark, corpus_dir).timeline
+
+
+def anchor_times(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Timeline pointers of tokens and utterances."""
+    return tl.anchor_times(_corpus(spark, corpus_dir).anchored)
+
+
+def token_tag_links(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Direct tag links of timed tokens."""
+    return _corpus(spark, corpus_dir).token_links
+
+
+def touched_tokensets(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Tokensets holding a timed token, per transcript."""
+    return _corpus(spark, corpus_dir).touched
+
+
+def tokenset_tag_links(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Tag links of touched tokensets, once per member token."""
+    return _corpus(spark, corpus_dir).tokenset_tag_links
+
+
+def token_tag_arrays(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Direct tag links grouped by token and tag name."""
+    return _corpus(spark, corpus_dir).tag_arrays
+
+
+def token_tag_lists(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Ordered tag groups of each token."""
+    return _corpus(spark, corpus_dir).tag_lists
+
+
+def tokenset_definitions(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Sorted distinct tag names of each annotated touched tokenset."""
+    return _corpus(spark, corpus_dir).definitions
+
+
+def token_tokensets(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Annotated tokensets of each member token."""
+    return _corpus(spark, corpus_dir).token_sets
+
+
+def enrich_tokens(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Timed tokens with tag groups and tokenset ids."""
+    return _corpus(spark, corpus_dir).enriched
+
+
+def valid_tags(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Tag names the taxonomy accepts."""
+    return _corpus(spark, corpus_dir).valid_tags
+
+
+def rejected_tags(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Tag names the taxonomy rejects."""
+    return _corpus(spark, corpus_dir).rejected_tags
+
+
+def tokenset_features(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Feature structures of touched tokensets."""
+    return _corpus(spark, corpus_dir).set_features
+
+
+def token_features(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Feature structures of words' direct tags."""
+    return _corpus(spark, corpus_dir).word_features
+
+
+def reference_direct_tags(spark: SparkSession, corpus_dir: str, n: int = 1000) -> DataFrame:
+    """Word features limited to each transcript's first n tokens in fetch order."""
+    c = _corpus(spark, corpus_dir)
+    first = tr.first_tokens(c.timed, n).select("token_id")
+    return c.word_features.join(first, "token_id", "left_semi")
+
+
+def annotation_refs(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Analysis pointers of each word."""
+    return _corpus(spark, corpus_dir).annotation_refs
+
+
+def feature_declarations(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Feature structures of each transcript in declaration order."""
+    return _corpus(spark, corpus_dir).feature_declarations
+
+
+def taxonomy_roots(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Root entries of the tag hierarchy."""
+    return _corpus(spark, corpus_dir).roots
+
+
+def taxonomy_edges(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Parent-child edges parsed from the child lists."""
+    return _corpus(spark, corpus_dir).edges
+
+
+def resolve_children(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The catalog entry standing for each edge's child."""
+    return _corpus(spark, corpus_dir).resolved_edges
+
+
+def expand_taxonomy(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The tag graph unfolded into one row per path."""
+    return _corpus(spark, corpus_dir).taxonomy_nodes
+
+
+def taxonomy_cycle_edges(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Edges cut because they lead back onto their own path."""
+    c = _corpus(spark, corpus_dir)
+    return tx.taxonomy_cycle_edges(c.taxonomy_paths, c.resolved_edges)
+
+
+def missing_children(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Child ids of reached entries that the catalog lacks."""
+    c = _corpus(spark, corpus_dir)
+    return tx.missing_children(c.resolved_edges, c.taxonomy_paths, c.catalog)
+
+
+def tag_occurrence_ids(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Unique ids, names and labels of the unfolded taxonomy's nodes."""
+    return _corpus(spark, corpus_dir).occurrences.drop("catalog_pos")
+
+
+def tag_vocabulary(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Lower-cased names accepted as tags."""
+    return _corpus(spark, corpus_dir).vocabulary
+
+
+def tag_library(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """One canonical entry per tag of the taxonomy."""
+    return tx.tag_library(_corpus(spark, corpus_dir).occurrences)
+
+
+def allowed_children(spark: SparkSession, corpus_dir: str, wildcards=()) -> DataFrame:
+    """Child tags each reached tag may take, plus wildcard tags."""
+    c = _corpus(spark, corpus_dir)
+    return tx.allowed_children(c.resolved_edges, c.taxonomy_paths, c.catalog, wildcards)
+
+
+def vertical_nodes(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Nodes of the vertical corpus with dashes for absent attributes."""
+    return _corpus(spark, corpus_dir).vertical_nodes.select(
+        "token_id", "transcript_id", "kind", "word", "lemma", "pos", "duration")
+
+
+def resolve_annotations(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each word's analysis pointers looked up in its transcript's declarations."""
+    return _corpus(spark, corpus_dir).resolved_annotations
+
+
+def annotation_columns(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Tokenset-tag and direct-tag columns of each corpus token."""
+    c = _corpus(spark, corpus_dir)
+    tokens = c.vertical_nodes.where(F.col("kind").isin("w", "pc")).select("token_id")
+    return vt.with_annotation_columns(tokens, c.annotation_columns)
+
+
+def resolve_times(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Time text of token and utterance pointers."""
+    c = _corpus(spark, corpus_dir)
+    return vt.resolve_times(tl.anchor_times(c.anchored), c.timeline)
+
+
+def vertical_token_lines(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The seven vertical columns and the line of every corpus token."""
+    return _corpus(spark, corpus_dir).token_lines.select("token_id", "file_id", *vt.COLUMNS[:5],
+                                                           "tm_start", "tm_end", "line")
+
+
+def lowercase_attribute(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Lower-case word form of every corpus token."""
+    return _corpus(spark, corpus_dir).token_lines.select("token_id", "word", F.lower("word").alias("lc"))
+
+
+def corpus_order(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Placement of each transcript's block of lines in the vertical file."""
+    return _corpus(spark, corpus_dir).vertical_lines()[1]
+
+
+# --- exports: each run writes into a new folder below the session's work folder -----------------
+
+
+def export_taxonomy(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Write the taxonomy file and return its features read back in document order."""
+    return ex.export_taxonomy(_corpus(spark, corpus_dir), fresh_dir(spark, "taxonomy"))
+
+
+def export_personography(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Write the corpus-wide speaker file and return its persons read back."""
+    return ex.export_personography(_corpus(spark, corpus_dir), fresh_dir(spark, "speakers"))
+
+
+def export_tei_transcripts(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Write one TEI file per transcript and return per-file counts."""
+    return ex.export_tei_transcripts(_corpus(spark, corpus_dir), fresh_dir(spark, "tei"))
+
+
+def export_vertical_from_tables(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Write the vertical corpus straight from the tables and return its lines."""
+    return ex.export_vertical(_corpus(spark, corpus_dir), os.path.join(fresh_dir(spark, "vertical"),
+                                                                       ex.VERTICAL_FILE))
+
+
+def export_corpus(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Run the whole export into one new folder and list the written files."""
+    return ex.export_corpus(_corpus(spark, corpus_dir), fresh_dir(spark, "export"))

@@ -220,3 +220,52 @@ def feature_declarations(set_features: DataFrame, word_features: DataFrame, firs
     w = Window.partitionBy("transcript_id").orderBy("_section", "_k1", "_k2", "_k3", "_k4")
     return sets.unionByName(words).select(
         "transcript_id", (F.row_number().over(w) - 1).cast("int").alias("fs_pos"), "fs_id", "category", "feats")
+
+
+# --- shapes built on tokensets and tag sequences ---------------------------------------------
+
+
+def tokenset_members(tokensets: DataFrame, set_members: DataFrame, tokens: DataFrame,
+                     positions: DataFrame) -> DataFrame:
+    """Members of every tokenset: explicit sets from the bridge, range sets by reading order.
+
+    A range set covers the timed tokens between its two ends (in either
+    direction) when both ends are timed tokens of one transcript. Each range
+    is expanded into its positions and equi-joined on (transcript, position),
+    so the work is proportional to the members; ids are never compared as a range.
+    """
+    explicit = (tokensets.where(F.col("first_token_id").isNull() & F.col("last_token_id").isNull())
+                .select("tokenset_id").join(set_members.select("tokenset_id", "token_id"), "tokenset_id")
+                .join(tokens.select("token_id"), "token_id", "left_semi"))
+    pos = positions.select("token_id", "transcript_id", "token_pos")
+    a = pos.select(F.col("token_id").alias("first_token_id"), F.col("transcript_id").alias("_ta"),
+                   F.col("token_pos").alias("_pa"))
+    b = pos.select(F.col("token_id").alias("last_token_id"), F.col("transcript_id").alias("_tb"),
+                   F.col("token_pos").alias("_pb"))
+    ranges = (tokensets.where(F.col("first_token_id").isNotNull() & F.col("last_token_id").isNotNull())
+              .join(a, "first_token_id").join(b, "last_token_id").where(F.col("_ta") == F.col("_tb")))
+    spans = ranges.select("tokenset_id", F.col("_ta").alias("transcript_id"), F.explode(F.sequence(
+        F.least("_pa", "_pb"), F.greatest("_pa", "_pb"))).alias("token_pos"))
+    covered = spans.join(pos, ["transcript_id", "token_pos"]).select("tokenset_id", "token_id")
+    return explicit.select("tokenset_id", "token_id").unionByName(covered).distinct()
+
+
+def annotation_spans(members: DataFrame, positions: DataFrame, set_features: DataFrame) -> DataFrame:
+    """One span per (transcript, set): its timed tokens in reading order and its feature pointer."""
+    pos = positions.select("token_id", "transcript_id", "token_pos")
+    rows = members.join(pos, "token_id").withColumn("_ref", F.concat(F.lit("#t"), F.col("token_id").cast("string")))
+    spans = rows.groupBy("transcript_id", "tokenset_id").agg(
+        ordered_join("_ref", "token_pos", " ").alias("target"), F.count(F.lit(1)).alias("n_tokens"))
+    ana = set_features.select("transcript_id", "tokenset_id", F.concat(F.lit("#"), "fs_id").alias("ana"))
+    return spans.join(ana, ["transcript_id", "tokenset_id"], "left")
+
+
+def tag_chains(annotation_tags: DataFrame, tags: DataFrame) -> DataFrame:
+    """Distinct ordered tag sequences of annotations (per annotation and layer) with use counts."""
+    named = annotation_tags.join(sized_broadcast(tags.select("tag_id", "tag_name")), "tag_id")
+    item = F.struct(F.col("tag_seq").isNull().alias("n"), "tag_seq", "tag_id", "tag_name")
+    chains = named.groupBy("annotation_id", "layer_id").agg(F.sort_array(F.collect_list(item)).alias("_l"))
+    feats = F.array_join(F.transform("_l", lambda x: F.concat(F.lit("#"), x["tag_name"])), " ")
+    chains = chains.select(feats.alias("feats"), F.size("_l").cast("int").alias("n_tags"))
+    return chains.groupBy("feats").agg(F.first("n_tags").alias("n_tags"), F.count(F.lit(1)).alias("n_uses")).select(
+        F.md5(F.col("feats")).alias("chain_id"), "feats", "n_tags", "n_uses")

@@ -25,7 +25,10 @@ from mundart.operators import tei
 from mundart.operators import timeline as tl
 from mundart.operators import vertical as vt
 from mundart.sinks.documents import write_documents
+from mundart.session import work_root
+from mundart.sinks import snapshots as snapshots_out
 from mundart.sinks.lines import write_lines
+from mundart.sources import snapshots as snapshots_in
 from mundart.sources import tei as tei_in
 from mundart.sources.lines import read_lines
 
@@ -190,3 +193,31 @@ class TeiToVertical:
         """Write the vertical corpus and return its lines read back."""
         write_lines(self.lines(), out_path)
         return read_lines(self.spark, out_path).select("line_no", "line")
+
+
+def write_transcript_snapshots(corpus: Corpus, store: str) -> DataFrame:
+    """Write one snapshot per transcript with timed tokens; return the snapshots read back."""
+    lines = snapshots_out.snapshot_lines(corpus.enriched, corpus.transcript_speakers, corpus.touched,
+                                         corpus.definitions)
+    _run_write(snapshots_out.write_snapshots(lines, store), store, "snapshots")
+    return snapshots_in.read_snapshots(corpus.spark, store)
+
+
+def resume_snapshots(corpus: Corpus, store: str) -> DataFrame:
+    """Recompute and rewrite only the transcripts whose snapshot is absent, unreadable or incomplete.
+
+    The decision is checkpointed before any file changes, so rewriting does
+    not alter it; complete snapshots are left untouched, byte for byte.
+    """
+    status = snapshots_in.snapshot_status(snapshots_in.snapshot_lines(corpus.spark, store))
+    complete = status.where("complete").select("transcript_id")
+    expected = corpus.timed.select("transcript_id").distinct()
+    actions = expected.join(complete.withColumn("_ok", F.lit(True)), "transcript_id", "left").select(
+        "transcript_id", F.when(F.col("_ok"), "reuse").otherwise("recompute").alias("action"))
+    work_root(corpus.spark)
+    actions = actions.checkpoint()
+    redo = actions.where(F.col("action") == "recompute").select("transcript_id")
+    lines = snapshots_out.snapshot_lines(corpus.enriched, corpus.transcript_speakers, corpus.touched,
+                                         corpus.definitions).join(redo, "transcript_id", "left_semi")
+    _run_write(snapshots_out.write_snapshots(lines, store), store, "snapshots")
+    return actions

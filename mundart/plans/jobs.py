@@ -16,7 +16,13 @@ from pyspark.sql import functions as F
 from mundart.corpus import Corpus
 from mundart.plans import export as ex
 from mundart.session import fresh_dir
+from mundart.sources import vertical as vert_in
+from mundart.operators import annotations as an
+from mundart.operators import search as se
+from mundart.operators import speakers as spk
+from mundart.operators import summaries as sm
 from mundart.operators import taxonomy as tx
+from mundart.operators import validation as vd
 from mundart.operators import timeline as tl
 from mundart.operators import transcripts as tr
 from mundart.operators import vertical as vt
@@ -315,3 +321,126 @@ def export_vertical_from_tables(spark: SparkSession, corpus_dir: str) -> DataFra
 def export_corpus(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Run the whole export into one new folder and list the written files."""
     return ex.export_corpus(_corpus(spark, corpus_dir), fresh_dir(spark, "export"))
+
+
+def read_vertical(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Export the vertical corpus, then read it back as one row per token line."""
+    path = os.path.join(fresh_dir(spark, "vertical"), ex.VERTICAL_FILE)
+    ex.export_vertical(_corpus(spark, corpus_dir), path)
+    return vert_in.read_vertical(spark, path)
+
+
+def structure_ranges(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Export the vertical corpus, then give each structure its token range."""
+    path = os.path.join(fresh_dir(spark, "vertical"), ex.VERTICAL_FILE)
+    ex.export_vertical(_corpus(spark, corpus_dir), path)
+    return vert_in.structure_ranges(spark, path)
+
+
+def _token_positions(c: Corpus) -> DataFrame:
+    """Corpus tokens with vertical columns, ``lc`` and their corpus position."""
+    files = ex.transcript_files(c).select("transcript_id", F.col("file_name").alias("file_id"))
+    tokens = se.lowercase_attribute(c.token_lines)
+    return se.corpus_positions(tokens, files)
+
+
+def attribute_lexicon(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Frequency list of every token attribute value, with file counts."""
+    c = _corpus(spark, corpus_dir)
+    return se.attribute_lexicon(se.lowercase_attribute(c.token_lines))
+
+
+def lexicon_by_speaker(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Frequency list of lemmas and tag values by speaker sex and age group."""
+    c = _corpus(spark, corpus_dir)
+    labels = c.utterance_speakers.select("transcript_id", "utt_no", "sex", "age")
+    tokens = se.lowercase_attribute(c.token_lines).join(labels, ["transcript_id", "utt_no"])
+    return se.attribute_lexicon(tokens, se.SPEAKER_LEXICON_ATTRIBUTES, by=["sex", "age"]).select(
+        "attribute", "value", "sex", "age", "freq", "n_files")
+
+
+def concordance(spark: SparkSession, corpus_dir: str, match=None, width: int = 5, within=None) -> DataFrame:
+    """Tokens matching ``match`` (by default proper nouns) with their context words."""
+    match = F.col("pos") == "PROPN" if match is None else match
+    return se.concordance(_token_positions(_corpus(spark, corpus_dir)), match, width, within)
+
+
+def tag_frequency(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Direct and tokenset use of every tag, and whether the taxonomy accepts it."""
+    c = _corpus(spark, corpus_dir)
+    return sm.tag_frequency(c.tags, c.token_links, c.set_links, c.linked_sets, c.touched, c.timed, c.vocabulary)
+
+
+def most_used_valid_tag(spark: SparkSession, corpus_dir: str) -> str | None:
+    """The valid tag on the most tokens, ties by smallest tag id."""
+    top = (tag_frequency(spark, corpus_dir).where("is_valid")
+           .orderBy(F.col("n_tokens").desc(), "tag_id").select("tag_name").first())
+    return None if top is None else top.tag_name
+
+
+def tag_concordance(spark: SparkSession, corpus_dir: str, tag: str | None = None, width: int = 5) -> DataFrame:
+    """Every corpus token carrying ``tag`` (by default the most used valid tag) in context."""
+    tag = most_used_valid_tag(spark, corpus_dir) if tag is None else tag
+    return se.tag_concordance(_token_positions(_corpus(spark, corpus_dir)), tag or "", width)
+
+
+def corpus_counts(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Timed tokens, direct tag groups and speakers per transcript, and the vocabulary size."""
+    c = _corpus(spark, corpus_dir)
+    return sm.corpus_counts(c.timed, c.tag_arrays, c.transcript_speakers, c.vocabulary)
+
+
+def speaker_talk_time(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Utterances, tokens, transcripts and speaking time per speaker."""
+    c = _corpus(spark, corpus_dir)
+    return sm.speaker_talk_time(c.utterances, lambda rows: spk.with_speaker_labels(rows, c.profiles))
+
+
+def transcript_summary(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Profile of each transcript: kinds, utterances, speakers, span and features."""
+    c = _corpus(spark, corpus_dir)
+    kinds = tr.classify_tokens(c.timed)
+    return sm.transcript_summary(c.tokens, kinds, c.utterances, c.transcript_speakers, c.word_features,
+                                 c.set_features)
+
+
+def validate_corpus_references(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Count broken references and values per rule, writing the broken rows to a quarantine table."""
+    c = _corpus(spark, corpus_dir)
+    path = os.path.join(fresh_dir(spark, "quarantine"), "quarantine.parquet")
+    vd.broken_rows(c.tables).write.parquet(path)
+    return vd.rule_counts(spark.read.parquet(path))
+
+
+def tokenset_members(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Member tokens of every tokenset, explicit and range sets alike."""
+    c = _corpus(spark, corpus_dir)
+    return an.tokenset_members(c.tokensets, c.set_members, c.tokens, c.segmented)
+
+
+def annotation_spans(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each tokenset per transcript as a span of its tokens in reading order."""
+    c = _corpus(spark, corpus_dir)
+    members = an.tokenset_members(c.tokensets, c.set_members, c.tokens, c.segmented)
+    return an.annotation_spans(members, c.segmented, c.set_features)
+
+
+def tag_chains(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Library of the distinct ordered tag sequences used by annotations."""
+    c = _corpus(spark, corpus_dir)
+    return an.tag_chains(c.annotation_tags, c.tags)
+
+
+def write_transcript_snapshots(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Save one snapshot per transcript and return the snapshots read back."""
+    return ex.write_transcript_snapshots(_corpus(spark, corpus_dir), fresh_dir(spark, "snapshots"))
+
+
+def convert_tei_to_vertical(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Export TEI transcripts and the speaker file, then convert them into the vertical corpus."""
+    c = _corpus(spark, corpus_dir)
+    tei_dir = fresh_dir(spark, "tei")
+    ex.export_personography(c, tei_dir)
+    ex.export_tei_transcripts(c, tei_dir)
+    conversion = ex.TeiToVertical(spark, tei_dir, os.path.join(tei_dir, ex.SPEAKER_FILE), c.prefix, c.corpus_id)
+    return conversion.write(os.path.join(fresh_dir(spark, "vertical"), ex.VERTICAL_FILE))

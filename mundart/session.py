@@ -49,3 +49,23 @@ def sized_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFram
     if df.limit(limit + 1).count() <= limit:
         return F.broadcast(df)
     return df
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per Spark context).
+
+    Jobs that run Python on executors (XML parsing, document writing) need
+    the package there; it is zipped into the shared work folder and added
+    with ``addPyFile``, as any Spark application ships its code.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, "_mundart_shipped", False):
+        return
+    import shutil
+
+    import mundart
+    package_dir = os.path.dirname(os.path.abspath(mundart.__file__))
+    target = os.path.join(fresh_dir(spark, "code"), "mundart")
+    archive = shutil.make_archive(target, "zip", os.path.dirname(package_dir), "mundart")
+    sc.addPyFile(archive)
+    sc._mundart_shipped = True

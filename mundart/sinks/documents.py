@@ -19,6 +19,8 @@ import pyarrow.fs as pafs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mundart.session import ship_package
+
 STATS_SCHEMA = "file_name string, n_lines long, tallies map<string,bigint>"
 
 
@@ -82,6 +84,7 @@ def write_documents(fragments: DataFrame, out_dir: str, file_name: Column | str,
     DataFrame is lazy; writing happens when it is computed, so callers save
     it (for example as a Parquet table) to run the write exactly once.
     """
+    ship_package(fragments.sparkSession)
     staged = fragments.select(
         F.col(file_name).alias("file_name") if isinstance(file_name, str) else file_name.alias("file_name"),
         *[F.col(o) if isinstance(o, str) else o for o in order],

@@ -19,6 +19,7 @@ from mundart.operators import timeline as tl
 from mundart.operators import transcripts as tr
 from mundart.operators import vertical as vt
 from mundart.functions import format_duration
+from mundart.schemas import TOKEN_COLUMNS
 from mundart.sources.tables import read_corpus_tables
 
 
@@ -53,10 +54,16 @@ class Corpus:
     def timed(self) -> DataFrame:
         return tr.timed_tokens(self.tokens, self.speech_events)
 
+    @cached_property
+    def positions(self) -> DataFrame:
+        """Narrow: reading position and utterance number of every timed token."""
+        return tr.reading_positions(tr.timed_keys(self.tokens, self.speech_events))
+
     @cached_property
     def segmented(self) -> DataFrame:
-        """Timed tokens with ``token_pos`` and ``utt_no``."""
-        return tr.segment_utterances(self.timed)
+        """Timed tokens with ``token_pos`` and ``utt_no``; the wide rows join the positions once."""
+        return self.tokens.select(*TOKEN_COLUMNS).join(
+            self.positions.select("token_id", "start_us", "end_us", "token_pos", "utt_no"), "token_id")
 
     @cached_property
     def utterances(self) -> DataFrame:
@@ -103,7 +110,7 @@ class Corpus:
 
     @cached_property
     def anchored(self) -> DataFrame:
-        return tl.anchored_tokens(self.segmented)
+        return tl.anchored_tokens(self.segmented, self.timeline)
 
     # --- taxonomy --------------------------------------------------------------------------
 
@@ -231,8 +238,7 @@ class Corpus:
     @cached_property
     def feature_declarations(self) -> DataFrame:
         first = an.set_first_links(self.set_links, self.members, self.linked_sets)
-        return an.feature_declarations(self.set_features, self.word_features, first,
-                                       tr.order_tokens(self.timed))
+        return an.feature_declarations(self.set_features, self.word_features, first, self.positions)
 
     # --- vertical corpus -------------------------------------------------------------------
 

@@ -8,10 +8,11 @@ so a set with many members and many tags never multiplies out.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mundart.functions import ordered_join
+from mundart.operators.ordering import sequence_within
 from mundart.schemas import TAG_GROUPS
 from mundart.session import sized_broadcast
 
@@ -217,9 +218,9 @@ def feature_declarations(set_features: DataFrame, word_features: DataFrame, firs
         "transcript_id", "fs_id", "category", "feats", F.lit(1).alias("_section"),
         F.col("token_pos").cast("long").alias("_k1"), F.lit(False).alias("_k2"),
         F.lit(0).cast("long").alias("_k3"), F.col("token_id").alias("_k4"))
-    w = Window.partitionBy("transcript_id").orderBy("_section", "_k1", "_k2", "_k3", "_k4")
-    return sets.unionByName(words).select(
-        "transcript_id", (F.row_number().over(w) - 1).cast("int").alias("fs_pos"), "fs_id", "category", "feats")
+    ranked = sequence_within(sets.unionByName(words), ["transcript_id"], ["_section", "_k1", "_k2", "_k3", "_k4"],
+                             pos="fs_pos")
+    return ranked.select("transcript_id", F.col("fs_pos").cast("int"), "fs_id", "category", "feats")
 
 
 # --- shapes built on tokensets and tag sequences ---------------------------------------------

@@ -1,9 +1,13 @@
-"""Positions over a whole ordered table without a single-task window.
+"""Positions in an order without gathering a whole group in one task.
 
-A window with no partitioning sorts every row in one task. Instead the table
-is range-partitioned by its order, each partition numbers its own rows, and
-the partitions' totals (one row per partition, so their size is bounded by
-the partition count) give each partition its offset.
+A window partitioned by transcript sorts every row of a transcript in one
+task, so one very large transcript would stall the job. Here the rows are
+range-partitioned by (group, order) instead: Spark samples the full key, so
+a large group is cut across many partitions of about equal size. Each
+partition numbers its own slice of a group, and a carry table with at most
+one row per partition (only the first group of a partition can continue
+from earlier partitions) adds what came before. The same scheme gives whole
+tables their global positions (``prefix_sums``).
 """
 
 from __future__ import annotations
@@ -16,6 +20,64 @@ from pyspark.sql import functions as F
 from mundart.session import work_root
 
 
+def _partition_count(df: DataFrame, partitions: int | None) -> int:
+    return int(partitions or df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def sequence_within(df: DataFrame, by: Sequence[str], order: Sequence[str | Column], *, pos: str = "pos",
+                    run: str | None = None, change_of: str | None = None,
+                    partitions: int | None = None) -> DataFrame:
+    """``+ pos``: the 0-based position of each row within its ``by`` group in ``order``.
+
+    With ``change_of`` and ``run`` it also adds ``run``: the number of times
+    ``change_of`` changed value (null equal to null) between the group's first
+    row and this one, so consecutive rows with the same value share a run
+    number counted from 0. ``order`` must be total within a group.
+
+    Plan: a range exchange on (by, order); a hash exchange on (range
+    partition, group), whose keys each hold at most one range partition's
+    rows, for the window; an aggregate of the slices, partial before its
+    shuffle; and a broadcast of the carry table, whose size is bounded by the
+    number of partitions. Both exchanges move every row, so callers pass a
+    narrow projection (keys and ids) and join the result back by a unique id.
+    """
+    n = _partition_count(df, partitions)
+    keys = [F.col(c) for c in by] + [F.col(c) if isinstance(c, str) else c for c in order]
+    parts = df.repartitionByRange(n, *keys).withColumn("_part", F.spark_partition_id())
+    w = Window.partitionBy("_part", *by).orderBy(*order)
+    cols = ["*", (F.row_number().over(w) - 1).alias("_lpos")]
+    if run:
+        cols.append(F.lag(change_of).over(w).alias("_prev"))
+    local = parts.select(*cols)
+    if run:
+        flip = F.when((F.col("_lpos") > 0) & ~F.col(change_of).eqNullSafe(F.col("_prev")), 1)
+        local = local.withColumn("_lrun", F.count(flip).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+
+    # One row per slice (partition, group); slices of one group are numbered by partition.
+    aggs = [F.count(F.lit(1)).alias("_n")]
+    if run:
+        aggs += [F.min_by(change_of, "_lpos").alias("_first"), F.max_by(change_of, "_lpos").alias("_last"),
+                 F.max("_lrun").alias("_runs")]
+    slices = local.groupBy("_part", *by).agg(*aggs)
+    chain = Window.partitionBy(*by).orderBy("_part")
+    before = chain.rowsBetween(Window.unboundedPreceding, -1)
+    slices = slices.withColumn("_k", F.row_number().over(chain) - 1)
+    carry_cols = [F.sum("_n").over(before).alias("_cpos")]
+    if run:
+        boundary = (F.col("_k") > 0) & ~F.col("_first").eqNullSafe(F.lag("_last").over(chain))
+        slices = slices.withColumn("_bc", boundary.cast("long"))
+        carry_cols += ["_bc", F.sum(F.col("_runs") + F.col("_bc")).over(before).alias("_crun")]
+    carry = slices.select("_part", *by, "_k", *carry_cols).where(F.col("_k") > 0).drop("_k")
+    # Only a partition's first group can have a slice in an earlier partition:
+    # at most one carry row per partition.
+    placed = local.join(F.broadcast(carry), ["_part", *by], "left")
+    out = placed.withColumn(pos, F.col("_lpos") + F.coalesce("_cpos", F.lit(0)))
+    if run:
+        out = out.withColumn(run, F.coalesce(F.col("_crun") + F.col("_bc"), F.lit(0)) + F.col("_lrun"))
+    drop = ["_part", "_lpos", "_cpos"] + (["_prev", "_lrun", "_bc", "_crun"] if run else [])
+    return out.drop(*drop)
+
+
 def prefix_sums(df: DataFrame, order: Sequence[str | Column], sizes: dict[str, Column],
                 rank: str | None = None) -> DataFrame:
     """``+ <name>`` for each of ``sizes``: the sum of that size over all earlier rows in ``order``.

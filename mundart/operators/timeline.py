@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mundart.functions import format_duration
+from mundart.operators.ordering import sequence_within
 
 
 def time_points(timed: DataFrame) -> DataFrame:
@@ -16,40 +17,31 @@ def time_points(timed: DataFrame) -> DataFrame:
 
 def timeline(points: DataFrame) -> DataFrame:
     """``TL_n`` ids numbered from 0 by ascending time within each transcript, and the time text."""
-    w = Window.partitionBy("transcript_id").orderBy("time_us")
-    return points.select(
+    numbered = sequence_within(points.select("transcript_id", "time_us"), ["transcript_id"], ["time_us"], pos="_n")
+    return numbered.select(
         "transcript_id",
-        F.concat(F.lit("TL_"), (F.row_number().over(w) - 1).cast("string")).alias("time_id"),
+        F.concat(F.lit("TL_"), F.col("_n").cast("string")).alias("time_id"),
         "time_us",
         format_duration(F.col("time_us")).alias("absolute"),
     )
 
 
-def anchored_tokens(segmented: DataFrame) -> DataFrame:
+def anchored_tokens(segmented: DataFrame, timeline: DataFrame) -> DataFrame:
     """``+ start_ref, end_ref`` on timed tokens, pointing into their own transcript's timeline.
 
-    A time's timeline index is its dense rank among the transcript's distinct
-    times. Each token is unfolded into its start and end, ranked by a window
-    over the transcript, and folded back by token. Ranking, unfolding and
-    folding all keep the transcript partitioning of the input, so this adds
-    sorts but no shuffle and no join against the timeline.
+    Each token's start and end are looked up in the timeline by
+    (transcript, time): a key shared only by tokens with the same time, so no
+    transcript gathers in one task. The pointers are folded back by token
+    and joined to the rows by ``token_id``. A null time gives no pointer.
     """
-    others = [c for c in segmented.columns if c not in ("transcript_id", "token_id")]
-    unfolded = segmented.select(
-        "transcript_id", "token_id", F.struct(*others).alias("_row"),
-        F.explode(F.array(F.lit(0), F.lit(1))).alias("_end"),
-    ).withColumn("_t", F.when(F.col("_end") == 0, F.col("_row.start_us")).otherwise(F.col("_row.end_us")))
-    w = Window.partitionBy("transcript_id").orderBy(F.col("_t").asc_nulls_last())
-    ranked = unfolded.withColumn(
-        "_ref", F.when(F.col("_t").isNotNull(),
-                       F.concat(F.lit("#TL_"), (F.dense_rank().over(w) - 1).cast("string"))))
-    folded = ranked.groupBy("transcript_id", "token_id").agg(
-        F.first("_row").alias("_row"),
-        F.max(F.when(F.col("_end") == 0, F.col("_ref"))).alias("start_ref"),
-        F.max(F.when(F.col("_end") == 1, F.col("_ref"))).alias("end_ref"),
-    )
-    return folded.select(*[F.col(f"_row.{c}").alias(c) if c in others else F.col(c) for c in segmented.columns],
-                         "start_ref", "end_ref")
+    ends = segmented.select("transcript_id", "token_id", F.inline(F.array(
+        F.struct(F.lit(0).alias("_end"), F.col("start_us").alias("time_us")),
+        F.struct(F.lit(1).alias("_end"), F.col("end_us").alias("time_us"))))).where(F.col("time_us").isNotNull())
+    refs = ends.join(timeline.select("transcript_id", "time_us", "time_id"), ["transcript_id", "time_us"])
+    ref = F.concat(F.lit("#"), F.col("time_id"))
+    folded = refs.groupBy("token_id").agg(F.max(F.when(F.col("_end") == 0, ref)).alias("start_ref"),
+                                          F.max(F.when(F.col("_end") == 1, ref)).alias("end_ref"))
+    return segmented.join(folded, "token_id", "left")
 
 
 def anchored_utterances(anchored: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mundart.functions import first_non_empty, ordered_join, strip_ws
+from mundart.operators.ordering import sequence_within
 from mundart.schemas import TOKEN_COLUMNS
 from mundart.session import sized_broadcast
 
@@ -34,6 +35,8 @@ def timed_tokens(tokens: DataFrame, speech_events: DataFrame) -> DataFrame:
 
 
 ORDER_KEYS = ("_k_start", "_k_seq", "_k_speaker")
+# Columns the reading order needs; positions are computed on these alone.
+KEY_COLUMNS = ("token_id", "transcript_id", "speaker_id", "token_seq", "start_us", "end_us")
 
 
 def with_order_keys(timed: DataFrame) -> DataFrame:
@@ -46,36 +49,66 @@ def with_order_keys(timed: DataFrame) -> DataFrame:
     })
 
 
-def in_transcript() -> Window:
+def reading_order() -> list[Column]:
     """Reading order within a transcript: start, sequence and speaker with null as 0,
     then start and end with nulls last, then token id, which makes the order total."""
-    return Window.partitionBy("transcript_id").orderBy(
-        *ORDER_KEYS, F.col("start_us").asc_nulls_last(), F.col("end_us").asc_nulls_last(), "token_id")
+    return [*(F.col(k) for k in ORDER_KEYS), F.col("start_us").asc_nulls_last(),
+            F.col("end_us").asc_nulls_last(), F.col("token_id")]
+
+
+def in_transcript() -> Window:
+    """The reading order as a window over one transcript (for small, bounded inputs)."""
+    return Window.partitionBy("transcript_id").orderBy(*reading_order())
+
+
+def timed_keys(tokens: DataFrame, speech_events: DataFrame) -> DataFrame:
+    """The reading-order keys of every timed token: a narrow projection of ``timed_tokens``."""
+    keys = tokens.select("token_id", "transcript_id", "speaker_id", "token_seq", "event_id")
+    return keys.join(speech_events.select("event_id", "start_us", "end_us"), "event_id").select(*KEY_COLUMNS)
+
+
+def reading_positions(keys: DataFrame, utterances: bool = True) -> DataFrame:
+    """``token_id, transcript_id, speaker_id, start_us, end_us, token_pos[, utt_no]`` of timed tokens.
+
+    ``keys`` holds the ``KEY_COLUMNS`` of timed tokens. Positions follow the
+    reading order; ``utt_no`` starts at 0 and grows at every change of
+    speaker, a null speaker being equal to another null. The work is split by
+    ranges of the reading order, never by whole transcripts, so one very long
+    transcript is numbered by many tasks.
+    """
+    ranked = sequence_within(with_order_keys(keys.select(*KEY_COLUMNS)), ["transcript_id"], reading_order(),
+                             pos="token_pos", run="utt_no" if utterances else None,
+                             change_of="speaker_id" if utterances else None)
+    cols = [*KEY_COLUMNS[:2], "speaker_id", "start_us", "end_us", F.col("token_pos").cast("int")]
+    if utterances:
+        cols.append(F.col("utt_no").cast("int"))
+    return ranked.select(*cols)
 
 
 def order_tokens(timed: DataFrame) -> DataFrame:
     """``+ token_pos``: 0-based reading position within the transcript."""
-    return (with_order_keys(timed)
-            .withColumn("token_pos", (F.row_number().over(in_transcript()) - 1).cast("int"))
-            .drop(*ORDER_KEYS))
+    positions = reading_positions(timed, utterances=False).select("token_id", "token_pos")
+    return timed.join(positions, "token_id")
 
 
 def segment_utterances(timed: DataFrame) -> DataFrame:
     """``+ token_pos, utt_no``: a new utterance starts at every change of speaker.
 
-    A null speaker equals another null and differs from every id. All windows
-    share one partitioning and sort order, so the plan has a single exchange
-    and a single sort for the position, the speaker comparison and the running
-    utterance count.
+    Positions are computed on the narrow key columns and joined back by the
+    unique ``token_id``, so the wide token rows cross the network once.
+    """
+    return timed.join(reading_positions(timed).select("token_id", "token_pos", "utt_no"), "token_id")
+
+
+def segmented_tokens(tokens: DataFrame, speech_events: DataFrame) -> DataFrame:
+    """Timed tokens with times, ``token_pos`` and ``utt_no``, straight from the tables.
+
+    The event join and the numbering run on narrow key columns; the wide
+    token rows join the result once, by ``token_id``.
     """
-    w = in_transcript()
-    ranked = with_order_keys(timed).select(
-        "*", (F.row_number().over(w) - 1).cast("int").alias("token_pos"),
-        F.lag("speaker_id").over(w).alias("_previous"))
-    change = F.when((F.col("token_pos") == 0) | ~F.col("speaker_id").eqNullSafe(F.col("_previous")), 1)
-    return (ranked.withColumn("utt_no", (F.count(change).over(w.rowsBetween(Window.unboundedPreceding, 0)) - 1)
-                              .cast("int"))
-            .drop("_previous", *ORDER_KEYS))
+    positions = reading_positions(timed_keys(tokens, speech_events)).select(
+        "token_id", "start_us", "end_us", "token_pos", "utt_no")
+    return tokens.select(*TOKEN_COLUMNS).join(positions, "token_id")
 
 
 def utterances(segmented: DataFrame, *extra: Column) -> DataFrame:
@@ -157,11 +190,13 @@ def token_attributes(tokens: DataFrame, pause_letter: str = PAUSE_LETTER) -> Dat
 
 
 def first_tokens(timed: DataFrame, n: int) -> DataFrame:
-    """The first ``n`` timed tokens of each transcript in fetch order (start, then end)."""
-    w = Window.partitionBy("transcript_id").orderBy(
-        F.col("start_us").asc_nulls_last(), F.col("end_us").asc_nulls_last(), "token_id")
-    return (timed.withColumn("fetch_rank", F.row_number().over(w).cast("int"))
-            .where(F.col("fetch_rank") <= n))
+    """``token_id, transcript_id, fetch_rank``: the first ``n`` timed tokens of each
+    transcript in fetch order (start, then end, nulls last, then token id)."""
+    keys = timed.select("token_id", "transcript_id", "start_us", "end_us")
+    order = [F.col("start_us").asc_nulls_last(), F.col("end_us").asc_nulls_last(), F.col("token_id")]
+    ranked = sequence_within(keys, ["transcript_id"], order, pos="_rank")
+    return ranked.where(F.col("_rank") < n).select(
+        "token_id", "transcript_id", (F.col("_rank") + 1).cast("int").alias("fetch_rank"))
 
 
 def transcript_speakers(timed: DataFrame) -> DataFrame:

@@ -44,12 +44,12 @@ def timed_tokens(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 def order_tokens(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Reading position of every timed token within its transcript."""
-    return tr.order_tokens(_corpus(spark, corpus_dir).timed).select("token_id", "transcript_id", "token_pos")
+    return _corpus(spark, corpus_dir).positions.select("token_id", "transcript_id", "token_pos")
 
 
 def segment_utterances(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Utterance number of every timed token: a new one at each change of speaker."""
-    return _corpus(spark, corpus_dir).segmented.select("token_id", "transcript_id", "token_pos", "speaker_id",
+    return _corpus(spark, corpus_dir).positions.select("token_id", "transcript_id", "token_pos", "speaker_id",
                                                        "utt_no")
 
 

@@ -36,10 +36,11 @@ def sequence_within(df: DataFrame, by: Sequence[str], order: Sequence[str | Colu
 
     Plan: a range exchange on (by, order); a hash exchange on (range
     partition, group), whose keys each hold at most one range partition's
-    rows, for the window; an aggregate of the slices, partial before its
-    shuffle; and a broadcast of the carry table, whose size is bounded by the
-    number of partitions. Both exchanges move every row, so callers pass a
-    narrow projection (keys and ids) and join the result back by a unique id.
+    rows, for the window; a checkpoint of the numbered slices; an aggregate
+    of the slices; and a broadcast of the carry table, whose size is bounded
+    by the number of partitions. The exchanges and the checkpoint move every
+    row, so callers pass a narrow projection (keys and ids) and join the
+    result back by a unique id.
     """
     n = _partition_count(df, partitions)
     keys = [F.col(c) for c in by] + [F.col(c) if isinstance(c, str) else c for c in order]
@@ -52,6 +53,12 @@ def sequence_within(df: DataFrame, by: Sequence[str], order: Sequence[str | Colu
     if run:
         flip = F.when((F.col("_lpos") > 0) & ~F.col(change_of).eqNullSafe(F.col("_prev")), 1)
         local = local.withColumn("_lrun", F.count(flip).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    # The range bounds come from a sample whose seed depends on the RDD, so two
+    # evaluations could cut the rows differently. The numbered slices are
+    # written once to the shared work folder; both the slice totals and the
+    # final rows read that copy, and a lost executor never re-cuts them.
+    work_root(df.sparkSession)
+    local = local.checkpoint()
 
     # One row per slice (partition, group); slices of one group are numbered by partition.
     aggs = [F.count(F.lit(1)).alias("_n")]

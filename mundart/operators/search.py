@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mundart.operators.ordering import prefix_sums
+from mundart.operators.ordering import prefix_sums, sequence_within
+from mundart.session import sized_broadcast
 
 LEXICON_ATTRIBUTES = ["word", "lc", "lemma", "pos", "tagset", "feats"]
 SPEAKER_LEXICON_ATTRIBUTES = ["lc", "lemma", "tagset", "feats"]
@@ -38,16 +39,41 @@ def attribute_lexicon(tokens: DataFrame, attributes: Sequence[str] = LEXICON_ATT
 def corpus_positions(tokens: DataFrame, files: DataFrame, doc: str = "transcript_id") -> DataFrame:
     """``+ corpus_pos``: the 0-based position of each token among the corpus's token lines.
 
-    ``tokens`` has ``doc, utt_no, token_pos``; ``files`` has ``doc, file_id``
-    and places the files in ``file_id`` order. A token's position is its
-    rank within its file plus the token count of all earlier files.
+    ``tokens`` has ``token_id, doc, utt_no, token_pos``; ``files`` has ``doc,
+    file_id`` and places the files in ``file_id`` order. A token's position is
+    its rank within its file plus the token count of all earlier files. Ranks
+    are numbered by range slices of the order, so a long file is spread over
+    many tasks; they join the token rows back by ``token_id``.
     """
-    w = Window.partitionBy(doc).orderBy("utt_no", "token_pos")
-    ranked = tokens.withColumn("_rank", F.row_number().over(w) - 1)
-    counts = ranked.groupBy(doc).agg(F.count(F.lit(1)).alias("_n"))
+    ranks = sequence_within(tokens.select("token_id", doc, "utt_no", "token_pos"), [doc], ["utt_no", "token_pos"],
+                            pos="_rank")
+    counts = ranks.groupBy(doc).agg(F.count(F.lit(1)).alias("_n"))
     offsets = prefix_sums(files.select(doc, "file_id").join(counts, doc), ["file_id"], {"_before": F.col("_n")})
-    return ranked.join(offsets.select(doc, "_before"), doc).withColumn(
-        "corpus_pos", (F.col("_before") + F.col("_rank")).cast("long")).drop("_rank", "_before")
+    placed = ranks.join(sized_broadcast(offsets.select(doc, "_before")), doc).select(
+        "token_id", (F.col("_before") + F.col("_rank")).cast("long").alias("corpus_pos"))
+    return tokens.join(placed, "token_id")
+
+
+def with_context(positions: DataFrame, hit: Column, width: int) -> DataFrame:
+    """Rows where ``hit`` holds, ``+ left, right``: up to ``width`` words on each side within the file.
+
+    Each hit asks for the 2 x ``width`` positions around it, which are looked
+    up by their unique corpus position. The join key is a position, never a
+    file, so the work does not depend on how large a file is.
+    """
+    hits = positions.where(hit)
+    around = hits.select(F.col("corpus_pos").alias("_hit"), F.col("file_id").alias("_file"),
+                         F.explode(F.sequence(F.lit(-width), F.lit(width))).alias("_off")) \
+        .where(F.col("_off") != 0).withColumn("corpus_pos", F.col("_hit") + F.col("_off"))
+    words = positions.select("corpus_pos", "file_id", F.col("word").alias("_word"))
+    context = around.join(words, "corpus_pos").where(F.col("file_id") == F.col("_file"))
+
+    def side(cond: Column) -> Column:
+        picked = F.sort_array(F.collect_list(F.when(cond, F.struct("_off", "_word"))))
+        return F.array_join(F.transform(picked, lambda x: x["_word"]), " ")
+    sides = context.groupBy("_hit").agg(side(F.col("_off") < 0).alias("left"), side(F.col("_off") > 0).alias("right"))
+    return hits.join(sides.withColumnRenamed("_hit", "corpus_pos"), "corpus_pos", "left").withColumns({
+        "left": F.coalesce("left", F.lit("")), "right": F.coalesce("right", F.lit(""))})
 
 
 def concordance(positions: DataFrame, match: Column, width: int = 5, within: Column | None = None) -> DataFrame:
@@ -56,13 +82,8 @@ def concordance(positions: DataFrame, match: Column, width: int = 5, within: Col
     Context crosses utterances but never files. ``within`` restricts hits
     further by structure attributes (for example the speaker's sex).
     """
-    w = Window.partitionBy("file_id").orderBy("corpus_pos")
-    left = F.collect_list("word").over(w.rowsBetween(-width, -1))
-    right = F.collect_list("word").over(w.rowsBetween(1, width))
-    hits = positions.withColumn("_hit", match if within is None else (match & within))
-    framed = hits.select("*", F.array_join(left, " ").alias("left"), F.array_join(right, " ").alias("right"))
-    return framed.where(F.col("_hit")).select(F.col("corpus_pos").alias("pos"), "file_id", "left",
-                                              F.col("word").alias("hit"), "right")
+    framed = with_context(positions, match if within is None else (match & within), width)
+    return framed.select(F.col("corpus_pos").alias("pos"), "file_id", "left", F.col("word").alias("hit"), "right")
 
 
 def carries_tag(column: Column, tag: str) -> Column:
@@ -75,10 +96,6 @@ def tag_concordance(positions: DataFrame, tag: str, width: int = 5) -> DataFrame
     """Concordance of every token carrying ``tag`` directly, through a tokenset, or both."""
     direct, on_set = carries_tag(F.col("feats"), tag), carries_tag(F.col("tagset"), tag)
     via = F.when(direct & on_set, "both").when(direct, "direct").when(on_set, "set")
-    tagged = positions.withColumn("via", via)
-    w = Window.partitionBy("file_id").orderBy("corpus_pos")
-    framed = tagged.select(
-        "*", F.array_join(F.collect_list("word").over(w.rowsBetween(-width, -1)), " ").alias("left"),
-        F.array_join(F.collect_list("word").over(w.rowsBetween(1, width)), " ").alias("right"))
-    return framed.where(F.col("via").isNotNull()).select(
-        F.col("corpus_pos").alias("pos"), "file_id", "left", F.col("word").alias("hit"), "right", "via")
+    framed = with_context(positions.withColumn("via", via), F.col("via").isNotNull(), width)
+    return framed.select(F.col("corpus_pos").alias("pos"), "file_id", "left", F.col("word").alias("hit"), "right",
+                         "via")

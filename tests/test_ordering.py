@@ -59,3 +59,12 @@ def test_positions_are_dense_within_groups(spark):
     stats = got.groupBy("grp").agg(F.count("*").alias("n"), F.min("pos").alias("lo"), F.max("pos").alias("hi"),
                                    F.count_distinct("pos").alias("d")).collect()
     assert all(r.lo == 0 and r.hi == r.n - 1 and r.d == r.n for r in stats)
+
+
+def test_input_straight_from_a_shuffle(spark):
+    # Rows arrive in a different order on every evaluation, so the range cut
+    # must be taken once for both the slice totals and the rows.
+    data = rows(11)
+    df = spark.createDataFrame(data, "id long, grp long, t long, v long").repartition(5, "t")
+    got = sequence_within(df, ["grp"], ["t", "id"], pos="pos", run="run", change_of="v", partitions=12)
+    assert {r.id: (r.pos, r.run) for r in got.collect()} == expected(data)

@@ -28,15 +28,21 @@ class Corpus:
 
     ``prefix`` names the feature categories (``<prefix>_tags`` and
     ``<prefix>_tokenset_tags``) and ``corpus_id`` the vertical file's document.
+    ``transcripts`` (a DataFrame with ``transcript_id``) limits the timed
+    tokens, and so every transcript-level result, to the chosen transcripts;
+    tokenset members and tag tables stay whole, so a chosen transcript's
+    results equal those of a run over the whole corpus.
     """
 
     def __init__(self, spark: SparkSession, tables: dict[str, DataFrame], *, prefix: str = "ann",
-                 corpus_id: str = "corpus", name_prefix: str = spk.NAME_PREFIX) -> None:
+                 corpus_id: str = "corpus", name_prefix: str = spk.NAME_PREFIX,
+                 transcripts: DataFrame | None = None) -> None:
         self.spark = spark
         self.tables = tables
         self.prefix = prefix
         self.corpus_id = corpus_id
         self.name_prefix = name_prefix
+        self.transcripts = transcripts
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, corpus_dir: str, **options) -> "Corpus":
@@ -50,19 +56,26 @@ class Corpus:
 
     # --- tokens and utterances -------------------------------------------------------------
 
+    @cached_property
+    def chosen_tokens(self) -> DataFrame:
+        """The tokens of the chosen transcripts (all tokens when none are chosen)."""
+        if self.transcripts is None:
+            return self.tokens
+        return tr.filter_transcripts(self.tokens, self.transcripts)
+
     @cached_property
     def timed(self) -> DataFrame:
-        return tr.timed_tokens(self.tokens, self.speech_events)
+        return tr.timed_tokens(self.chosen_tokens, self.speech_events)
 
     @cached_property
     def positions(self) -> DataFrame:
         """Narrow: reading position and utterance number of every timed token."""
-        return tr.reading_positions(tr.timed_keys(self.tokens, self.speech_events))
+        return tr.reading_positions(tr.timed_keys(self.chosen_tokens, self.speech_events))
 
     @cached_property
     def segmented(self) -> DataFrame:
         """Timed tokens with ``token_pos`` and ``utt_no``; the wide rows join the positions once."""
-        return self.tokens.select(*TOKEN_COLUMNS).join(
+        return self.chosen_tokens.select(*TOKEN_COLUMNS).join(
             self.positions.select("token_id", "start_us", "end_us", "token_pos", "utt_no"), "token_id")
 
     @cached_property

@@ -75,13 +75,9 @@ def token_attributes(spark: SparkSession, corpus_dir: str) -> DataFrame:
         F.col("node_lemma").alias("lemma"), "type", "duration", "description")
 
 
-def filter_transcripts(spark: SparkSession, corpus_dir: str, ids=None) -> DataFrame:
-    """Tokens of the chosen transcripts; by default those whose id is 1 mod 5."""
-    c = _corpus(spark, corpus_dir)
-    if ids is None:
-        ids = c.tokens.select("transcript_id").where(F.col("transcript_id") % 5 == 1).distinct().unionByName(
-            spark.createDataFrame([(-1,)], "transcript_id long"))
-    return tr.filter_transcripts(c.tokens, ids)
+def filter_transcripts(spark: SparkSession, corpus_dir: str, ids) -> DataFrame:
+    """Tokens of the chosen transcripts: ``ids`` is a DataFrame with ``transcript_id`` or a list of ids."""
+    return tr.filter_transcripts(_corpus(spark, corpus_dir).tokens, ids)
 
 
 def first_tokens(spark: SparkSession, corpus_dir: str, n: int = 1000) -> DataFrame:

@@ -68,3 +68,15 @@ def test_input_straight_from_a_shuffle(spark):
     df = spark.createDataFrame(data, "id long, grp long, t long, v long").repartition(5, "t")
     got = sequence_within(df, ["grp"], ["t", "id"], pos="pos", run="run", change_of="v", partitions=12)
     assert {r.id: (r.pos, r.run) for r in got.collect()} == expected(data)
+
+
+def test_filter_transcripts_keeps_chosen_ids_once(spark, sf0001):
+    from mundart.operators.transcripts import filter_transcripts
+    from mundart.sources.tables import read_table
+    tokens = read_table(spark, sf0001, "tokens")
+    first = tokens.agg(F.min("transcript_id")).first()[0]
+    # The chosen list repeats an id and names one that no token has.
+    got = filter_transcripts(tokens, [first, first, -424242])
+    assert got.count() == tokens.where(F.col("transcript_id") == first).count()
+    assert got.select("transcript_id").distinct().collect()[0][0] == first
+    assert filter_transcripts(tokens, []).count() == 0

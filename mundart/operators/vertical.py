@@ -9,11 +9,12 @@ TEI files read back.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mundart.functions import attribute_value, ordered_join, strip_ws, vertical_field
-from mundart.operators.ordering import prefix_sums
+from mundart.operators.ordering import prefix_sums, sequence_within
+from mundart.session import sized_broadcast
 
 DASH = "-"
 COLUMNS = ["word", "lemma", "pos", "tagset", "feats", "tm_start", "tm_end"]
@@ -109,8 +110,9 @@ def document_lines(file_rows: DataFrame, utterance_rows: DataFrame, node_rows: D
     ``utterance_rows``: ``doc, utt_no, open`` (the ``<u>`` line).
     ``node_rows``: ``doc, utt_no, node_pos, line`` (token or pause lines).
     Files are placed by ``file_id`` in code-point order. Lines are numbered
-    within their file by a window partitioned by file; the files' offsets
-    come from a distributed prefix sum over the per-file line counts.
+    within their file by range slices, so a long file is numbered by many
+    tasks; the files' offsets come from a distributed prefix sum over the
+    per-file line counts.
     Returns ``(lines, files)``.
     """
     def rows(df: DataFrame, section: int, utt: Column, part: int, pos: Column, line: Column) -> DataFrame:
@@ -122,14 +124,13 @@ def document_lines(file_rows: DataFrame, utterance_rows: DataFrame, node_rows: D
             .unionByName(rows(node_rows, 1, F.col("utt_no"), 1, F.col("node_pos"), F.col("line")))
             .unionByName(rows(utterance_rows, 1, F.col("utt_no"), 2, F.lit(0), F.lit("</u>")))
             .unionByName(rows(file_rows, 2, none, 0, F.lit(0), F.lit("</file>"))))
-    w = Window.partitionBy(doc).orderBy("_s", F.col("_u").asc_nulls_last(), "_p", "_n")
-    body = body.withColumn("_i", F.row_number().over(w) - 1)
+    body = sequence_within(body, [doc], ["_s", F.col("_u").asc_nulls_last(), "_p", "_n"], pos="_i")
     counts = body.groupBy(doc).agg(F.count(F.lit(1)).alias("n_lines"))
     files = file_rows.select(doc, "file_id").join(counts, doc)
     files = prefix_sums(files, ["file_id"], {"_before": F.col("n_lines")}, rank="file_no")
     files = files.select(doc, "file_id", F.col("file_no").cast("int"), "n_lines",
                          (F.col("_before") + 1).alias("first_line"))
-    placed = body.join(files.select(doc, "first_line"), doc).select(
+    placed = body.join(sized_broadcast(files.select(doc, "first_line")), doc).select(
         (F.col("first_line") + F.col("_i")).alias("line_no"), "line")
     last = files.agg(F.coalesce(F.max(F.col("first_line") + F.col("n_lines")), F.lit(1)).alias("line_no")) \
         .select(F.col("line_no").cast("long"), F.lit("</doc>").alias("line"))

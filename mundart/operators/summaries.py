@@ -92,3 +92,27 @@ def tag_frequency(tags: DataFrame, token_links: DataFrame, set_links: DataFrame,
                     (F.coalesce("_valid", F.lit(False)) & (F.col("tag_name") != "")).alias("is_valid"),
                     *[F.coalesce(c, zero).alias(c) for c in ("n_token_links", "n_tokens", "n_tokensets",
                                                              "n_transcripts")]))
+
+
+def turn_transitions(utterances: DataFrame) -> DataFrame:
+    """Who speaks after whom: one row per (from speaker, to speaker) pair over the corpus.
+
+    Each utterance is paired with the next one of its transcript by the key
+    (transcript, utterance number), which is unique, so no transcript or
+    speaker gathers in one task; the pair counts are combined map-side. The
+    gap is the next utterance's start minus this one's end: negative values
+    are overlapping speech, and a pair with a missing time has no gap.
+    """
+    following = utterances.select("transcript_id", (F.col("utt_no") - 1).alias("utt_no"),
+                                  F.col("speaker_id").alias("to_speaker_id"), F.col("start_us").alias("_next"))
+    pairs = utterances.select("transcript_id", "utt_no", F.col("speaker_id").alias("from_speaker_id"), "end_us") \
+        .join(following, ["transcript_id", "utt_no"]) \
+        .withColumn("_gap", F.col("_next") - F.col("end_us"))
+    return pairs.groupBy("from_speaker_id", "to_speaker_id").agg(
+        F.count(F.lit(1)).alias("n_transitions"),
+        F.count_distinct("transcript_id").alias("n_transcripts"),
+        F.count(F.when(F.col("_gap") < 0, 1)).alias("n_overlaps"),
+        F.avg("_gap").alias("mean_gap_us"),
+        F.min("_gap").alias("min_gap_us"),
+        F.max("_gap").alias("max_gap_us"),
+    )

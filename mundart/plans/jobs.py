@@ -392,6 +392,11 @@ def speaker_talk_time(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return sm.speaker_talk_time(c.utterances, lambda rows: spk.with_speaker_labels(rows, c.profiles))
 
 
+def turn_transitions(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Transitions between consecutive utterances per speaker pair: counts, overlaps and gaps."""
+    return sm.turn_transitions(_corpus(spark, corpus_dir).utterances)
+
+
 def transcript_summary(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Profile of each transcript: kinds, utterances, speakers, span and features."""
     c = _corpus(spark, corpus_dir)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mundart.schemas import TABLES
 
@@ -21,3 +22,30 @@ def read_table(spark: SparkSession, corpus_dir: str, name: str) -> DataFrame:
 def read_corpus_tables(spark: SparkSession, corpus_dir: str) -> dict[str, DataFrame]:
     """All corpus tables of a folder, keyed by table name."""
     return {name: read_table(spark, corpus_dir, name) for name in TABLES}
+
+
+def read_table_jdbc(spark: SparkSession, url: str, name: str, properties: dict[str, str],
+                    partitions: int | None = None) -> DataFrame:
+    """One corpus table from a database, read in parallel ranges of its first (id) column.
+
+    The id range is asked of the database first (one row), then Spark reads
+    ``partitions`` ranges of it in parallel; filters on the result are pushed
+    into each range's query. Columns are cast to the fixed schema.
+    """
+    schema = TABLES[name]
+    key = schema.fieldNames()[0]
+    bounds = spark.read.jdbc(url, f"(SELECT MIN({key}) AS lo, MAX({key}) AS hi FROM {name}) bounds",
+                             properties=properties).first()
+    if bounds is None or bounds[0] is None:
+        raw = spark.read.jdbc(url, name, properties=properties)
+    else:
+        n = int(partitions or spark.sparkContext.defaultParallelism)
+        raw = spark.read.jdbc(url, name, column=key, lowerBound=int(bounds[0]), upperBound=int(bounds[1]) + 1,
+                              numPartitions=n, properties=properties)
+    return raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def read_corpus_tables_jdbc(spark: SparkSession, url: str, properties: dict[str, str],
+                            partitions: int | None = None) -> dict[str, DataFrame]:
+    """All corpus tables from a database (tables named as the corpus tables), keyed by table name."""
+    return {name: read_table_jdbc(spark, url, name, properties, partitions) for name in TABLES}

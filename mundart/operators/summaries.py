@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mundart.session import sized_broadcast
@@ -116,3 +116,31 @@ def turn_transitions(utterances: DataFrame) -> DataFrame:
         F.min("_gap").alias("min_gap_us"),
         F.max("_gap").alias("max_gap_us"),
     )
+
+
+# A measured pause reads like "1,5s" or "3s": seconds with an optional decimal comma or point.
+MEASURED_PAUSE = r"^\s*([0-9]+(?:[,.][0-9]+)?)\s*s\s*$"
+
+
+def pause_ms(duration: Column) -> Column:
+    """Milliseconds of a measured pause text, null for descriptions such as "kurze Pause"."""
+    seconds = F.nullif(F.regexp_extract(duration, MEASURED_PAUSE, 1), F.lit(""))
+    return (F.replace(seconds, F.lit(","), F.lit(".")).try_cast("decimal(18,3)") * 1000).cast("long")
+
+
+def pause_profile(nodes: DataFrame) -> DataFrame:
+    """Per speaker (null as its own row): pause markers, how many carry a measured length,
+    and the total, mean and longest measured pause in milliseconds.
+
+    ``nodes`` are timed tokens with ``kind`` and ``duration`` (the marker's
+    inner text). Counts are combined map-side, so a speaker with a large
+    share of the corpus never gathers its rows in one task.
+    """
+    pauses = nodes.where(F.col("kind") == "pause").withColumn("_ms", pause_ms(F.col("duration")))
+    return pauses.groupBy("speaker_id").agg(
+        F.count(F.lit(1)).alias("n_pauses"),
+        F.count("_ms").alias("n_measured"),
+        F.coalesce(F.sum("_ms"), F.lit(0)).cast("long").alias("total_pause_ms"),
+        F.avg("_ms").alias("mean_pause_ms"),
+        F.max("_ms").alias("max_pause_ms"),
+    )

@@ -397,6 +397,11 @@ def turn_transitions(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return sm.turn_transitions(_corpus(spark, corpus_dir).utterances)
 
 
+def pause_profile(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Pause markers per speaker with their measured lengths."""
+    return sm.pause_profile(tr.token_attributes(_corpus(spark, corpus_dir).timed))
+
+
 def transcript_summary(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Profile of each transcript: kinds, utterances, speakers, span and features."""
     c = _corpus(spark, corpus_dir)

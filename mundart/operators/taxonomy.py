@@ -67,8 +67,8 @@ SELECT path, catalog_pos, seen FROM node
 
 def unfold(spark: SparkSession, roots: DataFrame, resolved: DataFrame) -> DataFrame:
     """Every path from a root: ``path`` (root number, then child positions), entry and visited entries."""
-    edges = F.broadcast(resolved.where(F.col("child_pos").isNotNull())
-                        .select("parent_pos", "child_ord", "child_pos"))
+    edges = sized_broadcast(resolved.where(F.col("child_pos").isNotNull())
+                            .select("parent_pos", "child_ord", "child_pos"))
     return spark.sql(_UNFOLD, roots=roots.select("root_no", "catalog_pos"), edges=edges)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mundart.functions import xml_attr, xml_text
+from mundart.session import sized_broadcast
 
 TEI_NS = "http://www.tei-c.org/ns/1.0"
 XINCLUDE_NS = "http://www.w3.org/2001/XInclude"
@@ -133,7 +134,7 @@ def taxonomy_lines(occurrences: DataFrame, catalog: DataFrame, file_name: str, c
     """
     lists = catalog.select("catalog_pos", (F.size(F.regexp_extract_all(
         F.coalesce("children_ids", F.lit("")), F.lit(r"([0-9]+)"), 1)) > 0).alias("_has"))
-    nodes = occurrences.join(F.broadcast(lists), "catalog_pos")
+    nodes = occurrences.join(sized_broadcast(lists), "catalog_pos")
     opening = F.concat(F.lit("<f"), attrs(("name", F.col("name")), ("xml:id", F.col("xml_id"))),
                        F.lit("><string>"), xml_text(F.col("label")), F.lit("</string>"),
                        F.when(F.col("_has"), F.lit('<fs type="tag">')).otherwise(F.lit("")))

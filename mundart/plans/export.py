@@ -25,7 +25,7 @@ from mundart.operators import tei
 from mundart.operators import timeline as tl
 from mundart.operators import vertical as vt
 from mundart.sinks.documents import write_documents
-from mundart.session import work_root
+from mundart.session import sized_broadcast, work_root
 from mundart.sinks import snapshots as snapshots_out
 from mundart.sinks.lines import write_lines
 from mundart.sources import snapshots as snapshots_in
@@ -161,7 +161,7 @@ class TeiToVertical:
         utts = utts.withColumn("speaker_ref", F.replace(F.coalesce("who", F.lit("")), F.lit("#"), F.lit("")))
         labels = self.speakers.select("speaker_ref", *[spk.speaker_label(F.col(c)).alias(c)
                                                        for c in ("sex", "age", "name")])
-        utts = utts.join(F.broadcast(labels), "speaker_ref", "left").withColumns(
+        utts = utts.join(sized_broadcast(labels), "speaker_ref", "left").withColumns(
             {c: F.coalesce(F.col(c), F.lit(spk.UNKNOWN)) for c in ("sex", "age", "name")})
         utt_rows = utts.select("file_id", "utt_no", vt.utterance_open(
             F.col("speaker_ref"), F.col("sex"), F.col("age"), F.col("name"), F.col("start"), F.col("end"))

@@ -109,7 +109,7 @@ class Corpus:
 
     @cached_property
     def utterance_speakers(self) -> DataFrame:
-        return spk.utterance_speakers(self.utterances, self.profiles)
+        return spk.utterance_speakers(self.utterances, self.profiles, self.speakers)
 
     # --- timeline --------------------------------------------------------------------------
 
@@ -290,7 +290,7 @@ class Corpus:
             F.concat(F.lit("transcript_"), F.col("transcript_id").cast("string"), F.lit(".xml")).alias("file_id"))
         files = files.withColumn("open", vt.file_open(
             F.col("file_id"), F.concat(F.lit("Transcript: Transcript_"), F.col("transcript_id").cast("string"))))
-        utts = spk.with_speaker_labels(self.utterances, self.profiles).select(
+        utts = spk.with_speaker_labels(self.utterances, self.profiles, self.speakers).select(
             "transcript_id", "utt_no", vt.utterance_open(
                 F.concat(F.lit("spk_"), F.col("speaker_id").cast("string")), F.col("sex"), F.col("age"),
                 F.col("name"), format_duration(F.col("start_us")), format_duration(F.col("end_us"))).alias("open"))
@@ -303,5 +303,5 @@ class Corpus:
     def who_said_what(self) -> DataFrame:
         """One row per utterance: speaker labels, times and the text said."""
         utts = tr.utterances(tr.with_spoken_word(self.segmented), tr.utterance_text())
-        return spk.with_speaker_labels(utts, self.profiles).select(
+        return spk.with_speaker_labels(utts, self.profiles, self.speakers).select(
             "transcript_id", "utt_no", "speaker_id", "sex", "age", "name", "start_us", "end_us", "text")

@@ -64,16 +64,20 @@ def speaker_labels(profiles: DataFrame) -> DataFrame:
     )
 
 
-def with_speaker_labels(rows: DataFrame, profiles: DataFrame) -> DataFrame:
-    """``+ sex, age, name`` on rows with a ``speaker_id``; ``UNK`` without a profile."""
-    labels = sized_broadcast(speaker_labels(profiles))
+def with_speaker_labels(rows: DataFrame, profiles: DataFrame, speakers: DataFrame | None = None) -> DataFrame:
+    """``+ sex, age, name`` on rows with a ``speaker_id``; ``UNK`` without a profile.
+
+    ``speakers`` (the speaker table, one row per speaker) bounds the number
+    of profiles, so the broadcast of the labels is proven on it.
+    """
+    labels = sized_broadcast(speaker_labels(profiles), bound=speakers)
     joined = rows.join(labels, "speaker_id", "left")
     return joined.withColumns({c: F.coalesce(F.col(c), F.lit(UNKNOWN)) for c in ("sex", "age", "name")})
 
 
-def utterance_speakers(utterances: DataFrame, profiles: DataFrame) -> DataFrame:
+def utterance_speakers(utterances: DataFrame, profiles: DataFrame, speakers: DataFrame | None = None) -> DataFrame:
     """Speaker pointer and labels of every utterance."""
-    rows = with_speaker_labels(utterances.select("transcript_id", "utt_no", "speaker_id"), profiles)
+    rows = with_speaker_labels(utterances.select("transcript_id", "utt_no", "speaker_id"), profiles, speakers)
     return rows.select(
         "transcript_id", "utt_no",
         F.concat(F.lit("spk_"), F.col("speaker_id").cast("string")).alias("who"),

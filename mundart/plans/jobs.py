@@ -389,7 +389,8 @@ def corpus_counts(spark: SparkSession, corpus_dir: str) -> DataFrame:
 def speaker_talk_time(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Utterances, tokens, transcripts and speaking time per speaker."""
     c = _corpus(spark, corpus_dir)
-    return sm.speaker_talk_time(c.utterances, lambda rows: spk.with_speaker_labels(rows, c.profiles))
+    return sm.speaker_talk_time(c.utterances,
+                                lambda rows: spk.with_speaker_labels(rows, c.profiles, c.speakers))
 
 
 def turn_transitions(spark: SparkSession, corpus_dir: str) -> DataFrame:

@@ -40,13 +40,17 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return path
 
 
-def sized_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def sized_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT, bound: DataFrame | None = None) -> DataFrame:
     """Broadcast ``df`` when it has at most ``limit`` rows, else leave the join to the planner.
 
-    The count is a cheap job on a dimension table and it proves the size bound
-    before the hint is given; above the bound the join stays a shuffle join.
+    The count proves the size bound before the hint is given; above the bound
+    the join stays a shuffle join. ``bound`` is a table with at least as many
+    rows as ``df`` (for example the dimension table that ``df`` filters), and
+    it is counted instead, so proving the bound never recomputes the fact
+    tables that ``df`` was derived from.
     """
-    if df.limit(limit + 1).count() <= limit:
+    probe = df if bound is None else bound
+    if probe.limit(limit + 1).count() <= limit:
         return F.broadcast(df)
     return df
 

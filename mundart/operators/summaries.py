@@ -144,3 +144,28 @@ def pause_profile(nodes: DataFrame) -> DataFrame:
         F.avg("_ms").alias("mean_pause_ms"),
         F.max("_ms").alias("max_pause_ms"),
     )
+
+
+def incident_frequency(labelled_nodes: DataFrame) -> DataFrame:
+    """Frequency of each incident description (laughing, coughing and the like) by speaker sex and age.
+
+    ``labelled_nodes`` are timed token nodes with ``kind``, ``description``,
+    ``transcript_id`` and the speaker labels ``sex`` and ``age``. The counts
+    are combined map-side before their shuffle.
+    """
+    incidents = labelled_nodes.where(F.col("kind") == "incident")
+    return incidents.groupBy("description", "sex", "age").agg(
+        F.count(F.lit(1)).alias("freq"), F.count_distinct("transcript_id").alias("n_transcripts"))
+
+
+def dialect_variants(timed: DataFrame) -> DataFrame:
+    """For each standard spelling, the dialect spellings transcribed for it.
+
+    One row per (standard, dialect) pair of timed tokens whose standard
+    spelling (``text_in_ortho``) and dialect spelling (``ortho``) are both
+    non-empty, with the number of tokens and of distinct speakers. A null
+    speaker is not counted as a speaker.
+    """
+    pairs = timed.where((F.length("text_in_ortho") > 0) & (F.length("ortho") > 0))
+    return pairs.groupBy(F.col("text_in_ortho").alias("standard"), F.col("ortho").alias("dialect")).agg(
+        F.count(F.lit(1)).alias("n_tokens"), F.count_distinct("speaker_id").alias("n_speakers"))

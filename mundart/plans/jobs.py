@@ -403,6 +403,18 @@ def pause_profile(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return sm.pause_profile(tr.token_attributes(_corpus(spark, corpus_dir).timed))
 
 
+def incident_frequency(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Incident descriptions by speaker sex and age group."""
+    c = _corpus(spark, corpus_dir)
+    nodes = tr.token_attributes(c.timed).select("token_id", "transcript_id", "speaker_id", "kind", "description")
+    return sm.incident_frequency(spk.with_speaker_labels(nodes, c.profiles, c.speakers))
+
+
+def dialect_variants(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Dialect spellings of each standard spelling, with token and speaker counts."""
+    return sm.dialect_variants(_corpus(spark, corpus_dir).timed)
+
+
 def transcript_summary(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Profile of each transcript: kinds, utterances, speakers, span and features."""
     c = _corpus(spark, corpus_dir)

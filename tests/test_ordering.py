@@ -8,6 +8,7 @@ from a plain sequential numbering in pandas.
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import pandas as pd
 import pytest
@@ -80,3 +81,17 @@ def test_filter_transcripts_keeps_chosen_ids_once(spark, sf0001):
     assert got.count() == tokens.where(F.col("transcript_id") == first).count()
     assert got.select("transcript_id").distinct().collect()[0][0] == first
     assert filter_transcripts(tokens, []).count() == 0
+
+
+def test_results_do_not_depend_on_partition_count(spark, sf0001):
+    from mundart.plans import jobs
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for n in ("3", "17"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            results.append([Counter(tuple(r) for r in job(spark, sf0001).collect())
+                            for job in (jobs.who_said_what, jobs.feature_declarations)])
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1]

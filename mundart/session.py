@@ -50,11 +50,25 @@ def sized_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT, bound: Data
     tables that ``df`` was derived from.
     """
     probe = df if bound is None else bound
-    if probe.limit(limit + 1).count() <= limit:
+    if _within_limit(probe, limit):
         return F.broadcast(df)
     return df
 
 
+def _within_limit(probe: DataFrame, limit: int) -> bool:
+    """Whether ``probe`` has at most ``limit`` rows; proven once per plan and limit in a Spark context.
+
+    A dimension is joined by several steps of one job; the proof is kept by the
+    plan's semantic hash, so its count runs once.
+    """
+    sc = probe.sparkSession.sparkContext
+    proven = sc.__dict__.setdefault("_mundart_sizes", {})
+    key = (probe.semanticHash(), limit)
+    if key not in proven:
+        proven[key] = probe.limit(limit + 1).count() <= limit
+    return proven[key]
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (once per Spark context).
 

@@ -74,10 +74,14 @@ def sequence_within(df: DataFrame, by: Sequence[str], order: Sequence[str | Colu
         boundary = (F.col("_k") > 0) & ~F.col("_first").eqNullSafe(F.lag("_last").over(chain))
         slices = slices.withColumn("_bc", boundary.cast("long"))
         carry_cols += ["_bc", F.sum(F.col("_runs") + F.col("_bc")).over(before).alias("_crun")]
-    carry = slices.select("_part", *by, "_k", *carry_cols).where(F.col("_k") > 0).drop("_k")
+    carry = (slices.select("_part", *[F.col(c).alias(f"_by_{c}") for c in by], "_k", *carry_cols)
+             .where(F.col("_k") > 0).drop("_k").withColumnRenamed("_part", "_cpart"))
     # Only a partition's first group can have a slice in an earlier partition:
-    # at most one carry row per partition.
-    placed = local.join(F.broadcast(carry), ["_part", *by], "left")
+    # at most one carry row per partition. A null group is a group like any other.
+    same = F.col("_part") == F.col("_cpart")
+    for c in by:
+        same = same & F.col(c).eqNullSafe(F.col(f"_by_{c}"))
+    placed = local.join(F.broadcast(carry), same, "left").drop("_cpart", *[f"_by_{c}" for c in by])
     out = placed.withColumn(pos, F.col("_lpos") + F.coalesce("_cpos", F.lit(0)))
     if run:
         out = out.withColumn(run, F.coalesce(F.col("_crun") + F.col("_bc"), F.lit(0)) + F.col("_lrun"))

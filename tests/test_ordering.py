@@ -95,3 +95,13 @@ def test_results_do_not_depend_on_partition_count(spark, sf0001):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results[0] == results[1]
+
+
+def test_empty_input_and_null_group(spark):
+    empty = spark.createDataFrame([], "id long, grp long, t long, v long")
+    assert sequence_within(empty, ["grp"], ["t", "id"], pos="pos", run="run", change_of="v").count() == 0
+    # A null group key is a group of its own.
+    data = [(1, None, 1, 5), (2, None, 2, 5), (3, None, 3, 6), (4, 1, 1, 5)]
+    df = spark.createDataFrame(data, "id long, grp long, t long, v long")
+    got = sequence_within(df, ["grp"], ["t", "id"], pos="pos", run="run", change_of="v", partitions=3)
+    assert {r.id: (r.pos, r.run) for r in got.collect()} == {1: (0, 0), 2: (1, 0), 3: (2, 1), 4: (0, 0)}

@@ -26,10 +26,11 @@ def test_requested_transcripts_equal_full_export(spark, sf0001):
         f.write(f"{ids[1]}\n-5\n")
     out = fresh_dir(spark, "streamed-tei")
     query = export_requested_transcripts(spark, sf0001, requests, out, available_now=True)
-    query.awaitTermination(300)
+    finished = query.awaitTermination(900)
+    assert finished, "the stream did not finish the waiting requests"
     assert query.exception() is None
     written = sorted(n for n in os.listdir(out) if n.endswith(".xml"))
-    assert written == sorted(f"transcript_{i}.xml" for i in ids)
+    assert written == sorted(f"transcript_{i}.xml" for i in ids), (written, query.recentProgress)
     for name in written:
         with open(os.path.join(out, name), "rb") as a, open(os.path.join(full, name), "rb") as b:
             assert a.read() == b.read(), name

@@ -34,6 +34,7 @@ def spark():
     scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     session = (SparkSession.builder.master("local[4]").appName("mundart-tests")
                .config("spark.sql.shuffle.partitions", "8")
+               .config("spark.driver.memory", "4g")
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.session.timeZone", "UTC")
@@ -46,6 +47,13 @@ def spark():
     session.stop()
 
 
+@pytest.fixture(autouse=True, scope="module")
+def fresh_cache(spark):
+    """Each test module starts without the cached tables of the modules before it."""
+    spark.catalog.clearCache()
+    yield
+
+
 @pytest.fixture(scope="session")
 def sf001():
     return data_dir("sf0.01")

@@ -29,7 +29,9 @@ def test_the_check_sees_an_unpartitioned_window(spark):
     assert unpartitioned_windows(df) == 1
 
 
-@pytest.mark.parametrize("name", ["who_said_what", "segment_utterances", "timeline", "speaker_talk_time"])
+@pytest.mark.parametrize("name", ["who_said_what", "segment_utterances", "timeline", "speaker_talk_time",
+                                  "feature_declarations", "anchor_times", "first_tokens", "enrich_tokens",
+                                  "tag_frequency"])
 def test_plan_stays_in_the_jvm_and_partitions_every_window(spark, sf0001, name):
     df = getattr(jobs, name)(spark, sf0001)
     assert not [n.nodeName() for n in plan_nodes(df) if "EvalPython" in n.nodeName()]

@@ -73,8 +73,8 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (once per Spark context).
 
     Jobs that run Python on executors (XML parsing, document writing) need
-    the package there; it is zipped into the shared work folder and added
-    with ``addPyFile``, as any Spark application ships its code.
+    the package there; it is zipped into a temporary folder, from which
+    ``addPyFile`` serves it to every executor while the application runs.
     """
     sc = spark.sparkContext
     if getattr(sc, "_mundart_shipped", False):
@@ -83,7 +83,7 @@ def ship_package(spark: SparkSession) -> None:
 
     import mundart
     package_dir = os.path.dirname(os.path.abspath(mundart.__file__))
-    target = os.path.join(fresh_dir(spark, "code"), "mundart")
-    archive = shutil.make_archive(target, "zip", os.path.dirname(package_dir), "mundart")
-    sc.addPyFile(archive)
+    sc._mundart_code = tempfile.TemporaryDirectory(prefix="mundart-code-")
+    target = os.path.join(os.path.realpath(sc._mundart_code.name), "mundart")
+    sc.addPyFile(shutil.make_archive(target, "zip", os.path.dirname(package_dir), "mundart"))
     sc._mundart_shipped = True

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mundart.llm import mixing, packing, shards
+from mundart.llm import mixing, packing, shards, simhash, similar_vectors
 from mundart.llm.tokenizers import ByteTokenizer, tokenizer_path
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -32,3 +32,13 @@ def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """How many words each document gives to a mix whose sources weigh 5, 2 and 1 in turn."""
     return mixing.mix(_table(spark, folder, "documents"), weights=(5, 2, 1), most_repeats=3)
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's fingerprint over shingles of four words and its group at four bits or fewer."""
+    return simhash.near_duplicates(_table(spark, folder, "documents"), shingle=4, max_bits=4)
+
+
+def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's links at a cosine of 0.95 or more, and its group."""
+    return similar_vectors.similar_groups(_table(spark, folder, "embeddings"), cosine=0.95)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mundart.llm import mixing, packing, shards, simhash, similar_vectors
+from mundart.llm import mixing, neighbours, packing, shards, simhash, similar_vectors, toxicity
 from mundart.llm.tokenizers import ByteTokenizer, tokenizer_path
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -42,3 +42,13 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Every embedding's links at a cosine of 0.95 or more, and its group."""
     return similar_vectors.similar_groups(_table(spark, folder, "embeddings"), cosine=0.95)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity score, learned from the labels that are not held out."""
+    return toxicity.score_documents(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest neighbours of every fiftieth embedding."""
+    return neighbours.nearest(_table(spark, folder, "embeddings"), every=50, neighbours=5)

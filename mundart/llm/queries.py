@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mundart.llm import mixing, neighbours, packing, shards, simhash, similar_vectors, toxicity
+from mundart.llm import (mixing, neighbours, packing, shards, simhash, similar_vectors, suffix_tree, surrogates,
+                         token_counts, toxicity)
 from mundart.llm.tokenizers import ByteTokenizer, tokenizer_path
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -52,3 +53,20 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest neighbours of every fiftieth embedding."""
     return neighbours.nearest(_table(spark, folder, "embeddings"), every=50, neighbours=5)
+
+
+def private_data_replaced(spark: SparkSession, folder: str, key: bytes = b"documents") -> DataFrame:
+    """Every document with surrogates for its personal data, and how many were put in."""
+    docs = surrogates.with_surrogates(_table(spark, folder, "documents").select("doc_id", "text"), key)
+    return docs.withColumnRenamed("_entities", "entities")
+
+
+def token_counts_per_document(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's bytes and tokens, and whether it has more than 512 tokens."""
+    tokenizer = ByteTokenizer.from_file(tokenizer_path(TOKENIZER))
+    return token_counts.count_tokens(_table(spark, folder, "documents"), tokenizer, limit=512)
+
+
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log probability by the suffix tree and by single tokens."""
+    return suffix_tree.score_texts(_table(spark, folder, "documents"))

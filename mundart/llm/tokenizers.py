@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 import os
-from functools import cached_property
+from functools import lru_cache
 
 import numpy as np
 
@@ -30,6 +31,13 @@ class ByteTokenizer:
     def __init__(self, ranks: dict[bytes, int], special: dict[str, int]) -> None:
         self.ranks = ranks
         self.special = special
+        self.digest = hashlib.sha256(repr((sorted(ranks.items()), special)).encode()).hexdigest()
+
+    def __hash__(self) -> int:
+        return hash(self.digest)
+
+    def __eq__(self, other: object) -> bool:
+        return isinstance(other, ByteTokenizer) and self.digest == other.digest
 
     @classmethod
     def from_file(cls, path: str) -> "ByteTokenizer":
@@ -43,14 +51,15 @@ class ByteTokenizer:
         return cls(ranks, special)
 
     def __getstate__(self) -> dict:
-        return {"ranks": self.ranks, "special": self.special}
-
-    @cached_property
-    def encoding(self):
-        import tiktoken
-        return tiktoken.Encoding("bytes", pat_str=WORD_PATTERN, mergeable_ranks=self.ranks,
-                                 special_tokens=self.special)
+        return {"ranks": self.ranks, "special": self.special, "digest": self.digest}
 
     def ids(self, text: str) -> np.ndarray:
         """Ids of a text, special strings in it taken as their tokens."""
-        return self.encoding.encode_to_numpy(text, allowed_special="all")
+        return _encoding(self).encode_to_numpy(text, allowed_special="all")
+
+
+@lru_cache(maxsize=2)
+def _encoding(tokenizer: ByteTokenizer):
+    import tiktoken
+    return tiktoken.Encoding("bytes", pat_str=WORD_PATTERN, mergeable_ranks=tokenizer.ranks,
+                             special_tokens=tokenizer.special)

@@ -4,7 +4,7 @@ A source's target is met in two steps: whole passes over the source as often
 as they fit, and a subset of its documents for the budget that remains. The
 subset is fitted on the count of documents of each exact length. Most of the
 budget is shared out over the lengths in proportion; a bounded knapsack over
-the documents left then closes the last gap. Which documents of a length are
+the shortest documents then fits the rest. Which documents of a length are
 taken is drawn by a seeded hash.
 """
 
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from mundart.operators.ordering import prefix_sums, sequence_within
 from mundart.session import ship_package, work_root
 
-# A gap up to this many words is closed by the knapsack; what lies above is filled longest document first.
+# The last words of a budget, which the knapsack fits; all before are shared out over the lengths.
 KNAPSACK_WORDS = 65_536
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -32,7 +32,7 @@ def close_gap(left: dict[int, int], gap: int) -> dict[int, int]:
     """
     if gap <= 0 or not left:
         return {}
-    limit = gap + min(left)
+    limit = 2 * gap  # taking nothing is as near as that
     mask = (1 << (limit + 1)) - 1
     states, items = [1], []
     for length in sorted(left, reverse=True):
@@ -64,14 +64,24 @@ def fit_budget(counts: dict[int, int], budget: int) -> dict[int, int]:
     total = sum(length * n for length, n in counts.items())
     if budget >= total:
         return dict(counts)
-    taken = {length: n * max(budget, 0) // total for length, n in counts.items()}
-    gap = budget - sum(length * n for length, n in taken.items())
+    # Each length gives its share; what rounding leaves over passes to the next shorter one.
+    taken: dict[int, int] = {}
+    words = done = 0
     for length in sorted(counts, reverse=True):
-        more = min(counts[length] - taken[length], max(0, gap - KNAPSACK_WORDS) // length)
-        taken[length] += more
-        gap -= more * length
-    left = {length: n - taken[length] for length, n in counts.items() if n > taken[length]}
-    for length, n in close_gap(left, gap).items():
+        words += length * counts[length]
+        due = words * budget // total - done
+        taken[length] = min(counts[length], max(0, (2 * due + length) // (2 * length)))
+        done += length * taken[length]
+    # The knapsack then decides anew on the shortest documents.
+    gap, left = budget - done, {}
+    for length in sorted(counts):
+        freed = min(taken[length], max(0, -(-(KNAPSACK_WORDS - gap) // length)))
+        taken[length] -= freed
+        gap += freed * length
+        left[length] = counts[length] - taken[length]
+        if gap >= KNAPSACK_WORDS:
+            break
+    for length, n in close_gap({length: n for length, n in left.items() if n}, gap).items():
         taken[length] += n
     return taken
 
@@ -138,3 +148,15 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most_repeats: int
     copies = F.when(F.col("size") == 0, 1).otherwise(F.col("passes") + (F.col("_nth") < F.col("more")).cast("int"))
     return placed.select("doc_id", "size", "source_size", "target", copies.alias("copies"),
                          (copies * F.col("size")).alias("taken"))
+
+
+def mixed_documents(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most_repeats: int = 3,
+                    seed: int = 7) -> DataFrame:
+    """The rows of ``docs`` as often as ``mix`` takes them, with all their columns.
+
+    Rows that share a ``doc_id`` are each taken as often as the one among them that is taken most.
+    """
+    copies = mix(docs, weights, most_repeats, seed).groupBy(F.col("doc_id").alias("_id")).agg(
+        F.max("copies").alias("_copies")).where("_copies > 0")
+    taken = docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_id")))
+    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns)

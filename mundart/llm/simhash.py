@@ -151,8 +151,10 @@ def _signed(bits: int) -> int:
 def drop_near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
     """``docs`` with one document of each group of near-duplicates, the one with the smallest ``doc_id``.
 
-    Of rows that repeat this ``doc_id`` one stays. All columns are kept.
+    Of rows that repeat this ``doc_id`` one stays; rows without an id cannot
+    be told apart and all stay. All columns are kept.
     """
     found = near_duplicates(docs, shingle, max_bits)
-    kept = found.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    others = found.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
+    named = docs.where(F.col("doc_id").isNotNull()).join(others, "doc_id", "left_anti").dropDuplicates(["doc_id"])
+    return named.select(*docs.columns).unionAll(docs.where(F.col("doc_id").isNull()))

@@ -1,8 +1,10 @@
 """The corpus as a bundle of tables with lazily derived DataFrames.
 
-Nothing is computed when a property is read: each property is a lazy
-DataFrame plan built from the tables, so a job only runs the parts its result
-needs, and Catalyst prunes columns and pushes filters into the scans.
+Each property is a DataFrame plan built from the tables when it is first read,
+so a job only runs the parts its result needs, and Catalyst prunes columns and
+pushes filters into the scans. Plans are lazy but for those that number rows
+(``positions``, ``timeline``, ``feature_declarations`` and what builds on them)
+and the unfolded taxonomy, which write a checkpoint when they are read.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from mundart.operators import transcripts as tr
 from mundart.operators import vertical as vt
 from mundart.functions import format_duration
 from mundart.schemas import TOKEN_COLUMNS
+from mundart.session import forget_sizes
 from mundart.sources.tables import read_corpus_tables
 
 
@@ -43,6 +46,12 @@ class Corpus:
         self.corpus_id = corpus_id
         self.name_prefix = name_prefix
         self.transcripts = transcripts
+        forget_sizes(spark)
+
+    def limited_to(self, transcripts: DataFrame) -> "Corpus":
+        """The same corpus with its transcript-level results limited to ``transcripts``."""
+        return Corpus(self.spark, self.tables, prefix=self.prefix, corpus_id=self.corpus_id,
+                      name_prefix=self.name_prefix, transcripts=transcripts)
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, corpus_dir: str, **options) -> "Corpus":
@@ -161,7 +170,8 @@ class Corpus:
         """Validate tags against ``vocabulary`` (``tag_key``), e.g. one read from a taxonomy file."""
         self.__dict__["vocabulary"] = vocabulary
         for derived in ("valid_tags", "rejected_tags", "set_features", "word_features", "annotation_refs",
-                        "feature_declarations", "resolved_annotations", "annotation_columns", "token_lines"):
+                        "feature_declarations", "resolved_annotations", "annotation_columns", "token_lines",
+                        "placed_token_lines"):
             self.__dict__.pop(derived, None)
 
     @cached_property
@@ -257,11 +267,13 @@ class Corpus:
 
     @cached_property
     def vertical_nodes(self) -> DataFrame:
-        return vt.vertical_nodes(self.timed_nodes)
+        """Unnumbered: frequency lists need no reading order."""
+        return vt.vertical_nodes(tr.token_attributes(self.timed))
 
     @cached_property
     def resolved_annotations(self) -> DataFrame:
-        return vt.resolve_annotations(self.annotation_refs, self.feature_declarations)
+        declared = [f.select("transcript_id", "fs_id", "category", "feats") for f in (self.set_features, self.word_features)]
+        return vt.resolve_annotations(self.annotation_refs, declared[0].unionByName(declared[1]))
 
     @cached_property
     def annotation_columns(self) -> DataFrame:
@@ -277,28 +289,32 @@ class Corpus:
         tokens = self.vertical_nodes.where(F.col("kind").isin("w", "pc"))
         tokens = vt.with_annotation_columns(tokens, self.annotation_columns)
         rows = tokens.withColumns({
-            "file_id": F.concat(F.lit("transcript_"), F.col("transcript_id").cast("string"), F.lit(".xml")),
+            "file_id": vt.transcript_file(F.col("transcript_id")),
             "tm_start": F.coalesce(format_duration(F.col("start_us")), F.lit(vt.DASH)),
             "tm_end": F.coalesce(format_duration(F.col("end_us")), F.lit(vt.DASH)),
         })
         return rows.withColumn("line", vt.token_line())
 
-    def vertical_lines(self) -> tuple[DataFrame, DataFrame]:
-        """All vertical lines with ``line_no``, and the files' placement (corpus order)."""
+    @cached_property
+    def placed_token_lines(self) -> DataFrame:
+        """``token_lines`` with ``utt_no`` and ``token_pos``."""
+        return self.token_lines.join(self.positions.select("token_id", "utt_no", "token_pos"), "token_id")
+
+    def vertical_lines(self) -> DataFrame:
+        """All vertical lines, placed by ``vertical.LINE_ORDER``."""
+        file_id = vt.transcript_file(F.col("transcript_id"))
         files = self.timed.select("transcript_id").distinct().select(
-            "transcript_id",
-            F.concat(F.lit("transcript_"), F.col("transcript_id").cast("string"), F.lit(".xml")).alias("file_id"))
-        files = files.withColumn("open", vt.file_open(
-            F.col("file_id"), F.concat(F.lit("Transcript: Transcript_"), F.col("transcript_id").cast("string"))))
+            file_id.alias("file_id"), vt.file_open(
+                file_id, F.concat(F.lit("Transcript: Transcript_"), F.col("transcript_id").cast("string"))).alias("open"))
         utts = spk.with_speaker_labels(self.utterances, self.profiles, self.speakers).select(
-            "transcript_id", "utt_no", vt.utterance_open(
+            file_id.alias("file_id"), "utt_no", vt.utterance_open(
                 F.concat(F.lit("spk_"), F.col("speaker_id").cast("string")), F.col("sex"), F.col("age"),
                 F.col("name"), format_duration(F.col("start_us")), format_duration(F.col("end_us"))).alias("open"))
-        tokens = self.token_lines.select("transcript_id", "utt_no", F.col("token_pos").alias("node_pos"), "line")
         pauses = self.vertical_nodes.where(F.col("kind") == "pause").select(
-            "transcript_id", "utt_no", F.col("token_pos").alias("node_pos"),
-            vt.pause_line(F.col("duration")).alias("line"))
-        return vt.document_lines(files, utts, tokens.unionByName(pauses), self.corpus_id)
+            "token_id", file_id.alias("file_id"), vt.pause_line(F.col("duration")).alias("line"))
+        nodes = self.token_lines.select("token_id", "file_id", "line").unionByName(pauses).join(
+            self.positions.select("token_id", "utt_no", F.col("token_pos").alias("node_pos")), "token_id")
+        return vt.document_lines(files, utts, nodes, self.corpus_id)
 
     def who_said_what(self) -> DataFrame:
         """One row per utterance: speaker labels, times and the text said."""

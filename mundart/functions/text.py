@@ -24,8 +24,14 @@ def first_non_empty(*cols: Column) -> Column:
     return F.coalesce(*[F.nullif(c, F.lit("")) for c in cols], F.lit(""))
 
 
+# Control characters that XML cannot hold; each is written as the replacement character.
+FORBIDDEN = "".join(chr(i) for i in range(1, 32) if chr(i) not in "\t\n\r") + "\ufffe\uffff"
+REPLACED = "\ufffd" * len(FORBIDDEN)
+
+
 def xml_text(c: Column) -> Column:
     """Escape text content. CR is written as a reference so parsing keeps it."""
+    c = F.translate(c, FORBIDDEN, REPLACED)
     c = F.replace(c, F.lit("&"), F.lit("&amp;"))
     c = F.replace(c, F.lit("<"), F.lit("&lt;"))
     c = F.replace(c, F.lit(">"), F.lit("&gt;"))
@@ -41,8 +47,8 @@ def xml_attr(c: Column) -> Column:
 
 
 def vertical_field(c: Column) -> Column:
-    """A vertical-file field: tab, CR and LF become spaces, nothing else changes."""
-    return F.translate(c, "\t\r\n", "   ")
+    """A vertical-file field: tab, CR and LF become spaces, and characters that XML cannot hold are replaced."""
+    return F.translate(c, "\t\r\n" + FORBIDDEN, "   " + REPLACED)
 
 
 def attribute_value(c: Column) -> Column:

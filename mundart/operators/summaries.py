@@ -169,3 +169,30 @@ def dialect_variants(timed: DataFrame) -> DataFrame:
     pairs = timed.where((F.length("text_in_ortho") > 0) & (F.length("ortho") > 0))
     return pairs.groupBy(F.col("text_in_ortho").alias("standard"), F.col("ortho").alias("dialect")).agg(
         F.count(F.lit(1)).alias("n_tokens"), F.count_distinct("speaker_id").alias("n_speakers"))
+
+
+# Utterances are compared within stretches of this length.
+OVERLAP_BUCKET_US = 30_000_000
+
+
+def speaker_overlaps(utterances: DataFrame, bucket_us: int = OVERLAP_BUCKET_US) -> DataFrame:
+    """Pairs of utterances of different speakers in one transcript that share time, with its length.
+
+    Utterances without a positive span overlap nothing; a null speaker equals
+    another null. Each utterance is filed under every stretch of time that it
+    touches, and a pair is kept in the stretch where its shared time starts, so
+    a transcript is never compared all against all and no pair comes twice.
+    """
+    spans = utterances.where(F.col("end_us") > F.col("start_us")).select(
+        "transcript_id", "utt_no", "speaker_id", "start_us", "end_us")
+    first, last = F.floor(F.col("start_us") / bucket_us), F.floor((F.col("end_us") - 1) / bucket_us)
+    filed = spans.withColumn("bucket", F.explode(F.sequence(first, last)))
+    a, b = (filed.select("transcript_id", "bucket", *[F.col(c).alias(f"{c}_{side}") for c in (
+        "utt_no", "speaker_id", "start_us", "end_us")]) for side in "ab")
+    start, end = F.greatest("start_us_a", "start_us_b"), F.least("end_us_a", "end_us_b")
+    return a.join(b, ["transcript_id", "bucket"]).where(
+        (F.col("utt_no_a") < F.col("utt_no_b")) & (start < end) & (F.floor(start / bucket_us) == F.col("bucket"))
+        & ~F.col("speaker_id_a").eqNullSafe(F.col("speaker_id_b"))).select(
+        "transcript_id", F.col("utt_no_a").cast("int").alias("utt_a"), F.col("utt_no_b").cast("int").alias("utt_b"),
+        F.col("speaker_id_a").alias("speaker_a"), F.col("speaker_id_b").alias("speaker_b"),
+        start.alias("start_us"), (end - start).alias("overlap_us"))

@@ -15,7 +15,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mundart.session import sized_broadcast
+from mundart.session import sized_broadcast, work_root
 
 DIGIT_RUN = r"([0-9]+)"
 UNKNOWN_NAME = "UNKNOWN"
@@ -54,7 +54,7 @@ def resolve_children(edges: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 _UNFOLD = """
-WITH RECURSIVE node(path, catalog_pos, seen) AS (
+WITH RECURSIVE node(path, catalog_pos, seen) MAX RECURSION LEVEL {levels} AS (
   SELECT array(root_no), catalog_pos, array(catalog_pos) FROM {roots}
   UNION ALL
   SELECT concat(n.path, array(e.child_ord)), e.child_pos, concat(n.seen, array(e.child_pos))
@@ -66,10 +66,15 @@ SELECT path, catalog_pos, seen FROM node
 
 
 def unfold(spark: SparkSession, roots: DataFrame, resolved: DataFrame) -> DataFrame:
-    """Every path from a root: ``path`` (root number, then child positions), entry and visited entries."""
-    edges = sized_broadcast(resolved.where(F.col("child_pos").isNotNull())
-                            .select("parent_pos", "child_ord", "child_pos"))
-    return spark.sql(_UNFOLD, roots=roots.select("root_no", "catalog_pos"), edges=edges)
+    """Every path from a root: ``path`` (root number, then child positions), entry and visited entries.
+
+    The edges are written once, as every level reads them again. A path never
+    revisits an entry, so it has at most one level more than there are edges.
+    """
+    work_root(spark)
+    edges = resolved.where(F.col("child_pos").isNotNull()).select("parent_pos", "child_ord", "child_pos").checkpoint()
+    return spark.sql(_UNFOLD.replace("{levels}", str(edges.count() + 2)),
+                     roots=roots.select("root_no", "catalog_pos"), edges=sized_broadcast(edges))
 
 
 def expand_taxonomy(paths: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mundart.functions import attribute_value, ordered_join, strip_ws, vertical_field
-from mundart.operators.ordering import prefix_sums, sequence_within
+from mundart.operators.ordering import prefix_sums
 from mundart.session import sized_broadcast
 
 DASH = "-"
@@ -102,38 +102,51 @@ def pause_line(duration: Column) -> Column:
     return F.concat(F.lit("<pause"), attr("duration", duration), F.lit("/>"))
 
 
-def document_lines(file_rows: DataFrame, utterance_rows: DataFrame, node_rows: DataFrame, corpus_id: str,
-                   doc: str = "transcript_id") -> DataFrame:
-    """All lines of a vertical corpus with a global ``line_no``, and per-file placement.
+# The order of a vertical corpus's lines: the document's start, its files, its end.
+LINE_ORDER = ["_doc", "file_id", "_section", "_utt", "_part", "_pos"]
 
-    ``file_rows``: ``doc, file_id, open`` (the ``<file>`` line).
-    ``utterance_rows``: ``doc, utt_no, open`` (the ``<u>`` line).
-    ``node_rows``: ``doc, utt_no, node_pos, line`` (token or pause lines).
-    Files are placed by ``file_id`` in code-point order. Lines are numbered
-    within their file by range slices, so a long file is numbered by many
-    tasks; the files' offsets come from a distributed prefix sum over the
-    per-file line counts.
-    Returns ``(lines, files)``.
+
+def document_lines(file_rows: DataFrame, utterance_rows: DataFrame, node_rows: DataFrame,
+                   corpus_id: str) -> DataFrame:
+    """All lines of a vertical corpus, each with the ``LINE_ORDER`` columns that place it.
+
+    ``file_rows``: ``file_id, open`` (the ``<file>`` line).
+    ``utterance_rows``: ``file_id, utt_no, open`` (the ``<u>`` line).
+    ``node_rows``: ``file_id, utt_no, node_pos, line`` (token or pause lines).
+    Files are placed by ``file_id`` in code-point order.
     """
     def rows(df: DataFrame, section: int, utt: Column, part: int, pos: Column, line: Column) -> DataFrame:
-        return df.select(doc, F.lit(section).alias("_s"), utt.cast("int").alias("_u"), F.lit(part).alias("_p"),
-                         pos.cast("long").alias("_n"), line.alias("line"))
-    none = F.lit(None)
-    body = (rows(file_rows, 0, F.lit(-1), 0, F.lit(0), F.col("open"))
-            .unionByName(rows(utterance_rows, 1, F.col("utt_no"), 0, F.lit(0), F.col("open")))
+        return df.select(F.lit(1).alias("_doc"), "file_id", F.lit(section).alias("_section"),
+                         utt.cast("int").alias("_utt"), F.lit(part).alias("_part"), pos.cast("long").alias("_pos"),
+                         line.alias("line"))
+    zero = F.lit(0)
+    ends = file_rows.sparkSession.range(2).select(
+        (F.col("id") * 2).cast("int").alias("_doc"), F.lit("").alias("file_id"), zero.alias("_section"),
+        zero.alias("_utt"), zero.alias("_part"), zero.cast("long").alias("_pos"),
+        F.when(F.col("id") == 0, f'<doc id="{corpus_id}">').otherwise("</doc>").alias("line"))
+    return (ends.unionByName(rows(file_rows, 0, zero, 0, zero, F.col("open")))
+            .unionByName(rows(utterance_rows, 1, F.col("utt_no"), 0, zero, F.col("open")))
             .unionByName(rows(node_rows, 1, F.col("utt_no"), 1, F.col("node_pos"), F.col("line")))
-            .unionByName(rows(utterance_rows, 1, F.col("utt_no"), 2, F.lit(0), F.lit("</u>")))
-            .unionByName(rows(file_rows, 2, none, 0, F.lit(0), F.lit("</file>"))))
-    body = sequence_within(body, [doc], ["_s", F.col("_u").asc_nulls_last(), "_p", "_n"], pos="_i")
-    counts = body.groupBy(doc).agg(F.count(F.lit(1)).alias("n_lines"))
-    files = file_rows.select(doc, "file_id").join(counts, doc)
-    files = prefix_sums(files, ["file_id"], {"_before": F.col("n_lines")}, rank="file_no")
-    files = files.select(doc, "file_id", F.col("file_no").cast("int"), "n_lines",
+            .unionByName(rows(utterance_rows, 1, F.col("utt_no"), 2, zero, F.lit("</u>")))
+            .unionByName(rows(file_rows, 2, zero, 0, zero, F.lit("</file>"))))
+
+
+def file_placement(positions: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Where each transcript's lines lie in the vertical file, from its utterances and nodes alone.
+
+    A file has a line for its start and end, two for each utterance and one
+    for each node.
+    """
+    utterances = positions.groupBy("transcript_id").agg((F.max("utt_no") + 1).cast("long").alias("_utts"))
+    lines = nodes.groupBy("transcript_id").agg(F.count(F.lit(1)).alias("_nodes"))
+    files = utterances.join(lines, "transcript_id", "left").select(
+        "transcript_id", transcript_file(F.col("transcript_id")).alias("file_id"),
+        (2 + 2 * F.col("_utts") + F.coalesce("_nodes", F.lit(0))).alias("n_lines"))
+    placed = prefix_sums(files, ["file_id"], {"_before": F.col("n_lines")}, rank="file_no")
+    return placed.select("transcript_id", "file_id", F.col("file_no").cast("int"), "n_lines",
                          (F.col("_before") + 1).alias("first_line"))
-    placed = body.join(sized_broadcast(files.select(doc, "first_line")), doc).select(
-        (F.col("first_line") + F.col("_i")).alias("line_no"), "line")
-    last = files.agg(F.coalesce(F.max(F.col("first_line") + F.col("n_lines")), F.lit(1)).alias("line_no")) \
-        .select(F.col("line_no").cast("long"), F.lit("</doc>").alias("line"))
-    first = files.sparkSession.range(1).select(F.lit(0).cast("long").alias("line_no"),
-                                               F.lit(f'<doc id="{corpus_id}">').alias("line"))
-    return first.unionByName(placed).unionByName(last), files
+
+
+def transcript_file(transcript_id: Column) -> Column:
+    """The name of a transcript's file."""
+    return F.concat(F.lit("transcript_"), transcript_id.cast("string"), F.lit(".xml"))

@@ -5,8 +5,7 @@ Layout of a whole export (``export_corpus``)::
     <out>/taxonomy.xml          nested TEI feature system of the tag hierarchy
     <out>/tei/speakers.xml      corpus-wide speaker file (absent without profiles)
     <out>/tei/transcript_N.xml  one TEI transcript per transcript with a timed token
-    <out>/corpus.vert/          the vertical corpus: ordered text parts, whose
-                                concatenation in name order is the vertical file
+    <out>/corpus.vert           the vertical corpus, one text file
 
 The vocabulary that tags are validated against is read back from the run's
 own taxonomy file, so the transcripts always agree with the published tags.
@@ -35,7 +34,7 @@ from mundart.sources.lines import read_lines
 TAXONOMY_FILE = "taxonomy.xml"
 SPEAKER_FILE = "speakers.xml"
 VERTICAL_FILE = "corpus.vert"
-PROJECT = "Digital Humanities Project"
+PROJECT = "Annotated speech corpus"
 
 
 def _run_write(stats: DataFrame, out_dir: str, label: str) -> DataFrame:
@@ -96,8 +95,7 @@ def export_tei_transcripts(corpus: Corpus, out_dir: str, speaker_file: str = SPE
 
 def export_vertical(corpus: Corpus, out_path: str) -> DataFrame:
     """Write the vertical corpus straight from the tables; return its lines read back."""
-    lines, _ = corpus.vertical_lines()
-    write_lines(lines, out_path)
+    write_lines(corpus.vertical_lines(), out_path, vt.LINE_ORDER)
     return read_lines(corpus.spark, out_path).select("line_no", "line")
 
 
@@ -109,7 +107,7 @@ def export_corpus(corpus: Corpus, out_dir: str) -> DataFrame:
     tei_dir = os.path.join(out_dir, "tei")
     people = export_personography(corpus, tei_dir)
     transcripts = export_tei_transcripts(corpus, tei_dir)
-    export_vertical(corpus, os.path.join(out_dir, VERTICAL_FILE)).count()
+    write_lines(corpus.vertical_lines(), os.path.join(out_dir, VERTICAL_FILE), vt.LINE_ORDER)
     fixed = [("taxonomy", TAXONOMY_FILE), ("vertical", VERTICAL_FILE)]
     if not people.isEmpty():
         fixed.append(("speakers", SPEAKER_FILE))
@@ -143,6 +141,7 @@ class TeiToVertical:
         return self.files.where(F.col("is_error")).select("file_id")
 
     def lines(self) -> DataFrame:
+        """All vertical lines, placed by ``vertical.LINE_ORDER``."""
         files = self.files.where(~F.col("is_error"))
         timeline = tei_in.read_timeline(self.records)
         features = tei_in.read_features(self.records)
@@ -182,16 +181,12 @@ class TeiToVertical:
         token_rows = tokens.select("file_id", "utt_no", "node_pos", vt.token_line().alias("line"))
         pause_rows = kept.where(F.col("kind") == "pause").select(
             "file_id", "utt_no", "node_pos", vt.pause_line(F.col("duration")).alias("line"))
-        file_rows = files.select(F.col("file_id").alias("_doc"), "file_id",
-                                 vt.file_open(F.col("file_id"), F.col("title")).alias("open"))
-        lines, _ = vt.document_lines(
-            file_rows, utt_rows.withColumnRenamed("file_id", "_doc"),
-            token_rows.unionByName(pause_rows).withColumnRenamed("file_id", "_doc"), self.corpus_id, doc="_doc")
-        return lines
+        file_rows = files.select("file_id", vt.file_open(F.col("file_id"), F.col("title")).alias("open"))
+        return vt.document_lines(file_rows, utt_rows, token_rows.unionByName(pause_rows), self.corpus_id)
 
     def write(self, out_path: str) -> DataFrame:
         """Write the vertical corpus and return its lines read back."""
-        write_lines(self.lines(), out_path)
+        write_lines(self.lines(), out_path, vt.LINE_ORDER)
         return read_lines(self.spark, out_path).select("line_no", "line")
 
 
@@ -216,8 +211,7 @@ def resume_snapshots(corpus: Corpus, store: str) -> DataFrame:
         "transcript_id", F.when(F.col("_ok"), "reuse").otherwise("recompute").alias("action"))
     work_root(corpus.spark)
     actions = actions.checkpoint()
-    redo = actions.where(F.col("action") == "recompute").select("transcript_id")
-    lines = snapshots_out.snapshot_lines(corpus.enriched, corpus.transcript_speakers, corpus.touched,
-                                         corpus.definitions).join(redo, "transcript_id", "left_semi")
+    redo = corpus.limited_to(actions.where(F.col("action") == "recompute").select("transcript_id"))
+    lines = snapshots_out.snapshot_lines(redo.enriched, redo.transcript_speakers, redo.touched, redo.definitions)
     _run_write(snapshots_out.write_snapshots(lines, store), store, "snapshots")
     return actions

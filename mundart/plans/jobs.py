@@ -287,7 +287,8 @@ def lowercase_attribute(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 def corpus_order(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Placement of each transcript's block of lines in the vertical file."""
-    return _corpus(spark, corpus_dir).vertical_lines()[1]
+    c = _corpus(spark, corpus_dir)
+    return vt.file_placement(c.positions, c.vertical_nodes)
 
 
 # --- exports: each run writes into a new folder below the session's work folder -----------------
@@ -336,8 +337,7 @@ def structure_ranges(spark: SparkSession, corpus_dir: str) -> DataFrame:
 def _token_positions(c: Corpus) -> DataFrame:
     """Corpus tokens with vertical columns, ``lc`` and their corpus position."""
     files = ex.transcript_files(c).select("transcript_id", F.col("file_name").alias("file_id"))
-    tokens = se.lowercase_attribute(c.token_lines)
-    return se.corpus_positions(tokens, files)
+    return se.corpus_positions(se.lowercase_attribute(c.placed_token_lines), files)
 
 
 def attribute_lexicon(spark: SparkSession, corpus_dir: str) -> DataFrame:
@@ -349,8 +349,7 @@ def attribute_lexicon(spark: SparkSession, corpus_dir: str) -> DataFrame:
 def lexicon_by_speaker(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Frequency list of lemmas and tag values by speaker sex and age group."""
     c = _corpus(spark, corpus_dir)
-    labels = c.utterance_speakers.select("transcript_id", "utt_no", "sex", "age")
-    tokens = se.lowercase_attribute(c.token_lines).join(labels, ["transcript_id", "utt_no"])
+    tokens = spk.with_speaker_labels(se.lowercase_attribute(c.token_lines), c.profiles, c.speakers)
     return se.attribute_lexicon(tokens, se.SPEAKER_LEXICON_ATTRIBUTES, by=["sex", "age"]).select(
         "attribute", "value", "sex", "age", "freq", "n_files")
 
@@ -431,17 +430,22 @@ def validate_corpus_references(spark: SparkSession, corpus_dir: str) -> DataFram
     return vd.rule_counts(spark.read.parquet(path))
 
 
+def speaker_overlaps(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Pairs of utterances of different speakers that share time, with the length they share."""
+    return sm.speaker_overlaps(_corpus(spark, corpus_dir).utterances)
+
+
 def tokenset_members(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Member tokens of every tokenset, explicit and range sets alike."""
     c = _corpus(spark, corpus_dir)
-    return an.tokenset_members(c.tokensets, c.set_members, c.tokens, c.segmented)
+    return an.tokenset_members(c.tokensets, c.set_members, c.tokens, c.positions)
 
 
 def annotation_spans(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Each tokenset per transcript as a span of its tokens in reading order."""
     c = _corpus(spark, corpus_dir)
-    members = an.tokenset_members(c.tokensets, c.set_members, c.tokens, c.segmented)
-    return an.annotation_spans(members, c.segmented, c.set_features)
+    members = an.tokenset_members(c.tokensets, c.set_members, c.tokens, c.positions)
+    return an.annotation_spans(members, c.positions, c.set_features)
 
 
 def tag_chains(spark: SparkSession, corpus_dir: str) -> DataFrame:

@@ -56,10 +56,10 @@ def sized_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT, bound: Data
 
 
 def _within_limit(probe: DataFrame, limit: int) -> bool:
-    """Whether ``probe`` has at most ``limit`` rows; proven once per plan and limit in a Spark context.
+    """Whether ``probe`` has at most ``limit`` rows; proven once per plan and limit for each corpus.
 
     A dimension is joined by several steps of one job; the proof is kept by the
-    plan's semantic hash, so its count runs once.
+    plan's semantic hash, so its count runs once. ``forget_sizes`` ends it.
     """
     sc = probe.sparkSession.sparkContext
     proven = sc.__dict__.setdefault("_mundart_sizes", {})
@@ -69,6 +69,11 @@ def _within_limit(probe: DataFrame, limit: int) -> bool:
     return proven[key]
 
 
+def forget_sizes(spark: SparkSession) -> None:
+    """Drop all size proofs: tables may have grown since they were counted."""
+    spark.sparkContext.__dict__.pop("_mundart_sizes", None)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (once per Spark context).
 

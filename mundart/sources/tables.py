@@ -4,19 +4,43 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mundart.schemas import TABLES
 
+# A span of time as text: sign, days, hours, minutes, seconds; also as Spark prints an interval.
+CLOCK = (r"^(?:INTERVAL ')?([-+]?)(?:(\d+)(?: days?)? )?(\d+):(\d+):(\d+(?:\.\d+)?)(?:' DAY TO SECOND)?$")
+
 
 def read_table(spark: SparkSession, corpus_dir: str, name: str) -> DataFrame:
     """One corpus table from ``<corpus_dir>/<name>.parquet`` with its fixed schema.
 
     Giving the schema keeps column pruning and filter push-down into the scan,
-    and makes a file with drifting types fail instead of changing results.
+    and makes a file with drifting types fail instead of changing results. A
+    file that lacks a column is refused, as Spark would read it as nulls.
+    """
+    path = os.path.join(corpus_dir, f"{name}.parquet")
+    checked = spark.sparkContext.__dict__.setdefault("_mundart_checked", set())
+    if path not in checked:  # reading the columns takes a job of its own
+        missing = set(TABLES[name].names) - set(spark.read.parquet(path).columns)
+        if missing:
+            raise ValueError(f"{path} lacks the columns {sorted(missing)}")
+        checked.add(path)
+    return spark.read.schema(TABLES[name]).parquet(path)
+
+
+def as_microseconds(column: Column) -> Column:
+    """Times as databases hold them, in microseconds: a number, an interval, or text such as ``01:02:03.5``.
+
+    Text may have a sign and a leading count of days (``1 day 02:00:00``).
     """
-    return spark.read.schema(TABLES[name]).parquet(os.path.join(corpus_dir, f"{name}.parquet"))
+    text = F.trim(column.cast("string"))
+    days, hours, minutes, seconds = (F.coalesce(F.regexp_extract(text, CLOCK, i).try_cast("decimal(20,6)"), F.lit(0))
+                                     for i in (2, 3, 4, 5))
+    sign = F.when(F.regexp_extract(text, CLOCK, 1) == "-", -1).otherwise(1)
+    total = (((days * 24 + hours) * 60 + minutes) * 60 + seconds) * 1_000_000 * sign
+    return F.when(F.regexp_like(text, F.lit(CLOCK)), total.cast("long")).otherwise(text.try_cast("long"))
 
 
 def read_corpus_tables(spark: SparkSession, corpus_dir: str) -> dict[str, DataFrame]:
@@ -30,7 +54,8 @@ def read_table_jdbc(spark: SparkSession, url: str, name: str, properties: dict[s
 
     The id range is asked of the database first (one row), then Spark reads
     ``partitions`` ranges of it in parallel; filters on the result are pushed
-    into each range's query. Columns are cast to the fixed schema.
+    into each range's query. Columns are cast to the fixed schema; times may be
+    stored as intervals or as text.
     """
     schema = TABLES[name]
     key = schema.fieldNames()[0]
@@ -42,7 +67,8 @@ def read_table_jdbc(spark: SparkSession, url: str, name: str, properties: dict[s
         n = int(partitions or spark.sparkContext.defaultParallelism)
         raw = spark.read.jdbc(url, name, column=key, lowerBound=int(bounds[0]), upperBound=int(bounds[1]) + 1,
                               numPartitions=n, properties=properties)
-    return raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return raw.select(*[(as_microseconds(F.col(f.name)) if f.name.endswith("_us") else F.col(f.name).cast(f.dataType))
+                        .alias(f.name) for f in schema.fields])
 
 
 def read_corpus_tables_jdbc(spark: SparkSession, url: str, properties: dict[str, str],

@@ -94,8 +94,8 @@ A&O\t-\t-\t-\t-\t0:00:04\t-
 EXPECTED_TEI = """<TEI xmlns="http://www.tei-c.org/ns/1.0" xmlns:xi="http://www.w3.org/2001/XInclude">
   <teiHeader><fileDesc>
     <titleStmt><title>Transcript: Transcript_7</title></titleStmt>
-    <publicationStmt><p>Digital Humanities Project</p></publicationStmt>
-    <sourceDesc><xi:include href="standoff_informants.xml" xpointer="project_informants"/></sourceDesc>
+    <publicationStmt><p>Annotated speech corpus</p></publicationStmt>
+    <sourceDesc><xi:include href="people.xml" xpointer="project_informants"/></sourceDesc>
   </fileDesc></teiHeader>
   <standOff type="feature-declarations">
     <fs xml:id="fs_tokenset_10"><f name="ann_tokenset_tags"><fs feats="#Laut #nah"/></f></fs>

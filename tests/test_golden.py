@@ -11,6 +11,7 @@ from mundart.operators import taxonomy as tx
 from mundart.plans import export as ex
 from mundart.session import fresh_dir
 from mundart.sources import tei as tei_in
+from mundart.operators import vertical as vt
 from mundart.sources.lines import read_lines
 from tests.golden import EXPECTED_TAXONOMY, EXPECTED_TEI, EXPECTED_VERTICAL, golden_corpus
 
@@ -41,7 +42,7 @@ def test_rejected_tags(spark):
 def test_tei_transcript_matches_hand_derived_tree(spark):
     c = golden_corpus(spark)
     out = fresh_dir(spark, "golden-tei")
-    rows = ex.export_tei_transcripts(c, out, speaker_file="standoff_informants.xml").collect()
+    rows = ex.export_tei_transcripts(c, out, speaker_file="people.xml").collect()
     assert [(r.file_id, r.n_utterances, r.n_nodes, r.n_features, r.n_times) for r in rows] == [
         ("transcript_7.xml", 3, 9, 3, 5)]
     with open(os.path.join(out, "transcript_7.xml"), "rb") as f:
@@ -53,9 +54,9 @@ def test_vertical_from_tables_is_byte_exact(spark):
     c = golden_corpus(spark)
     path = os.path.join(fresh_dir(spark, "golden-vert"), ex.VERTICAL_FILE)
     ex.export_vertical(c, path)
-    parts = sorted(p for p in os.listdir(path) if p.startswith("part-"))
-    text = "".join(open(os.path.join(path, p), encoding="utf-8").read() for p in parts)
-    assert text == EXPECTED_VERTICAL
+    with open(path, encoding="utf-8") as f:
+        assert f.read() == EXPECTED_VERTICAL
+    assert os.listdir(os.path.dirname(path)) == [ex.VERTICAL_FILE]
 
 
 def test_vertical_through_tei_equals_direct_route(spark):
@@ -64,7 +65,7 @@ def test_vertical_through_tei_equals_direct_route(spark):
     ex.export_personography(c, tei_dir)
     ex.export_tei_transcripts(c, tei_dir)
     conv = ex.TeiToVertical(spark, tei_dir, os.path.join(tei_dir, ex.SPEAKER_FILE))
-    lines = [r.line for r in conv.lines().orderBy("line_no").collect()]
+    lines = [r.line for r in conv.lines().orderBy(*vt.LINE_ORDER).collect()]
     assert "\n".join(lines) + "\n" == EXPECTED_VERTICAL
     assert conv.errors.count() == 0
 

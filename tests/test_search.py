@@ -15,7 +15,7 @@ from mundart.plans import export as ex
 def positions_of(spark, corpus_dir):
     c = Corpus.from_parquet(spark, corpus_dir)
     files = ex.transcript_files(c).select("transcript_id", F.col("file_name").alias("file_id"))
-    return se.corpus_positions(se.lowercase_attribute(c.token_lines), files)
+    return se.corpus_positions(se.lowercase_attribute(c.placed_token_lines), files)
 
 
 def brute_force(rows, is_hit, width):

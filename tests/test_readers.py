@@ -51,7 +51,6 @@ def test_parts_follow_their_numbers(spark):
     join_parts(spark, folder, target)
     with open(target, encoding="utf-8") as f:
         assert f.read() == "first\na\nb\nc\n"
-    assert not os.path.exists(folder)
 
 
 def test_lines_are_written_as_one_ordered_file(spark):
@@ -61,6 +60,7 @@ def test_lines_are_written_as_one_ordered_file(spark):
     expected = sorted(range(1000), key=lambda i: (i % 10, i))
     with open(path, encoding="utf-8") as f:
         assert f.read() == "".join(f"l{i}\n" for i in expected)
+    assert os.listdir(os.path.dirname(path)) == ["out.txt"]
 
 
 # --- tables and the tag catalog ------------------------------------------------------------

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from mundart.functions import attribute_value, ordered_join, strip_ws, vertical_field
 from mundart.operators.ordering import prefix_sums
-from mundart.session import sized_broadcast
 
 DASH = "-"
 COLUMNS = ["word", "lemma", "pos", "tagset", "feats", "tm_start", "tm_end"]

@@ -114,20 +114,21 @@ def document_lines(file_rows: DataFrame, utterance_rows: DataFrame, node_rows: D
     ``node_rows``: ``file_id, utt_no, node_pos, line`` (token or pause lines).
     Files are placed by ``file_id`` in code-point order.
     """
-    def rows(df: DataFrame, section: int, utt: Column, part: int, pos: Column, line: Column) -> DataFrame:
-        return df.select(F.lit(1).alias("_doc"), "file_id", F.lit(section).alias("_section"),
-                         utt.cast("int").alias("_utt"), F.lit(part).alias("_part"), pos.cast("long").alias("_pos"),
-                         line.alias("line"))
+    def rows(df: DataFrame, utt: Column, pos: Column, *lines: tuple[int, int, Column]) -> DataFrame:
+        """One row for each (section, part, line), from a single pass over ``df``."""
+        each = F.array(*[F.struct(F.lit(section).alias("_section"), F.lit(part).alias("_part"), line.alias("line"))
+                         for section, part, line in lines])
+        return df.select("file_id", utt.cast("int").alias("_utt"), pos.cast("long").alias("_pos"),
+                         F.explode(each).alias("_e")).select(
+            F.lit(1).alias("_doc"), "file_id", "_e._section", "_utt", "_e._part", "_pos", "_e.line")
     zero = F.lit(0)
     ends = file_rows.sparkSession.range(2).select(
         (F.col("id") * 2).cast("int").alias("_doc"), F.lit("").alias("file_id"), zero.alias("_section"),
         zero.alias("_utt"), zero.alias("_part"), zero.cast("long").alias("_pos"),
         F.when(F.col("id") == 0, f'<doc id="{corpus_id}">').otherwise("</doc>").alias("line"))
-    return (ends.unionByName(rows(file_rows, 0, zero, 0, zero, F.col("open")))
-            .unionByName(rows(utterance_rows, 1, F.col("utt_no"), 0, zero, F.col("open")))
-            .unionByName(rows(node_rows, 1, F.col("utt_no"), 1, F.col("node_pos"), F.col("line")))
-            .unionByName(rows(utterance_rows, 1, F.col("utt_no"), 2, zero, F.lit("</u>")))
-            .unionByName(rows(file_rows, 2, zero, 0, zero, F.lit("</file>"))))
+    return (ends.unionByName(rows(file_rows, zero, zero, (0, 0, F.col("open")), (2, 0, F.lit("</file>"))))
+            .unionByName(rows(utterance_rows, F.col("utt_no"), zero, (1, 0, F.col("open")), (1, 2, F.lit("</u>"))))
+            .unionByName(rows(node_rows, F.col("utt_no"), F.col("node_pos"), (1, 1, F.col("line")))))
 
 
 def file_placement(positions: DataFrame, nodes: DataFrame) -> DataFrame:

@@ -145,3 +145,32 @@ def allowed_children(resolved: DataFrame, paths: DataFrame, catalog: DataFrame,
     extra = parents.select("parent_id", F.explode(F.array(*[F.lit(w).cast("long") for w in wild])).alias("child_id"))
     extra = extra.join(declared, ["parent_id", "child_id"], "left_anti").withColumn("is_wildcard", F.lit(True))
     return declared.unionByName(extra)
+
+
+def misplaced_tags(annotation_tags: DataFrame, tags: DataFrame, roots: DataFrame, allowed: DataFrame,
+                   nodes: DataFrame, wildcards: Iterable[int] = ()) -> DataFrame:
+    """Annotation tags that stand where the hierarchy does not allow them.
+
+    An annotation's tags on one layer form a sequence. A tag fits when it is a
+    root or a wildcard, or when an earlier tag of its sequence may have it as
+    a child. ``reason`` is ``unknown`` for tags outside the hierarchy, else
+    ``misplaced``.
+
+    For each sequence and tag, the first place of a tag that allows it is
+    looked up by an equi-join, so tags are never compared pair by pair.
+    """
+    group = ["annotation_id", "layer_id"]
+    order = Window.partitionBy(*group).orderBy(F.col("tag_seq").asc_nulls_last(), "tag_id")
+    placed = annotation_tags.join(sized_broadcast(tags.select("tag_id")), "tag_id", "left_semi").select(
+        *group, "tag_id", (F.row_number().over(order) - 1).cast("int").alias("place"))
+    free = roots.select("tag_id").distinct()
+    wild = [int(w) for w in dict.fromkeys(wildcards)]
+    bound = placed.join(sized_broadcast(free), "tag_id", "left_anti").where(~F.col("tag_id").isin(wild))
+    opened = placed.groupBy(*group, F.col("tag_id").alias("parent_id")).agg(F.min("place").alias("_from")).join(
+        sized_broadcast(allowed.select("parent_id", "child_id")), "parent_id").groupBy(
+        F.col("annotation_id").alias("_a"), F.col("layer_id").alias("_l"), "child_id").agg(F.min("_from").alias("_from"))
+    same = ((F.col("annotation_id") == F.col("_a")) & F.col("layer_id").eqNullSafe(F.col("_l"))
+            & (F.col("tag_id") == F.col("child_id")) & (F.col("_from") < F.col("place")))
+    known = sized_broadcast(nodes.select("tag_id").distinct().withColumn("_known", F.lit(True)))
+    return bound.join(opened, same, "left_anti").join(known, "tag_id", "left").select(
+        *group, "place", "tag_id", F.when(F.col("_known"), "misplaced").otherwise("unknown").alias("reason"))

@@ -19,12 +19,14 @@ from mundart.session import fresh_dir
 from mundart.sources import vertical as vert_in
 from mundart.operators import annotations as an
 from mundart.operators import search as se
+from mundart.operators import sequences as sq
 from mundart.operators import speakers as spk
 from mundart.operators import summaries as sm
 from mundart.operators import taxonomy as tx
 from mundart.operators import validation as vd
 from mundart.operators import timeline as tl
 from mundart.operators import transcripts as tr
+from mundart.operators import variation as va
 from mundart.operators import vertical as vt
 
 
@@ -435,6 +437,51 @@ def speaker_overlaps(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return sm.speaker_overlaps(_corpus(spark, corpus_dir).utterances)
 
 
+def group_keywords(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Lemmas typical of each age group, compared with all other speakers."""
+    c = _corpus(spark, corpus_dir)
+    return va.group_keywords(c.vertical_nodes.where(F.col("kind").isin("w", "pc")),
+                             lambda rows: spk.with_speaker_labels(rows, c.profiles, c.speakers))
+
+
+def collocations(spark: SparkSession, corpus_dir: str, width: int = 5) -> DataFrame:
+    """Pairs of lemmas that occur near each other, and how strongly they are associated."""
+    c = _corpus(spark, corpus_dir)
+    return sq.collocations(c.vertical_nodes.where(F.col("kind").isin("w", "pc")), width)
+
+
+def dialect_similarity(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """How often speakers from two birthplaces render the same standard word alike."""
+    c = _corpus(spark, corpus_dir)
+    return va.dialect_similarity(tr.classify_tokens(c.timed).where(F.col("kind") == "w"), c.speaker_details)
+
+
+def variant_shares(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """How often each speaker group uses each variant of each annotated linguistic feature."""
+    c = _corpus(spark, corpus_dir)
+    links = c.annotation_tags.join(c.tags, "tag_id", "left_semi").join(c.tag_layers, "layer_id", "left_semi")
+    members = an.tokenset_members(c.tokensets, c.set_members, c.tokens, c.positions)
+    return va.variant_shares(tx.allowed_children(c.resolved_edges, c.taxonomy_paths, c.catalog), links, c.annotations,
+                             members, c.positions, lambda rows: spk.with_speaker_labels(rows, c.profiles, c.speakers))
+
+
+def validate_tag_paths(spark: SparkSession, corpus_dir: str, wildcards=()) -> DataFrame:
+    """Annotation tags that break the tag hierarchy, such as a variant without its feature."""
+    c = _corpus(spark, corpus_dir)
+    return tx.misplaced_tags(c.annotation_tags, c.tags, c.roots,
+                             tx.allowed_children(c.resolved_edges, c.taxonomy_paths, c.catalog), c.taxonomy_nodes,
+                             wildcards)
+
+
+def sequence_search(spark: SparkSession, corpus_dir: str, pattern=None,
+                    within=("transcript_id", "utt_no")) -> DataFrame:
+    """Token sequences that fit ``pattern``: by default an auxiliary and a verb at most five tokens later."""
+    pattern = pattern or [sq.Step(F.col("pos") == "AUX"), sq.Step(F.lit(True), 0, 5), sq.Step(F.col("pos") == "VERB")]
+    hits = sq.sequence_search(_token_positions(_corpus(spark, corpus_dir)), pattern, within)
+    who = F.concat(F.lit("spk_"), F.col("speaker_id").cast("string")).alias("who")
+    return hits.select("first_pos", "last_pos", "file_id", who, "hit")
+
+
 def tokenset_members(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Member tokens of every tokenset, explicit and range sets alike."""
     c = _corpus(spark, corpus_dir)

@@ -156,7 +156,8 @@ def mixed_documents(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most_
 
     Rows that share a ``doc_id`` are each taken as often as the one among them that is taken most.
     """
-    copies = mix(docs, weights, most_repeats, seed).groupBy(F.col("doc_id").alias("_id")).agg(
-        F.max("copies").alias("_copies")).where("_copies > 0")
-    taken = docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_id")))
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns)
+    copies = mix(docs, weights, most_repeats, seed).groupBy(F.col("doc_id").alias("id")).agg(
+        F.max("copies").alias("copies")).where("copies > 0")
+    rows = docs.select(F.struct(*docs.columns).alias("document"))
+    taken = rows.join(copies, F.col("document.doc_id").eqNullSafe(F.col("id")))
+    return taken.select("document", F.explode(F.sequence(F.lit(1), "copies"))).select("document.*")

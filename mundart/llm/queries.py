@@ -57,8 +57,7 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 def private_data_replaced(spark: SparkSession, folder: str, key: bytes = b"documents") -> DataFrame:
     """Every document with surrogates for its personal data, and how many were put in."""
-    docs = surrogates.with_surrogates(_table(spark, folder, "documents").select("doc_id", "text"), key)
-    return docs.withColumnRenamed("_entities", "entities")
+    return surrogates.with_surrogates(_table(spark, folder, "documents").select("doc_id", "text"), key, "entities")
 
 
 def token_counts_per_document(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,6 +20,7 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from mundart.session import ship_package
 
@@ -185,24 +186,28 @@ def replaced(text: str, key: bytes) -> tuple[str, list[tuple[str, int, str, str]
     return "".join([*out, text[end:]]), found
 
 
-def _replaced(batches: Iterator[pa.RecordBatch], key: bytes) -> Iterator[pa.RecordBatch]:
+def _replaced(batches: Iterator[pa.RecordBatch], key: bytes, count: str | None) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         at = batch.schema.get_field_index("text")
         done = [(None, []) if t is None else replaced(t, key) for t in batch.column(at).to_pylist()]
         columns = list(batch.columns)
         columns[at] = pa.array([text for text, _ in done], pa.string())
-        yield pa.RecordBatch.from_arrays(
-            [*columns, pa.array([len(found) for _, found in done], pa.int64())], [*batch.schema.names, "_entities"])
+        names = list(batch.schema.names)
+        if count:
+            columns.append(pa.array([len(found) for _, found in done], pa.int64()))
+            names.append(count)
+        yield pa.RecordBatch.from_arrays(columns, names)
 
 
-def with_surrogates(docs: DataFrame, key: bytes) -> DataFrame:
-    """``docs`` with personal data in ``text`` replaced, and ``_entities``, the number of replacements.
+def with_surrogates(docs: DataFrame, key: bytes, count: str | None = None) -> DataFrame:
+    """``docs`` with personal data in ``text`` replaced; ``count`` names a new column for the number of replacements.
 
     All rows and other columns stay as they are; null texts stay null.
     """
     ship_package(docs.sparkSession)
-    schema = docs.withColumn("text", F.col("text").cast("string")).schema.add("_entities", "long")
-    return docs.withColumn("text", F.col("text").cast("string")).mapInArrow(lambda b: _replaced(b, key), schema)
+    docs = docs.withColumn("text", F.col("text").cast("string"))
+    schema = StructType([*docs.schema.fields, *([StructField(count, LongType())] if count else [])])
+    return docs.mapInArrow(lambda b: _replaced(b, key, count), schema)
 
 
 def _listed(batches: Iterator[pa.RecordBatch], key: bytes) -> Iterator[pa.RecordBatch]:

@@ -182,24 +182,23 @@ def held_out(doc_id: Column) -> Column:
 def _scored(batches: Iterator[pa.RecordBatch], lexicon: Lexicon) -> Iterator[pa.RecordBatch]:
     grammar = Grammar(lexicon)
     for batch in batches:
-        scores = [grammar.score(t.as_py() or "") for t in batch.column("_text")]
+        document, texts = batch.columns
+        scores = [grammar.score(t.as_py() or "") for t in texts]
         yield pa.RecordBatch.from_arrays(
-            [*batch.columns[:-1], pa.array([s for s, _ in scores], pa.float64()),
-             pa.array([m for _, m in scores], pa.int64())],
-            [*batch.schema.names[:-1], "_score", "_clauses"])
+            [document, pa.array([s for s, _ in scores], pa.float64()), pa.array([m for _, m in scores], pa.int64())],
+            ["document", "score", "clauses"])
 
 
 def with_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """``docs`` with ``_score`` (0 to 1) and ``_clauses``, the number of clauses that matched.
+    """``document`` (a row of ``docs``), its ``score`` (0 to 1) and ``clauses``, the number of clauses that matched.
 
     Only ``text`` is read. Null and empty texts get the score of a text
-    without offences. All rows and columns are kept.
+    without offences. All rows are kept, and their columns may have any names.
     """
     ship_package(docs.sparkSession)
-    schema = docs.schema
-    for name, kind in (("_score", "double"), ("_clauses", "long")):
-        schema = schema.add(name, kind)
-    return docs.withColumn("_text", F.col("text").cast("string")).mapInArrow(lambda b: _scored(b, lexicon), schema)
+    rows = docs.select(F.struct(*docs.columns).alias("document"), F.col("text").cast("string").alias("text"))
+    schema = rows.select("document").schema.add("score", "double").add("clauses", "long")
+    return rows.mapInArrow(lambda b: _scored(b, lexicon), schema)
 
 
 def score_documents(docs: DataFrame, labels: DataFrame, threshold: float = 0.7) -> DataFrame:
@@ -209,11 +208,11 @@ def score_documents(docs: DataFrame, labels: DataFrame, threshold: float = 0.7)
     """
     lexicon = learn_lexicon(docs, labels.where(~held_out(F.col("doc_id"))))
     return with_toxicity(docs.select("doc_id", "text"), lexicon).select(
-        "doc_id", held_out(F.col("doc_id")).alias("held_out"), F.col("_score").alias("score"),
-        (F.col("_score") >= threshold).cast("int").alias("predicted"), F.col("_clauses").alias("clauses"))
+        "document.doc_id", held_out(F.col("document.doc_id")).alias("held_out"), "score",
+        (F.col("score") >= threshold).cast("int").alias("predicted"), "clauses")
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.7) -> DataFrame:
     """``docs`` without the documents whose score reaches ``threshold``; learns as ``score_documents`` does."""
     lexicon = learn_lexicon(docs, labels.where(~held_out(F.col("doc_id"))))
-    return with_toxicity(docs, lexicon).where(F.col("_score") < threshold).select(*docs.columns)
+    return with_toxicity(docs, lexicon).where(F.col("score") < threshold).select("document.*")

@@ -25,7 +25,8 @@ def prose(seed: int, n: int) -> str:
 def table(spark, texts, sources=("a", "b", None)):
     """Made-up documents, with columns that clash with names used inside the operators."""
     rows = [(i, t, "en", sources[i % len(sources)], len(t or "")) for i, t in enumerate(texts)]
-    return spark.createDataFrame(rows, SCHEMA).selectExpr("*", "1 AS size", "'x' AS word", "2 AS `group`")
+    return spark.createDataFrame(rows, SCHEMA).selectExpr(
+        "*", "1 AS size", "'x' AS word", "2 AS `group`", "3 AS score", "4 AS document", "5 AS id", "6 AS copies")
 
 
 ODD_TEXTS = [None, "", "   ", "one", "ONE", prose(1, 40), prose(1, 40), prose(2, 3000), "naïve Straße x", "\n\t"]

@@ -156,11 +156,11 @@ def test_distinct_values_stay_distinct_over_a_corpus(spark):
     texts = [f"{i}@x.org and u{i % 40}@mail.example.com, 10.0.{i % 200}.7, Mr {WORDS[i % 12].title()}" for i in range(800)]
     docs = table(spark, [*texts, *ODD_TEXTS])
     assert surrogates.colliding_surrogates(docs, KEY).count() == 0
-    out = surrogates.with_surrogates(docs, KEY)
-    assert out.columns == [*docs.columns, "_entities"]
+    out = surrogates.with_surrogates(docs, KEY, count="entities")
+    assert out.columns == [*docs.columns, "entities"]
     rows = {r.doc_id: r for r in out.collect()}
     assert rows[800].text is None and [rows[i].text for i in range(801, 810)] == ODD_TEXTS[1:]
-    assert rows[3]._entities == 4
+    assert rows[3].entities == 4
 
 
 # --- text probabilities --------------------------------------------------------------------

@@ -26,8 +26,10 @@ from mundart.operators import vertical as vt
 from mundart.sinks.documents import write_documents
 from mundart.session import sized_broadcast, work_root
 from mundart.sinks import snapshots as snapshots_out
+from mundart.sinks import subtitles as subtitles_out
 from mundart.sinks.lines import write_lines
 from mundart.sources import snapshots as snapshots_in
+from mundart.sources import subtitles as subtitles_in
 from mundart.sources import tei as tei_in
 from mundart.sources.lines import read_lines
 
@@ -93,6 +95,15 @@ def export_tei_transcripts(corpus: Corpus, out_dir: str, speaker_file: str = SPE
           for k, c in (("u", "n_utterances"), ("node", "n_nodes"), ("fs", "n_features"), ("when", "n_times"))])
 
 
+def export_subtitles(corpus: Corpus, out_dir: str) -> DataFrame:
+    """Write ``transcript_N.vtt`` per transcript with something to show; return the cues read back."""
+    # Both the files' headers and their cues read the numbered cues.
+    work_root(corpus.spark)
+    lines = subtitles_out.subtitle_lines(subtitles_out.subtitle_cues(corpus.who_said_what()).checkpoint())
+    _run_write(write_documents(lines, out_dir, "file_name", ["cue_no"]), out_dir, "subtitles")
+    return subtitles_in.read_subtitles(corpus.spark, out_dir)
+
+
 def export_vertical(corpus: Corpus, out_path: str) -> DataFrame:
     """Write the vertical corpus straight from the tables; return its lines read back."""
     write_lines(corpus.vertical_lines(), out_path, vt.LINE_ORDER)

@@ -311,6 +311,11 @@ def export_tei_transcripts(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return ex.export_tei_transcripts(_corpus(spark, corpus_dir), fresh_dir(spark, "tei"))
 
 
+def export_subtitles(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Write one subtitle file per transcript and return all cues read back."""
+    return ex.export_subtitles(_corpus(spark, corpus_dir), fresh_dir(spark, "subtitles"))
+
+
 def export_vertical_from_tables(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Write the vertical corpus straight from the tables and return its lines."""
     return ex.export_vertical(_corpus(spark, corpus_dir), os.path.join(fresh_dir(spark, "vertical"),

@@ -43,6 +43,45 @@ def as_microseconds(column: Column) -> Column:
     return F.when(F.regexp_like(text, F.lit(CLOCK)), total.cast("long")).otherwise(text.try_cast("long"))
 
 
+# Times as timelines print them: 0:00:01.500000, or -1 day, 23:59:59.990000 for a time before 0.
+CLOCK_TEXT = r"^(?:(-?\d{1,8}) days?, )?(\d{1,4}):([0-5]\d):([0-5]\d)(?:\.(\d{1,6}))?\z"
+
+
+def stored_time(column: Column, kind: str) -> Column:
+    """Microseconds of a time stored as a day-time interval or as text (``CLOCK_TEXT``); null if unreadable.
+
+    ``kind`` is the column's type as Spark names it.
+    """
+    if kind.startswith("interval"):
+        span = column.cast("interval day to second")
+        days, hours, minutes = (F.extract(F.lit(part), span).cast("long") for part in ("DAY", "HOUR", "MINUTE"))
+        return ((days * 24 + hours) * 60 + minutes) * 60_000_000 + (
+            F.extract(F.lit("SECOND"), span) * 1_000_000).cast("long")
+    text = column.cast("string")
+    days, hours, minutes, seconds = (F.coalesce(F.regexp_extract(text, CLOCK_TEXT, i).try_cast("long"), F.lit(0))
+                                     for i in (1, 2, 3, 4))
+    micros = F.rpad(F.regexp_extract(text, CLOCK_TEXT, 5), 6, "0").try_cast("long")
+    total = (((days * 24 + hours) * 60 + minutes) * 60 + seconds) * 1_000_000 + micros
+    return F.when(F.regexp_like(text, F.lit(CLOCK_TEXT)), total)
+
+
+def import_speech_events(source: DataFrame) -> DataFrame:
+    """Speech events from the columns ``id, start_time, end_time`` of the database that holds them.
+
+    Every event is kept: ``event_id, start_us, end_us`` and ``is_bad``, which
+    marks events with a time that cannot be read. A source that lacks one of
+    the columns is refused.
+    """
+    kinds = dict(source.dtypes)
+    missing = {"id", "start_time", "end_time"} - set(kinds)
+    if missing:
+        raise ValueError(f"the source of speech events lacks the columns {sorted(missing)}")
+    start, end = (stored_time(F.col(c), kinds[c]) for c in ("start_time", "end_time"))
+    unread = [F.col(c).isNotNull() & us.isNull() for c, us in (("start_time", start), ("end_time", end))]
+    return source.select(F.col("id").cast("long").alias("event_id"), start.alias("start_us"), end.alias("end_us"),
+                         (unread[0] | unread[1]).alias("is_bad"))
+
+
 def read_corpus_tables(spark: SparkSession, corpus_dir: str) -> dict[str, DataFrame]:
     """All corpus tables of a folder, keyed by table name."""
     return {name: read_table(spark, corpus_dir, name) for name in TABLES}

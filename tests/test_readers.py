@@ -17,7 +17,7 @@ from mundart.sinks.lines import join_parts, write_lines
 from mundart.sources import tei
 from mundart.sources.catalog import read_tag_catalog
 from mundart.sources.lines import read_lines
-from mundart.sources.tables import as_microseconds, read_table
+from mundart.sources.tables import as_microseconds, import_speech_events, read_table
 
 
 def write(path: str, text: str) -> str:
@@ -151,3 +151,20 @@ def test_size_proofs_end_with_their_corpus(spark):
     spark.range(100).write.mode("append").parquet(folder)
     forget_sizes(spark)
     assert not hinted()
+
+
+def test_event_times_are_read_from_text_and_from_intervals(spark):
+    # Made-up times: the readable ones with their microseconds, then damaged ones.
+    cases = [("0:00:01.500000", 1_500_000), ("-1 day, 23:59:59.990000", -10_000), ("2 days, 1:00:00", 176_400_000_000),
+             (None, None), ("0", None), ("-1 day, 23", None), ("0:75:00", None), ("0:00:01\n", None), ("", None)]
+    source = spark.createDataFrame([(i, t, t) for i, (t, _) in enumerate(cases)],
+                                   "id long, start_time string, end_time string")
+    got = import_speech_events(source).orderBy("event_id").collect()
+    assert [tuple(r) for r in got] == [(i, us, us, t is not None and us is None) for i, (t, us) in enumerate(cases)]
+    times = [us for _, us in cases[:4]]
+    spans = spark.createDataFrame([(i, us) for i, us in enumerate(times)], "id long, us long").selectExpr(
+        "id", "make_dt_interval(0, 0, 0, us / 1000000) AS start_time", "CAST(NULL AS INTERVAL DAY TO SECOND) AS end_time")
+    assert [tuple(r) for r in import_speech_events(spans).orderBy("event_id").collect()] == [
+        (i, us, None, False) for i, us in enumerate(times)]
+    with pytest.raises(ValueError):
+        import_speech_events(source.drop("end_time"))

@@ -59,9 +59,9 @@ class SuffixTree:
         return self.rest.get("", 1.0) / CHARACTERS
 
     def spelling(self, word: str) -> float:
-        """The probability that a word is spelled so; over all strings it sums to one."""
+        """The base-10 log probability that a word is spelled so; over all strings the probabilities sum to one."""
         spelled = START + word + END
-        return math.prod(self.probability(spelled[max(0, i - self.depth):i], spelled[i]) for i in range(1, len(spelled)))
+        return sum(math.log10(self.probability(spelled[max(0, i - self.depth):i], spelled[i])) for i in range(1, len(spelled)))
 
 
 def grow_tree(counts: dict[str, dict[str, int]], divergence: float, smoothing: float = 2.0) -> SuffixTree:
@@ -224,8 +224,9 @@ def score_texts(docs: DataFrame) -> DataFrame:
     end per text; a null text is empty and so the end alone. Columns:
     ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (tokens that occur in
     training), ``train_tokens``, ``base_score`` (of a model of single tokens)
-    and ``score`` (of the suffix tree), both as base-10 logarithms. To both,
-    all unseen words are one symbol. Repeated rows count each time; an empty
+    and ``score`` (of the suffix tree), both as base-10 logarithms. To the
+    first, all unseen words are one symbol; the tree scores each by its
+    spelling. Repeated rows count each time; an empty
     table gives no rows.
     """
     spark = docs.sparkSession
@@ -236,28 +237,24 @@ def score_texts(docs: DataFrame) -> DataFrame:
     asked = grouped.where(F.col("words").isNotNull()).select(
         "group", "first", F.posexplode(F.arrays_zip(F.split("words", " ").alias("word"), F.col("learned").alias("n"))).alias("i", "w")
     ).select("group", (F.col("first") + F.col("i")).alias("at"), F.col("w.word").alias("word"), F.col("w.n").alias("n"))
-    known = asked.where("n > 0").groupBy("word").agg(F.sum("n").alias("c")).checkpoint()
-    tree = learn_tree(known)
+    counted = asked.groupBy("word").agg(F.sum("n").alias("c")).checkpoint()
+    tree = learn_tree(counted.where("c > 0"))
     shared = spark.sparkContext.broadcast(tree)
-    spelled = known.mapInArrow(lambda b: _spelled(b, shared.value), "word string, c long, spelling double").checkpoint()
-    total, distinct, once, twice, covered = spelled.agg(
-        F.sum("c"), F.count(F.lit(1)), F.count_if(F.col("c") == 1), F.count_if(F.col("c") == 2),
-        F.sum("spelling")).first()
+    spelled = counted.mapInArrow(lambda b: _spelled(b, shared.value), "word string, c long, spelling double")
+    total, distinct, once, twice = counted.agg(
+        F.sum("c"), F.count_if(F.col("c") > 0), F.count_if(F.col("c") == 1), F.count_if(F.col("c") == 2)).first()
     total = total or 0
 
-    # Seen words give up a part of their count. The tree spreads it over all spellings; what falls on none of the
-    # seen words is the probability of an unseen one.
+    # Seen words give up a part of their count. The tree spreads it over all spellings, seen or not.
     discount = min(0.9, max(0.1, once / (once + 2 * twice))) if once else 0.5
     spread = discount * distinct / total if total else 1.0
-    unseen = max(spread * (1 - (covered or 0.0)), 1e-12)
+    by_spelling = math.log10(spread) + F.col("spelling")
     answers = spelled.select(
-        "word", F.lit(1.0).alias("known"),
+        "word", (F.col("c") > 0).cast("double").alias("known"),
         F.log10((F.col("c") + 0.1) / (total + 0.1 * (distinct + 1))).alias("base"),
-        F.log10((F.col("c") - discount) / float(max(total, 1)) + spread * F.col("spelling")).alias("score"))
-    replies = asked.select("group", "at", "word").join(answers, "word", "left").select(
-        "group", "at", F.coalesce("known", F.lit(0.0)).alias("known"),
-        F.coalesce("base", F.lit(math.log10(0.1 / (total + 0.1 * (distinct + 1))))).alias("base"),
-        F.coalesce("score", F.lit(math.log10(unseen))).alias("score"))
+        F.when(F.col("c") > 0, F.log10((F.col("c") - discount) / float(max(total, 1)) + F.pow(F.lit(10.0), by_spelling)))
+        .otherwise(by_spelling).alias("score"))
+    replies = asked.select("group", "at", "word").join(answers, "word").select("group", "at", "known", "base", "score")
     documents = grouped.where(F.col("ids").isNotNull()).select(
         "group", F.struct("doc_id", "held_out", "n_tokens").alias("doc"), "ids", "times")
     scored = documents.unionByName(replies, allowMissingColumns=True).repartition("group").sortWithinPartitions(

@@ -196,3 +196,17 @@ def test_scores_match_counts_and_beat_single_tokens(spark):
     unseen = [got[i] for i in range(len(texts)) if held[i]]
     assert sum(r.score for r in unseen) > sum(r.base_score for r in unseen)
     assert suffix_tree.score_texts(table(spark, texts).limit(0)).count() == 0
+
+
+def test_unseen_words_score_by_their_spelling(spark):
+    """The random strings are made up for the test."""
+    held = [i for i in range(400) if zlib.crc32(str(i).encode()) % 10 == 0]
+    texts = [prose(s, 30) for s in range(400)]
+    texts[held[0]] = "qzxvkw9 jjqhzx# vvkq7zz"
+    texts[held[1]] = "oakelm ashfir boxmay"
+    texts[held[2]] = "oak elm ash"
+    texts[held[3]] = "\u4e00" * 5000
+    got = {r.doc_id: r for r in suffix_tree.score_texts(table(spark, texts)).collect()}
+    junk, joined, plain, long = (got[i].score for i in held[:4])
+    assert got[held[0]].n_known == got[held[1]].n_known == 1
+    assert -math.inf < long < junk < joined < plain

@@ -1,26 +1,29 @@
 """Score texts with a probabilistic suffix tree learned from the corpus.
 
-Words are spelled symbol by symbol, and the tree's states are the contexts of
-a symbol: beginnings of words, endings of what was spelled so far, and whole
-words at the deepest level. A context is retained if its distribution of next
-symbols diverges from that of the next shorter one. Distributions are smoothed
-with those of shorter contexts, down to all characters, so every text has a
-probability. A symbol is scored by the longest retained context before it.
-
-The vocabulary grows with the corpus and is never gathered in one place. Each
-task turns its documents into sets of distinct words, words meet their counts
-and probabilities in a join, and the answers return to the documents.
+The tree's states are contexts of one or more words. A context is retained if
+it predicts the words after it better than the next shorter one does, each
+occurrence being judged by the others. A token is scored by the longest
+retained context before it, whose probabilities are smoothed with those of
+shorter contexts. The shortest is the word alone, smoothed with its spelling:
+a second tree, of symbols, gives every string a probability.
+
+Words and contexts grow with the corpus and are never gathered in one place.
+Documents are taken in groups. Words meet their counts and spellings in a join;
+contexts travel as sorted 64-bit hashes, are summed over all groups in buckets
+of hashes, and the sums return to the groups that sent them.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +36,17 @@ START, END = "\t", "\n"
 CHARACTERS = 0x110000
 # Documents are taken together until they have this many tokens; a longer text stands alone.
 GROUP_TOKENS = 1_000_000
+# Words of the longest context.
+CONTEXT_WORDS = 2
+# How much a shorter context may weigh in a longer one, relative to the longer one's count. The best is taken.
+SHORTER_WEIGHTS = np.array([1 / 16, 1 / 4, 1.0])
+# What a context must gain over the next shorter one, in nats over all its occurrences.
+CONTEXT_GAIN = 20.0
+# Learned tokens for each bucket of hashes, and the least number of buckets as a power of two.
+BUCKET_TOKENS = 3_000_000
+BUCKET_BITS = 10
+# The seed of Spark's xxhash64.
+SEED = 42
 # Distinct words sent in one row.
 ROW_WORDS = 20_000
 
@@ -97,68 +111,215 @@ def _grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     group = TaskContext.get().partitionId() << 32
     end = END.encode()
     numbers: dict[bytes, int] = {end: 0}
-    learned: list[int] = [0]
     documents: list[tuple] = []
+    learned: list[np.ndarray] = []
     tokens = 0
 
     def rows() -> Iterator[pa.RecordBatch]:
         yield _rows(group, documents, [])
         words = list(numbers)
-        parts = [(at, b" ".join(words[at:at + ROW_WORDS]).decode(), learned[at:at + ROW_WORDS])
+        counts = np.bincount(np.concatenate([np.empty(0, np.uint32), *learned]), minlength=len(words))
+        parts = [(at, b" ".join(words[at:at + ROW_WORDS]).decode(), counts[at:at + ROW_WORDS].tolist())
                  for at in range(0, len(words), ROW_WORDS)]
         yield _rows(group, [], parts)
 
     for batch in batches:
         for doc_id, text, held in zip(*(batch.column(i).to_pylist() for i in range(3)), strict=True):
-            counted = Counter((text or b"").lower().split())
-            ids = np.empty(len(counted) + 1, np.uint32)
-            times = np.empty(len(counted) + 1, np.uint32)
-            ids[-1], times[-1] = 0, 1
-            for i, (word, n) in enumerate(counted.items()):
-                number = numbers.get(word)
-                if number is None:
-                    number = numbers[word] = len(learned)
-                    learned.append(0)
-                ids[i], times[i] = number, n
-                if not held:
-                    learned[number] += n
-            learned[0] += not held
-            documents.append((doc_id, held, int(times.sum()), _squeezed(ids), _squeezed(times)))
-            tokens += len(counted)
+            ids = np.array([*(numbers.setdefault(w, len(numbers)) for w in (text or b"").lower().split()), 0], np.uint32)
+            if not held:
+                learned.append(ids)
+            documents.append((doc_id, held, len(ids), _squeezed(ids)))
+            tokens += len(ids)
             if tokens >= GROUP_TOKENS:
                 yield from rows()
-                group, numbers, learned, documents, tokens = group + 1, {end: 0}, [0], [], 0
+                group, numbers, documents, learned, tokens = group + 1, {end: 0}, [], [], 0
     if documents:
         yield from rows()
 
 
 def _squeezed(values: np.ndarray) -> bytes:
-    """32-bit numbers, compressed byte place by byte place."""
-    planes = np.ascontiguousarray(values.view(np.uint8).reshape(-1, 4).T)
-    return len(values).to_bytes(4, "little") + pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
+    """Numbers, compressed byte place by byte place."""
+    planes = np.ascontiguousarray(np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T)
+    return len(values).to_bytes(8, "little") + pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
 
 
-def _restored(data: bytes) -> np.ndarray:
-    n = int.from_bytes(data[:4], "little")
-    planes = np.frombuffer(pa.decompress(data[4:], 4 * n, codec="zstd"), np.uint8).reshape(4, n)
-    return np.ascontiguousarray(planes.T).view(np.uint32).ravel()
+def _restored(data: bytes, kind: type = np.uint32) -> np.ndarray:
+    n, size = int.from_bytes(data[:8], "little"), np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(data[8:], size * n, codec="zstd"), np.uint8).reshape(size, n)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
 
 
-GROUPED = ("group long, doc_id long, held_out boolean, n_tokens long, ids binary, times binary, "
+GROUPED = ("group long, doc_id long, held_out boolean, n_tokens long, ids binary, "
            "first long, words string, learned array<long>")
 
 
 def _rows(group: int, documents: list[tuple], words: list[tuple]) -> pa.RecordBatch:
     n, none = len(documents) + len(words), [None] * len(words)
-    doc = [list(c) + none for c in zip(*documents, strict=True)] or [none] * 5
+    doc = [list(c) + none for c in zip(*documents, strict=True)] or [none] * 4
     sent = [[None] * len(documents) + list(c) for c in zip(*words, strict=True)] or [[None] * n] * 3
-    kinds = [pa.int64(), pa.bool_(), pa.int64(), pa.binary(), pa.binary(), pa.int64(), pa.string(), pa.list_(pa.int64())]
+    kinds = [pa.int64(), pa.bool_(), pa.int64(), pa.binary(), pa.int64(), pa.string(), pa.list_(pa.int64())]
     names = [c.split()[0] for c in GROUPED.split(", ")]
     return pa.RecordBatch.from_arrays(
         [pa.array([group] * n, pa.int64()), *(pa.array(c, k) for c, k in zip([*doc, *sent], kinds, strict=True))], names)
 
 
-def _contexts(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[pa.RecordBatch]:
+# --- sums over all groups ------------------------------------------------------------------
+
+SENT = "bucket long, group long, keys binary, sums binary"
+REPLY = "group long, level int, bucket long, answers binary"
+
+
+def _sent(group: int, keys: np.ndarray, sums: np.ndarray, bits: int) -> pa.RecordBatch:
+    """A group's sorted distinct hashes and one row or more of numbers to add up, cut into buckets by the first bits."""
+    buckets, starts = np.unique(keys >> np.uint64(64 - bits), return_index=True)
+    spans = list(itertools.pairwise([*starts.tolist(), len(keys)]))
+    return pa.RecordBatch.from_arrays(
+        [pa.array(buckets.astype(np.int64)), pa.array([group] * len(spans), pa.int64()),
+         pa.array([_squeezed(np.diff(keys[a:b], prepend=np.uint64(0))) for a, b in spans], pa.binary()),
+         pa.array([_squeezed(sums[:, a:b].ravel()) for a, b in spans], pa.binary())], ["bucket", "group", "keys", "sums"])
+
+
+def _answered(batches: Iterator[pa.RecordBatch], level: int, answer: Callable[[np.ndarray], np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """Each group's hashes of a bucket, answered from their sums over all groups."""
+    for rows in runs(batches, keys=1, at_least=1):
+        keys = [np.cumsum(_restored(k, np.uint64), dtype=np.uint64) for k in rows.column("keys").to_pylist()]
+        sums = [_restored(v, np.float64).reshape(-1, len(k)) for k, v in zip(keys, rows.column("sums").to_pylist(), strict=True)]
+        distinct, at = np.unique(np.concatenate(keys), return_inverse=True)
+        totals = np.stack([np.bincount(at, row, len(distinct)) for row in np.concatenate(sums, axis=1)])
+        parts = np.split(answer(totals)[at], np.cumsum([len(k) for k in keys])[:-1])
+        yield pa.RecordBatch.from_arrays(
+            [rows.column("group").combine_chunks(), pa.array([level] * len(parts), pa.int32()),
+             rows.column("bucket").combine_chunks(), pa.array([_squeezed(p) for p in parts], pa.binary())],
+            ["group", "level", "bucket", "answers"])
+
+
+def _over_groups(sent: DataFrame, level: int, answer: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    return sent.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(
+        lambda b: _answered(b, level, answer), REPLY).checkpoint()
+
+
+def _best_weight(gains: np.ndarray) -> np.ndarray:
+    """The weight of the next shorter context with the largest gain; 0 for a context that is not retained."""
+    return np.where(gains.max(axis=0) * math.log(10) >= CONTEXT_GAIN, SHORTER_WEIGHTS[gains.argmax(axis=0)], 0.0)
+
+
+# --- contexts of words ---------------------------------------------------------------------
+
+
+def _before(values: np.ndarray, first: object) -> np.ndarray:
+    """The value of the token before each token."""
+    return np.concatenate([np.array([first], values.dtype), values[:-1]])
+
+
+def _sequences(hashes: np.ndarray, lengths: np.ndarray) -> list[np.ndarray]:
+    """Hashes of the one, two, ... words that end at each token; 0 where they would begin before the text.
+
+    ``hashes`` are those of the tokens of whole texts. Each text ends with an
+    end, so the first word of the next one follows an end too.
+    """
+    offsets = np.arange(len(hashes)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    found = [hashes]
+    for words in range(1, CONTEXT_WORDS + 1):
+        mixed = (_before(found[-1], hashes[-1]) ^ np.uint64(words)) * np.uint64(0x9E3779B97F4A7C15)
+        mixed = ((mixed ^ mixed >> np.uint64(29)) + hashes) * np.uint64(0xBF58476D1CE4E5B9)
+        found.append(np.where(offsets >= words - 1, mixed ^ mixed >> np.uint64(32), np.uint64(0)))
+    return found
+
+
+def _counted(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.RecordBatch]:
+    """How often the texts to learn from hold each sequence of words of a group."""
+    for rows in runs(batches, keys=1, at_least=1):
+        documents = rows.filter(rows.column("ids").is_valid())
+        words = " ".join(rows.column("words").drop_null().to_pylist()).split(" ")
+        hashes = np.array([xxhash.xxh64_intdigest(w.encode(), SEED) for w in words], np.uint64)
+        lengths = documents.column("n_tokens").to_numpy()
+        ids = np.concatenate([_restored(i) for i in documents.column("ids").to_pylist()])
+        sequences = np.concatenate(_sequences(hashes[ids], lengths)[1:])
+        learned = np.tile(np.repeat(~documents.column("held_out").to_numpy(), lengths), CONTEXT_WORDS) & (sequences > 0)
+        keys, at = np.unique(sequences, return_inverse=True)
+        yield _sent(rows.column("group")[0].as_py(), keys, np.bincount(at, learned, len(keys))[None], bits)
+
+
+DOCUMENT = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double"
+STATE = f"group long, level int, bucket long, answers binary, documents array<struct<{DOCUMENT.replace(' ', ':').replace(',:', ',')}>>, state array<binary>"
+
+
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each group in one row: its documents, and for each token its word, and the counts of the sequences it ends."""
+    for rows in runs(batches, keys=1, at_least=1):
+        answers = rows.filter(rows.column("at").is_valid())
+        at = answers.column("at").to_numpy()
+        values = np.zeros((4, len(at)))
+        for row, name in zip(values, ("known", "base", "score", "c"), strict=True):
+            row[at] = answers.column(name).to_numpy()
+        hashes = np.zeros(len(at), np.uint64)
+        hashes[at] = answers.column("hash").to_numpy().view(np.uint64)
+        documents = rows.filter(rows.column("doc").is_valid())
+        ids = [_restored(i) for i in documents.column("ids").to_pylist()]
+        lengths = np.array([len(i) for i in ids])
+        ids = np.concatenate(ids)
+        sums = np.add.reduceat(values[:2, ids], np.cumsum(lengths) - lengths, axis=1)
+        docs = [d | {"n_known": round(k), "base_score": b}
+                for d, k, b in zip(documents.column("doc").to_pylist(), *sums.tolist(), strict=True)]
+        at = np.unique(np.concatenate(_sequences(hashes[ids], lengths)[1:]), return_inverse=True)[1]
+        counts = _replies(rows, 0)[at].astype(np.uint64)
+        state = [ids, hashes, values[2], values[3], counts]
+        kind = pa.list_(pa.struct([("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()),
+                                   ("n_known", pa.int64()), ("base_score", pa.float64())]))
+        yield pa.RecordBatch.from_arrays(
+            [rows.column("group")[:1].combine_chunks(), pa.nulls(1, pa.int32()), pa.nulls(1, pa.int64()),
+             pa.nulls(1, pa.binary()), pa.array([docs], kind),
+             pa.array([[_squeezed(a) for a in state]], pa.list_(pa.binary()))],
+            ["group", "level", "bucket", "answers", "documents", "state"])
+
+
+def _replies(rows: pa.Table, level: int) -> np.ndarray:
+    """The answers of one level to a group, in the order of its hashes."""
+    found = sorted((b, a) for n, b, a in zip(*(rows.column(c).to_pylist() for c in ("level", "bucket", "answers")), strict=True)
+                   if n == level)
+    return np.concatenate([np.empty(0), *(_restored(a, np.float64) for _, a in found)])
+
+
+def _mixed(shorter: np.ndarray, n: np.ndarray, total: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """Log probabilities of words seen ``n`` times in ``total`` after a context, smoothed with the next shorter one's."""
+    seen = np.log10((n + weight * 10 ** shorter) / (total + weight), where=n > 0, out=np.zeros(len(n)))
+    return np.where(n > 0, seen, shorter + np.log10(weight / (total + weight)))
+
+
+def _by_context(batches: Iterator[pa.RecordBatch], words: int, bits: int) -> Iterator[pa.RecordBatch]:
+    """What contexts of so many words gain over shorter ones; for one word more than the longest, the scores of all texts."""
+    for rows in runs(batches, keys=1, at_least=1):
+        row = rows.filter(rows.column("state").is_valid()).to_pylist()[0]
+        kinds = (np.uint32, np.uint64, np.float64, np.float64, np.uint64)
+        ids, hashes, scores, word_counts, counts = (_restored(a, k) for a, k in zip(row["state"], kinds, strict=True))
+        documents = row["documents"]
+        lengths = np.array([d["n_tokens"] for d in documents])
+        sequences = _sequences(hashes[ids], lengths)
+        counts = [word_counts[ids], *counts.astype(np.float64).reshape(CONTEXT_WORDS, -1)]
+        score = scores[ids]
+        for level in range(1, min(words, CONTEXT_WORDS) + 1):
+            total = _before(counts[level - 1], word_counts[0])
+            # A context seen once has nothing to be judged by. Sequences that would begin before the text have no hash.
+            at = np.flatnonzero((total > 1) & (sequences[level] > 0))
+            total, n, shorter = total[at], counts[level][at], score[at]
+            keys, places = np.unique(_before(sequences[level - 1], hashes[0])[at], return_inverse=True)
+            if level == words:
+                learned = np.repeat([not d["held_out"] for d in documents], lengths)[at]
+                gains = [np.where(learned, _mixed(shorter, np.maximum(n - 1, 0), total - 1, w * total) - shorter, 0)
+                         for w in SHORTER_WEIGHTS]
+                yield _sent(row["group"], keys, np.stack([np.bincount(places, g, len(keys)) for g in gains]), bits)
+            else:
+                weight = _replies(rows, level)[places]
+                kept = weight > 0
+                score[at[kept]] = _mixed(shorter[kept], n[kept], total[kept], (weight * total)[kept])
+        if words > CONTEXT_WORDS:
+            sums = np.add.reduceat(score, np.cumsum(lengths) - lengths)
+            names = [c.split()[0] for c in DOCUMENT.split(", ")]
+            columns = rows.column("documents").drop_null().combine_chunks().flatten().flatten()
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(sums)], [*names, "score"])
+
+
+def _symbols(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[pa.RecordBatch]:
     """How often each symbol follows each context in the distinct words of a task."""
     counts: Counter = Counter()
     for batch in batches:
@@ -179,7 +340,7 @@ def learn_tree(vocabulary: DataFrame, depth: int = 4, share: float = 2e-5, diver
     the driver, however large the corpus is.
     """
     counts = vocabulary.select("word").mapInArrow(
-        lambda b: _contexts(b, depth), "context string, symbol string, n long").groupBy("context", "symbol").agg(
+        lambda b: _symbols(b, depth), "context string, symbol string, n long").groupBy("context", "symbol").agg(
         F.sum("n").alias("n")).checkpoint()
     places = counts.where("context = ''").agg(F.sum("n")).first()[0] or 0
     frequent = counts.groupBy("context").agg(F.sum("n").alias("total")).where(F.col("total") >= share * places)
@@ -195,28 +356,15 @@ def _spelled(batches: Iterator[pa.RecordBatch], tree: SuffixTree) -> Iterator[pa
         yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(chances, pa.float64())], ["word", "c", "spelling"])
 
 
-def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Answers of a group's words, added up over each of its documents."""
-    for group in runs(batches, keys=1):
-        answers = group.filter(group.column("doc").is_null())
-        at = answers.column("at").to_numpy()
-        values = np.zeros((3, len(at)))
-        for row, name in zip(values, ("known", "base", "score"), strict=True):
-            row[at] = answers.column(name).to_numpy()
-        documents = group.filter(group.column("doc").is_valid())
-        sums = np.array([values[:, _restored(ids)] @ _restored(times) for ids, times in zip(
-            documents.column("ids").to_pylist(), documents.column("times").to_pylist(), strict=True)]).reshape(-1, 3)
-        doc = documents.column("doc").combine_chunks()
-        yield pa.RecordBatch.from_arrays(
-            [*doc.flatten(), pa.array(sums[:, 0].round().astype(np.int64)), pa.array(sums[:, 1]), pa.array(sums[:, 2])],
-            ["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score"])
-
-
 def held_out(doc_id: Column) -> Column:
     """Rows kept from learning: a tenth of all, by the checksum of the id."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 10 == 0, F.lit(False))
 
 
+def _by_group(rows: DataFrame) -> DataFrame:
+    return rows.repartition("group").sortWithinPartitions("group")
+
+
 def score_texts(docs: DataFrame) -> DataFrame:
     """Log probabilities of every row of ``docs`` (``doc_id``, ``text``), learned from those not held out.
 
@@ -253,12 +401,20 @@ def score_texts(docs: DataFrame) -> DataFrame:
         "word", (F.col("c") > 0).cast("double").alias("known"),
         F.log10((F.col("c") + 0.1) / (total + 0.1 * (distinct + 1))).alias("base"),
         F.when(F.col("c") > 0, F.log10((F.col("c") - discount) / float(max(total, 1)) + F.pow(F.lit(10.0), by_spelling)))
-        .otherwise(by_spelling).alias("score"))
-    replies = asked.select("group", "at", "word").join(answers, "word").select("group", "at", "known", "base", "score")
+        .otherwise(by_spelling).alias("score"), "c")
+    replies = asked.select("group", "at", "word").join(answers, "word").select(
+        "group", "at", F.xxhash64("word").alias("hash"), "known", "base", "score", F.col("c").cast("double").alias("c"))
+
+    bits = max(BUCKET_BITS, (total // BUCKET_TOKENS).bit_length())
+    counts = _over_groups(grouped.select("group", "held_out", "n_tokens", "ids", "words").mapInArrow(
+        lambda b: _counted(b, bits), SENT), 0, lambda sums: sums[0])
     documents = grouped.where(F.col("ids").isNotNull()).select(
-        "group", F.struct("doc_id", "held_out", "n_tokens").alias("doc"), "ids", "times")
-    scored = documents.unionByName(replies, allowMissingColumns=True).repartition("group").sortWithinPartitions(
-        "group").mapInArrow(_summed, "doc_id long, held_out boolean, n_tokens long, n_known long, "
-                                     "base_score double, score double")
+        "group", F.struct("doc_id", "held_out", "n_tokens").alias("doc"), "ids")
+    told = _by_group(documents.unionByName(replies, allowMissingColumns=True).unionByName(counts, allowMissingColumns=True)
+                     ).mapInArrow(_gathered, STATE).checkpoint()
+    for words in range(1, CONTEXT_WORDS + 1):
+        gains = _by_group(told).mapInArrow(lambda b, words=words: _by_context(b, words, bits), SENT)
+        told = told.unionByName(_over_groups(gains, words, _best_weight), allowMissingColumns=True)
+    scored = _by_group(told).mapInArrow(lambda b: _by_context(b, CONTEXT_WORDS + 1, bits), f"{DOCUMENT}, score double")
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
                          "base_score", "score")

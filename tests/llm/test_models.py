@@ -210,3 +210,15 @@ def test_unseen_words_score_by_their_spelling(spark):
     junk, joined, plain, long = (got[i].score for i in held[:4])
     assert got[held[0]].n_known == got[held[1]].n_known == 1
     assert -math.inf < long < junk < joined < plain
+
+
+def test_word_order_counts(spark):
+    """Pairs of words that always stand together, made up for the test, score higher than the same words mixed."""
+    pairs = [f"{a}{b}x {a}{b}y" for a in WORDS for b in "abc"]
+    texts = [" ".join(pairs[zlib.crc32(f"{s} {i}".encode()) % len(pairs)] for i in range(20)) for s in range(400)]
+    held = [i for i in range(400) if zlib.crc32(str(i).encode()) % 10 == 0]
+    texts[held[1]] = " ".join(sorted(texts[held[0]].split(), key=lambda w: w[::-1]))
+    got = {r.doc_id: r for r in suffix_tree.score_texts(table(spark, texts)).collect()}
+    ordered, mixed = got[held[0]], got[held[1]]
+    assert ordered.base_score == pytest.approx(mixed.base_score)
+    assert ordered.score > mixed.score + 10

@@ -1,8 +1,9 @@
 """Score texts for toxicity with a weighted grammar of clauses.
 
 Words are mapped to roles (insult, threat, target, negation, report) by a
-lexicon. Insults and threats are learned from labelled documents as words and
-as word beginnings, each with a weight. Small transducers then read a clause:
+lexicon. Insults are learned from labelled documents as words and as word
+beginnings, threats as words in a clause with a target, each with a weight; a
+word that is common in clean documents has none. Small transducers then read a clause:
 one for insults and threats, raised by a target nearby; one for negation,
 which cancels the offence that follows it; one for reported speech, which
 weakens the rest of the clause. Their composition gives a clause its weight,
@@ -40,12 +41,15 @@ STEM_LENGTHS = range(4, 9)
 TARGET_WEIGHT = 0.5
 REPORT_FACTOR = 0.5
 NEGATION_REACH = 3
-THREAT_WEIGHT = 2.0
 
 
 @dataclass
 class Lexicon:
-    """Weights of offending words and beginnings, and the log-odds of a text without any offence."""
+    """Weights of offences and the log-odds of a text without any.
+
+    Offences are whole words (marked by a final ``$``), threats with a target
+    (by a final ``!``) and word beginnings.
+    """
 
     weights: dict[str, float] = field(default_factory=dict)
     prior: float = -4.0
@@ -63,8 +67,8 @@ class Lexicon:
 def clause_weight(words: list[str], weights: Mapping[str, float]) -> float:
     """The log-odds that a clause adds: the composed transducers read it once, left to right.
 
-    ``weights`` has the offence weight of each word that has one. A threat
-    counts only with a target in its clause.
+    ``weights`` has the offence weight of each word that has one. A threat's
+    weight, under the word and ``!``, counts only with a target in its clause.
     """
     negated = 0          # words the last negation still reaches
     reported = False     # a verb of speech came before
@@ -78,7 +82,7 @@ def clause_weight(words: list[str], weights: Mapping[str, float]) -> float:
             reported = True
         offence = weights.get(word, 0.0)
         if word in THREATS and targeted:
-            offence = max(offence, THREAT_WEIGHT)
+            offence = max(offence, weights.get(word + "!", 0.0))
         if offence and not negated:
             offence += TARGET_WEIGHT if targeted else 0.0
             total += offence * (REPORT_FACTOR if reported else 1.0)
@@ -106,15 +110,17 @@ class Grammar:
                 weight = self.known[word] = self.lexicon.weight(word)
             if weight:
                 found[word] = weight
+        for threat in words & THREATS:
+            if weight := self.lexicon.weights.get(threat + "!"):
+                found[threat + "!"] = weight
         return found
 
     def score(self, text: str) -> tuple[float, int]:
         """The probability that a text is toxic and the number of clauses that matched."""
         text = text.lower()
-        words = set(WORD.findall(text))
-        offences = self.offences(words)
+        offences = self.offences(set(WORD.findall(text)))
         total, matched = self.lexicon.prior, 0
-        if offences or words & THREATS:
+        if offences:
             for clause in CLAUSE.split(text):
                 weight = clause_weight(WORD.findall(clause), offences)
                 matched += weight > 0
@@ -123,9 +129,14 @@ class Grammar:
 
 
 def word_features(text: str) -> set[str]:
-    """The words of a text (marked by a final ``$``) and their beginnings."""
-    words = set(WORD.findall(text.lower()))
-    return {w + "$" for w in words} | {w[:n] for w in words for n in STEM_LENGTHS if n <= len(w)}
+    """What a text holds of possible offences: words, their beginnings, and threats that a clause turns on a target."""
+    text = text.lower()
+    words = set(WORD.findall(text))
+    found = {w + "$" for w in words} | {w[:n] for w in words for n in STEM_LENGTHS if n <= len(w)}
+    if threats := words & THREATS:
+        for clause in map(WORD.findall, CLAUSE.split(text)):
+            found |= {t + "!" for t in threats.intersection(clause) if clause_weight(clause, {t + "!": 1.0})}
+    return found
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,7 +157,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, *, rows: int = 20_000, sup
     """Offences and their weights from labelled documents.
 
     ``labels`` (``doc_id``, ``toxic``) is cut to at most ``rows`` rows, drawn
-    by hash. A word or beginning is an offence if it occurs in a share
+    by hash. A word, beginning or threat is an offence if it occurs in a share
     ``support`` of the toxic documents at least and if ``precision`` of the
     documents with it are toxic, both labels weighed alike. So the lexicon has
     at most (features per document / support) entries. Without toxic and clean

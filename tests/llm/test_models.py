@@ -120,6 +120,20 @@ def test_held_out_toxic_documents_are_found(spark):
     assert toxicity.score_documents(docs, labels.limit(0)).where("predicted = 1").count() == 0
 
 
+def test_long_clean_texts_with_harmless_threat_words_stay(spark):
+    """The threats and the harmless sentences are made up for the test."""
+    harmless = "They burn wood. He beat the eggs. It would destroy them. "
+    texts = [prose(i, 30) + (". I will kill you." if i % 6 == 0 else ". He beat the eggs." if i % 6 == 1 else ".")
+             for i in range(600)]
+    docs = table(spark, [*texts, (prose(1, 50) + ". " + harmless) * 40])
+    labels = spark.createDataFrame([(i, int(i % 6 == 0)) for i in range(600)], "doc_id long, toxic int")
+    rows = {r.doc_id: r for r in toxicity.score_documents(docs, labels).collect()}
+    assert rows[600].predicted == 0
+    assert all(rows[i].predicted == (i % 6 == 0) for i in range(600))
+    lexicon = toxicity.learn_lexicon(docs, labels)
+    assert lexicon.weights["kill!"] > 0 and "beat!" not in lexicon.weights
+
+
 # --- surrogates ----------------------------------------------------------------------------
 
 

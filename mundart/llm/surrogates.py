@@ -1,7 +1,8 @@
 """Replace personal data in texts by keyed surrogates of the same type and format.
 
 E-mail addresses, phone numbers, IP addresses, card numbers, account numbers,
-secrets and names after a form of address are detected by pattern. A surrogate
+secrets and names after a form of address are detected by pattern, and so is
+every other mention of such a name in the same text. A surrogate
 is a keyed permutation of all values of the same format: digits stay digits,
 vowels stay vowels and consonants stay consonants of the same script and case
 (letters of other scripts stay as they are), and a listed first name becomes
@@ -24,6 +25,12 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from mundart.session import ship_package
 
+TITLES = ("Mr Mr. Mrs Mrs. Ms Ms. Miss Dr Dr. Prof Prof. Professor Herr Herrn Hr. Frau Fr. Monsieur M. MM. Madame Mme Mme. "
+          "Mademoiselle Mlle Mlle. Señor Señora Señorita Sr Sr. Sra Sra. Srta Srta. Don Doña").split()
+CAPITALS = "A-ZÀ-ÞΑ-ΩА-Я"
+# A capitalized word, or several with hyphens, that is no title itself.
+NAME = (rf"(?!(?:{'|'.join(sorted({t.rstrip('.') for t in TITLES} - {'M'}))})\b)"
+        rf"(?:[OD]['’])?[{CAPITALS}][^\W\d_]+(?:-[{CAPITALS}][^\W\d_]+)*")
 # Order matters: earlier patterns win where two would match.
 PATTERNS = {
     "email": r"(?<![\w.+-])[\w.+-]*\w@[\w-]+(?:\.[\w-]+)*\.[A-Za-z]{2,}",
@@ -32,15 +39,26 @@ PATTERNS = {
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "card": r"(?<![\d.-])(?:\d[ -]?){12,18}\d(?![\d-])",
-    "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,5}\)[ .-]?|\d{2,5}[ .-])\d{3,4}[ .-]\d{3,4}(?![\w-])"
-             r"|(?<![\w+])\+\d{8,14}\b",
-    "name": r"(?<=\bMr )NAME|(?<=\bMr\. )NAME|(?<=\bMrs )NAME|(?<=\bMrs\. )NAME|(?<=\bMs )NAME|(?<=\bMs\. )NAME"
-            r"|(?<=\bDr\. )NAME|(?<=\bHerr )NAME|(?<=\bHerrn )NAME|(?<=\bFrau )NAME|(?<=\bMonsieur )NAME"
-            r"|(?<=\bMadame )NAME|(?<=\bSeñor )NAME|(?<=\bSeñora )NAME".replace("NAME", r"[A-ZÀ-ÞΑ-ΩА-Я][^\W\d_]+(?: [A-ZÀ-ÞΑ-ΩА-Я][^\W\d_]+)?"),
+    # With a country code; with a leading 0, but no date; Spanish numbers; any other number in three groups.
+    "phone": r"(?<![\w+])\+\d(?:[ ./()-]{0,2}\d){7,14}(?![\w-])"
+             r"|(?<![\w+.,/-])(?!\d\d[./-]\d\d[./-](?:19|20)\d\d(?!\d))\(?0[1-9](?:[ ./()-]{0,2}\d){7,10}(?![\w-])"
+             r"|(?<![\w+.,/-])[6-9](?:\d[ .-]\d{3}|\d\d[ .-]\d\d)[ .-]\d\d[ .-]\d\d(?![\w-])"
+             r"|(?<![\w+])(?:\(\d{2,5}\)[ .-]?|\d{2,5}[ .-])\d{3,4}[ .-]\d{3,4}(?![\w-])",
+    "ipv6": r"(?<![\w:.])(?=[A-Fa-f:]*\d)(?:(?:HEX:){7}HEX|(?:HEX:){1,7}(?::HEX){1,6}|(?:HEX:){2,7}:)(?![\w:])".replace(
+        "HEX", "[0-9A-Fa-f]{1,4}"),
+    "name": rf"(?=[{CAPITALS}])(?:{'|'.join(rf'(?<=\b{re.escape(t)} )' for t in TITLES)}){NAME}(?: {NAME})?",
 }
 ENTITY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
 # A text without any of these characters or words holds no entity.
-HINT = re.compile(r"[\d@]|\b(?:Mr|Mrs|Ms|Dr|Herrn?|Frau|Monsieur|Madame|Señora?)\b")
+HINT = re.compile(rf"[\d@]|::|\b(?:{'|'.join(map(re.escape, TITLES))}) ")
+# The parts of a name.
+PART = re.compile(r"[^\W\d_]+")
+# Words that may follow a title without being a name, as in "He saw the Dr. The next day"; elsewhere they stay.
+COMMON = frozenset("I He She It We You They The A An In On At And But Then This That His Her When Er Sie Es Wir Ihr Ich Der Die "
+                   "Das Den Dem Ein Eine Im Am Und Aber Dann Il Elle Ils Elles Nous Vous Je Le La Les Un Une Des De Du Et Mais "
+                   "En El Los Las Una Ella Ellos Yo Del Al Pero Van Von".split())
+# What a national phone number begins with, which shows its format, stays.
+PHONE_START = re.compile(r"\(?(?:0\d|\d)")
 
 FIRST_NAMES = {
     "female": "Anna Maria Laura Julia Sarah Emma Sophie Claire Marie Lucia Carmen Elena Ingrid Helga Mary Susan".split(),
@@ -51,6 +69,7 @@ LETTERS = ["aeiou", "bcdfghjklmnpqrstvwxyz", "àâäáèéêëìíîïòóôöù
            "аеиоуыэюя", "бвгджзйклмнпрстфхцчшщ"]
 CLASSES = {c: group for letters in LETTERS for group in (letters, letters.upper()) for c in group}
 CLASSES |= {c: "0123456789" for c in "0123456789"}
+HEX_LETTERS = {c: "0123456789" for c in "0123456789"} | {c: g for g in ("abcdef", "ABCDEF") for c in g}
 HEX = {case: {c: digits for c in digits} for case, digits in (("lower", "0123456789abcdef"), ("upper", "0123456789ABCDEF"))}
 ROUNDS = 6
 
@@ -122,6 +141,16 @@ def _ip(value: str, key: bytes) -> str:
     return ".".join(map(str, number.to_bytes(4, "big")))
 
 
+def _phone(value: str, key: bytes) -> str:
+    start = PHONE_START.match(value)
+    at = start.end() if start else 0
+    return value[:at] + _same_format(value[at:], key, "phone" + value[:at])
+
+
+def _ipv6(value: str, key: bytes) -> str:
+    return _same_format(value, key, "ipv6", HEX_LETTERS)
+
+
 def _secret(value: str, key: bytes) -> str:
     for case, classes in HEX.items():
         if all(c in classes for c in value):
@@ -140,6 +169,11 @@ def _name(value: str, key: bytes) -> str:
 
 
 def _surname(word: str, key: bytes) -> str:
+    """Another name, part by part, so that a part alone has the same surrogate."""
+    return PART.sub(lambda part: _name_part(part[0], key), word)
+
+
+def _name_part(word: str, key: bytes) -> str:
     """Another name with vowels where vowels were; the last letter stays, and with it a gendered ending.
 
     A name that would become a listed first name is permuted again, so it never meets one.
@@ -165,7 +199,7 @@ def _card(value: str, key: bytes) -> str:
     return made
 
 
-SPECIAL: dict[str, Callable[[str, bytes], str]] = {"email": _email, "ip": _ip, "card": _card, "secret": _secret, "name": _name}
+SPECIAL: dict[str, Callable[[str, bytes], str]] = {"email": _email, "ip": _ip, "ipv6": _ipv6, "phone": _phone, "card": _card, "secret": _secret, "name": _name}
 
 
 def surrogate(kind: str, value: str, key: bytes) -> str:
@@ -177,15 +211,32 @@ def replaced(text: str, key: bytes) -> tuple[str, list[tuple[str, int, str, str]
     """A text with surrogates, and its entities: kind, position in the original, original and surrogate."""
     if not HINT.search(text):
         return text, []
-    found, out, end = [], [], 0
-    for match in ENTITY.finditer(text):
-        made = surrogate(match.lastgroup, match[0], key)
-        found.append((match.lastgroup, match.start(), match[0], made))
-        out += [text[end:match.start()], made]
-        end = match.end()
+    found = [(m.lastgroup, m.start(), m[0], surrogate(m.lastgroup, m[0], key)) for m in ENTITY.finditer(text)]
+    found = sorted([*found, *_mentions(text, found)], key=lambda entity: entity[1])
+    out, end = [], 0
+    for _, start, value, made in found:
+        out += [text[end:start], made]
+        end = start + len(value)
     return "".join([*out, text[end:]]), found
 
 
+def _mentions(text: str, found: list[tuple[str, int, str, str]]) -> Iterator[tuple[str, int, str, str]]:
+    """Parts of the names found that also stand elsewhere in the text, with the surrogates they have there."""
+    parts: dict[str, str] = {}
+    for kind, _, value, made in found:
+        if kind == "name":
+            for part, other in zip(PART.findall(value), PART.findall(made), strict=True):
+                if len(part) > 1 and part not in COMMON:
+                    parts.setdefault(part, other)
+    if parts:
+        ends = [0, *(start + len(value) for _, start, value, _ in found)]
+        starts = [*(start for _, start, _, _ in found), len(text)]
+        for a, b in zip(ends, starts, strict=True):
+            for word in PART.finditer(text, a, b):
+                if word[0] in parts:
+                    yield "name", word.start(), word[0], parts[word[0]]
+
+
 def _replaced(batches: Iterator[pa.RecordBatch], key: bytes, count: str | None) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         at = batch.schema.get_field_index("text")

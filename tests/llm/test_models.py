@@ -139,7 +139,10 @@ def test_long_clean_texts_with_harmless_threat_words_stay(spark):
 
 # Made-up personal data.
 PRIVATE = ["anna.k7@mail4.example.com", "+1 (017) 555-7713", "97.51.17.173", "4952935900253052",
-           "04dbebab91ab85687d33eeaaf9ac699e1188f962", "123-45-6789"]
+           "04dbebab91ab85687d33eeaaf9ac699e1188f962", "123-45-6789",
+           "+49 30 1234567", "030 12345678", "(030) 1234567", "0171/1234567", "+33 1 23 45 67 89", "01 23 45 67 89",
+           "01.23.45.67.89", "+34 912 345 678", "91 234 56 78", "612 34 56 78", "+44 20 7946 0958",
+           "2001:db8::8a2e:370:7334", "2001:0DB8:0000:0000:0000:8A2E:0370:7334", "fe80::1"]
 
 
 @pytest.mark.parametrize("size", [1, 2, 3, 10, 777])
@@ -166,6 +169,27 @@ def test_names_keep_gender_and_form():
     assert text.startswith("Frau ") and "Keller" not in text
 
 
+@pytest.mark.parametrize("title", ["Dr", "Dr.", "M.", "Mme", "Sra.", "Sr.", "Prof.", "Mr", "Herr Dr."])
+def test_every_mention_of_a_name_has_its_surrogate(title):
+    """The people are made up for the test."""
+    text, found = surrogates.replaced(f"Smith-Jones wrote. {title} Peter Smith-Jones left. Peter Smith's car, and Jones.", KEY)
+    first, last = found[2][3].split() if found[0][2] == "Smith" else (None, None)
+    one, two = last.split("-")
+    assert text == f"{last} wrote. {title} {first} {last} left. {first} {one}'s car, and {two}."
+    assert not {"Peter", "Smith", "Jones"} & set(re.findall(r"\w+", text))
+
+
+@pytest.mark.parametrize("text", ["On 01.02.2024 10:30 it rained", "12:30:45 and std::vector", "0.123456789 or 1,012,345,678",
+                                  "2024-01-02 03:04:05", "M. or Dr. left"])
+def test_dates_times_and_numbers_stay(text):
+    assert surrogates.replaced(text, KEY) == (text, [])
+
+
+def test_common_words_after_a_title_stay_elsewhere():
+    text, _ = surrogates.replaced("He saw the Dr. The next day The Hague called.", KEY)
+    assert text.startswith("He saw the Dr. ") and text.endswith(" next day The Hague called.")
+
+
 def test_distinct_values_stay_distinct_over_a_corpus(spark):
     texts = [f"{i}@x.org and u{i % 40}@mail.example.com, 10.0.{i % 200}.7, Mr {WORDS[i % 12].title()}" for i in range(800)]
     docs = table(spark, [*texts, *ODD_TEXTS])

@@ -8,7 +8,8 @@ vowels stay vowels and consonants stay consonants of the same script and case
 (letters of other scripts stay as they are), and a listed first name becomes
 another first name of the same gender. Since a permutation never maps two
 values to one, distinct people stay distinct, and since it depends on nothing
-but the key and the value, one person keeps one surrogate in all documents. ``colliding_surrogates`` checks this on a corpus.
+but the key and the value, one person keeps one surrogate in all documents.
+Every corpus is checked for this before its texts are replaced.
 """
 
 from __future__ import annotations
@@ -253,9 +254,13 @@ def _replaced(batches: Iterator[pa.RecordBatch], key: bytes, count: str | None)
 def with_surrogates(docs: DataFrame, key: bytes, count: str | None = None) -> DataFrame:
     """``docs`` with personal data in ``text`` replaced; ``count`` names a new column for the number of replacements.
 
-    All rows and other columns stay as they are; null texts stay null.
+    All rows and other columns stay as they are; null texts stay null. If two
+    values of the corpus would share a surrogate, this fails before any text is
+    replaced; another key draws all surrogates anew.
     """
     ship_package(docs.sparkSession)
+    if shared := colliding_surrogates(docs, key).first():
+        raise ValueError(f"{shared['values']} values of kind {shared['kind']} share a surrogate; use another key")
     docs = docs.withColumn("text", F.col("text").cast("string"))
     schema = StructType([*docs.schema.fields, *([StructField(count, LongType())] if count else [])])
     return docs.mapInArrow(lambda b: _replaced(b, key, count), schema)

@@ -201,6 +201,14 @@ def test_distinct_values_stay_distinct_over_a_corpus(spark):
     assert rows[3].entities == 4
 
 
+def test_shared_surrogates_are_refused(spark, monkeypatch):
+    docs = table(spark, ["1@x.org", "2@x.org"])
+    shared = spark.createDataFrame([("email", "3@y.org", 2)], "kind string, surrogate string, values long")
+    monkeypatch.setattr(surrogates, "colliding_surrogates", lambda docs, key: shared)
+    with pytest.raises(ValueError, match="another key"):
+        surrogates.with_surrogates(docs, KEY)
+
+
 # --- text probabilities --------------------------------------------------------------------
 
 

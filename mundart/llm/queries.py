@@ -9,10 +9,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from mundart.llm import (mixing, neighbours, packing, shards, simhash, similar_vectors, suffix_tree, surrogates,
-                         token_counts, toxicity)
+                         token_counts, toxicity, url_rules)
 from mundart.llm.tokenizers import ByteTokenizer, tokenizer_path
 
 TOKENIZER = "byte_bpe_50k.json"
+URL_RULES = """
+SELECT * FROM VALUES
+    ('net/', 'block'),
+    ('example.net/en/', 'allow'),
+    ('example.com/de/', 'block'),
+    ('org/fr/', 'allow')
+AS rules(rule, verdict)
+"""
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -69,3 +77,8 @@ def token_counts_per_document(spark: SparkSession, folder: str) -> DataFrame:
 def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's log probability by the suffix tree and by single tokens."""
     return suffix_tree.score_texts(_table(spark, folder, "documents"))
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's URL, allowed or blocked by the longest of the URL_RULES that fits."""
+    return url_rules.judge_urls(_table(spark, folder, "pages"), spark.sql(URL_RULES))

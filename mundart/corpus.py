@@ -153,9 +153,14 @@ class Corpus:
     def resolved_edges(self) -> DataFrame:
         return tx.resolve_children(self.edges, self.catalog)
 
+    @cached_property
+    def reached_entries(self) -> DataFrame:
+        """Catalog entries that a root reaches; enough to validate tags, without unfolding any path."""
+        return tx.reached_entries(self.roots, self.resolved_edges)
+
     @cached_property
     def taxonomy_paths(self) -> DataFrame:
-        """Unfolded paths; small (bounded by the catalog's graph), kept cached."""
+        """Unfolded paths, which can be many more than the catalog has entries; kept cached."""
         return tx.unfold(self.spark, self.roots, self.resolved_edges).cache()
 
     @cached_property
@@ -177,7 +182,7 @@ class Corpus:
     @cached_property
     def vocabulary(self) -> DataFrame:
         """Lower-cased tag names that annotations are validated against."""
-        return tx.tag_vocabulary(self.occurrences)
+        return tx.tag_vocabulary(self.reached_entries, self.catalog)
 
     # --- annotations -----------------------------------------------------------------------
 

@@ -4,8 +4,9 @@ The catalog is a graph: children can be shared by several parents, the same
 tag id can stand on several layers, and a child list can lead back to an
 ancestor. Unfolding follows every path from every root and repeats shared
 subtrees; an edge that would revisit an entry already on its path is cut.
-The catalog is a fixed-size dimension (a few hundred entries), so the
-unfolding runs as one recursive query with broadcast edges.
+A few dozen shared entries can stand for millions of paths. Only jobs that
+name every node of the unfolded tree follow the paths; what a tag may be called
+or contain is decided on the entries that a root reaches, each visited once.
 """
 
 from __future__ import annotations
@@ -61,15 +62,19 @@ WITH RECURSIVE node(path, catalog_pos, seen) MAX RECURSION LEVEL {levels} AS (
   FROM node n JOIN {edges} e ON e.parent_pos = n.catalog_pos
   WHERE e.child_pos IS NOT NULL AND NOT array_contains(n.seen, e.child_pos)
 )
-SELECT path, catalog_pos, seen FROM node
+SELECT path, catalog_pos, seen FROM node LIMIT ALL
 """
 
+# Levels of the hierarchy that one step of the search for reached entries goes down.
+LEVELS = 4
+
 
 def unfold(spark: SparkSession, roots: DataFrame, resolved: DataFrame) -> DataFrame:
     """Every path from a root: ``path`` (root number, then child positions), entry and visited entries.
 
     The edges are written once, as every level reads them again. A path never
     revisits an entry, so it has at most one level more than there are edges.
+    The number of paths has no limit.
     """
     work_root(spark)
     edges = resolved.where(F.col("child_pos").isNotNull()).select("parent_pos", "child_ord", "child_pos").checkpoint()
@@ -77,6 +82,26 @@ def unfold(spark: SparkSession, roots: DataFrame, resolved: DataFrame) -> DataFr
                      roots=roots.select("root_no", "catalog_pos"), edges=sized_broadcast(edges))
 
 
+def reached_entries(roots: DataFrame, resolved: DataFrame) -> DataFrame:
+    """``catalog_pos`` of every entry that some path from a root leads to, each once.
+
+    A breadth-first search: entries found before are not followed again, so the
+    work grows with the edges, however many paths they make.
+    """
+    work_root(roots.sparkSession)
+    edges = resolved.where(F.col("child_pos").isNotNull()).select(
+        F.col("parent_pos").alias("catalog_pos"), "child_pos").distinct().checkpoint()
+    reached = new = roots.select(F.col("catalog_pos").cast("int").alias("catalog_pos")).distinct().checkpoint()
+    while not new.isEmpty():
+        found = level = new
+        for _ in range(LEVELS):
+            level = level.join(edges, "catalog_pos").select(F.col("child_pos").alias("catalog_pos")).distinct()
+            found = found.unionByName(level)
+        new = found.distinct().join(reached, "catalog_pos", "left_anti").checkpoint()
+        reached = reached.unionByName(new)
+    return reached
+
+
 def expand_taxonomy(paths: DataFrame, catalog: DataFrame) -> DataFrame:
     """One row per node: path, entry, tag id and depth; ordering by path gives pre-order."""
     ids = sized_broadcast(catalog.select("catalog_pos", "tag_id"))
@@ -92,9 +117,9 @@ def taxonomy_cycle_edges(paths: DataFrame, resolved: DataFrame) -> DataFrame:
     return cut.select(F.col("path").alias("parent_path"), "child_ord", "child_id", "child_pos")
 
 
-def missing_children(resolved: DataFrame, paths: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Child ids without a catalog entry, for parents that some path reaches (once each)."""
-    reached = paths.select(F.col("catalog_pos").alias("parent_pos")).distinct()
+def missing_children(resolved: DataFrame, reached: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Child ids without a catalog entry, for parents among the ``reached`` entries."""
+    reached = reached.withColumnRenamed("catalog_pos", "parent_pos")
     ids = catalog.select(F.col("catalog_pos").alias("parent_pos"), F.col("tag_id").alias("parent_id"))
     return (resolved.where(F.col("child_pos").isNull()).join(reached, "parent_pos", "left_semi")
             .join(ids, "parent_pos").select("parent_pos", "parent_id", "child_ord", "child_id"))
@@ -114,9 +139,10 @@ def tag_occurrence_ids(nodes: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def tag_vocabulary(occurrences: DataFrame) -> DataFrame:
-    """Distinct non-empty lower-cased names of the unfolded taxonomy."""
-    return occurrences.select(F.lower("name").alias("tag_key")).where(F.col("tag_key") != "").distinct()
+def tag_vocabulary(reached: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Distinct non-empty lower-cased names of the ``reached`` entries, which are those of the unfolded taxonomy."""
+    names = catalog.join(reached, "catalog_pos", "left_semi").select(F.coalesce("tag_abbrev", F.lit(UNKNOWN_NAME)).alias("name"))
+    return names.select(F.lower("name").alias("tag_key")).where(F.col("tag_key") != "").distinct()
 
 
 def tag_library(occurrences: DataFrame) -> DataFrame:
@@ -127,13 +153,13 @@ def tag_library(occurrences: DataFrame) -> DataFrame:
         F.count_distinct("catalog_pos").alias("n_entries"))
 
 
-def allowed_children(resolved: DataFrame, paths: DataFrame, catalog: DataFrame,
+def allowed_children(resolved: DataFrame, reached: DataFrame, catalog: DataFrame,
                      wildcards: Iterable[int] = ()) -> DataFrame:
-    """Which child tags each reached tag may take, cut cycle edges included, plus wildcards.
+    """Which child tags the tag of each ``reached`` entry may take, cut cycle edges included, plus wildcards.
 
     Wildcards are a short literal list, expanded per parent with ``explode``.
     """
-    reached = paths.select(F.col("catalog_pos").alias("parent_pos")).distinct()
+    reached = reached.withColumnRenamed("catalog_pos", "parent_pos")
     ids = sized_broadcast(catalog.select(F.col("catalog_pos").alias("parent_pos"), F.col("tag_id").alias("parent_id")))
     declared = (resolved.where(F.col("child_pos").isNotNull()).join(reached, "parent_pos", "left_semi")
                 .join(ids, "parent_pos").select("parent_id", "child_id").distinct()
@@ -148,13 +174,13 @@ def allowed_children(resolved: DataFrame, paths: DataFrame, catalog: DataFrame,
 
 
 def misplaced_tags(annotation_tags: DataFrame, tags: DataFrame, roots: DataFrame, allowed: DataFrame,
-                   nodes: DataFrame, wildcards: Iterable[int] = ()) -> DataFrame:
+                   known: DataFrame, wildcards: Iterable[int] = ()) -> DataFrame:
     """Annotation tags that stand where the hierarchy does not allow them.
 
     An annotation's tags on one layer form a sequence. A tag fits when it is a
     root or a wildcard, or when an earlier tag of its sequence may have it as
-    a child. ``reason`` is ``unknown`` for tags outside the hierarchy, else
-    ``misplaced``.
+    a child. ``reason`` is ``unknown`` for tags outside the hierarchy (those not
+    in ``known``), else ``misplaced``.
 
     For each sequence and tag, the first place of a tag that allows it is
     looked up by an equi-join, so tags are never compared pair by pair.
@@ -171,6 +197,6 @@ def misplaced_tags(annotation_tags: DataFrame, tags: DataFrame, roots: DataFrame
         F.col("annotation_id").alias("_a"), F.col("layer_id").alias("_l"), "child_id").agg(F.min("_from").alias("_from"))
     same = ((F.col("annotation_id") == F.col("_a")) & F.col("layer_id").eqNullSafe(F.col("_l"))
             & (F.col("tag_id") == F.col("child_id")) & (F.col("_from") < F.col("place")))
-    known = sized_broadcast(nodes.select("tag_id").distinct().withColumn("_known", F.lit(True)))
+    known = sized_broadcast(known.select("tag_id").distinct().withColumn("_known", F.lit(True)))
     return bound.join(opened, same, "left_anti").join(known, "tag_id", "left").select(
         *group, "place", "tag_id", F.when(F.col("_known"), "misplaced").otherwise("unknown").alias("reason"))

@@ -228,7 +228,7 @@ def taxonomy_cycle_edges(spark: SparkSession, corpus_dir: str) -> DataFrame:
 def missing_children(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Child ids of reached entries that the catalog lacks."""
     c = _corpus(spark, corpus_dir)
-    return tx.missing_children(c.resolved_edges, c.taxonomy_paths, c.catalog)
+    return tx.missing_children(c.resolved_edges, c.reached_entries, c.catalog)
 
 
 def tag_occurrence_ids(spark: SparkSession, corpus_dir: str) -> DataFrame:
@@ -249,7 +249,7 @@ def tag_library(spark: SparkSession, corpus_dir: str) -> DataFrame:
 def allowed_children(spark: SparkSession, corpus_dir: str, wildcards=()) -> DataFrame:
     """Child tags each reached tag may take, plus wildcard tags."""
     c = _corpus(spark, corpus_dir)
-    return tx.allowed_children(c.resolved_edges, c.taxonomy_paths, c.catalog, wildcards)
+    return tx.allowed_children(c.resolved_edges, c.reached_entries, c.catalog, wildcards)
 
 
 def vertical_nodes(spark: SparkSession, corpus_dir: str) -> DataFrame:
@@ -466,7 +466,7 @@ def variant_shares(spark: SparkSession, corpus_dir: str) -> DataFrame:
     c = _corpus(spark, corpus_dir)
     links = c.annotation_tags.join(c.tags, "tag_id", "left_semi").join(c.tag_layers, "layer_id", "left_semi")
     members = an.tokenset_members(c.tokensets, c.set_members, c.tokens, c.positions)
-    return va.variant_shares(tx.allowed_children(c.resolved_edges, c.taxonomy_paths, c.catalog), links, c.annotations,
+    return va.variant_shares(tx.allowed_children(c.resolved_edges, c.reached_entries, c.catalog), links, c.annotations,
                              members, c.positions, lambda rows: spk.with_speaker_labels(rows, c.profiles, c.speakers))
 
 
@@ -474,7 +474,8 @@ def validate_tag_paths(spark: SparkSession, corpus_dir: str, wildcards=()) -> Da
     """Annotation tags that break the tag hierarchy, such as a variant without its feature."""
     c = _corpus(spark, corpus_dir)
     return tx.misplaced_tags(c.annotation_tags, c.tags, c.roots,
-                             tx.allowed_children(c.resolved_edges, c.taxonomy_paths, c.catalog), c.taxonomy_nodes,
+                             tx.allowed_children(c.resolved_edges, c.reached_entries, c.catalog),
+                             c.catalog.join(c.reached_entries, "catalog_pos", "left_semi"),
                              wildcards)
 
 

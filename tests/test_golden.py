@@ -29,7 +29,7 @@ def test_taxonomy_paths_ids_and_vocabulary(spark):
     got = [(list(r.path), r.xml_id, r.name, r.label) for r in c.occurrences.orderBy("path").collect()]
     assert got == EXPECTED_TAXONOMY
     assert {r.tag_key for r in c.vocabulary.collect()} == {"mod", "peri", "nah", "laut"}
-    missing = tx.missing_children(c.resolved_edges, c.taxonomy_paths, c.catalog).collect()
+    missing = tx.missing_children(c.resolved_edges, c.reached_entries, c.catalog).collect()
     assert [(r.parent_id, r.child_id) for r in missing] == [(1, 77)]
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import tracemalloc
 
 import pytest
 from pyspark.sql import functions as F
@@ -117,6 +118,49 @@ def test_tei_files_are_listed_and_the_last_of_repeated_ids_wins(spark):
     records.unpersist()
 
 
+EVERY_KIND = """<TEI{0}><teiHeader><title/><title>Talk &amp; more</title></teiHeader>
+<standOff><fs xml:id="a"><f name="x"><fs feats="#1"/></f><f name="y"/></fs><fs xml:id="b"><f/></fs><fs><f/></fs>
+<fs xml:id="none"/></standOff><timeline><when xml:id="t" absolute="1"/><when xml:id="u"/></timeline>
+<text><body><u who="#p" start="#t"><w xml:id="w1" lemma="l">a<b/>c</w><pc/><pause duration="2"/>
+<incident><desc>laughs</desc></incident></u><u/></body></text></TEI>
+"""
+
+
+def test_large_files_are_read_in_lines_like_small_ones(spark):
+    folder = fresh_dir(spark, "tei")
+    write(os.path.join(folder, "plain +one%.xml"), EVERY_KIND.format(""))
+    write(os.path.join(folder, "ä.xml"), EVERY_KIND.format(' xmlns="http://www.tei-c.org/ns/1.0"'))
+    write(os.path.join(folder, "cut.xml"), EVERY_KIND.format("")[:-20])
+    write(os.path.join(folder, "empty.xml"), "")
+    write(os.path.join(folder, "speakers.xml"), "<TEI/>")
+    wanted = {"fs", "when", "node", "person", "f"}
+    whole = tei.parse_xml_files(spark, folder, wanted, exclude="speakers.xml")
+    lines = tei.parse_xml_files(spark, folder, wanted, exclude="speakers.xml", whole_bytes=10)
+    assert sorted(map(str, whole.collect())) == sorted(map(str, lines.collect()))
+    assert {tuple(r) for r in tei.scan_tei_files(lines).collect()} == {
+        ("plain +one%.xml", "Talk & more", False), ("ä.xml", "Talk & more", False), ("cut.xml", None, True)}
+    one = F.col("file_id") == "ä.xml"
+    assert {tuple(r)[1:] for r in tei.read_features(lines).where(one).collect()} == {("a", "x", "#1"), ("b", "default", "")}
+    assert [tuple(r)[1:] for r in tei.read_timeline(lines).where(one).collect()] == [("t", "1")]
+    nodes = tei.read_utterance_nodes(lines).where(one).orderBy("utt_no", "node_pos").collect()
+    assert [(r.utt_no, r.node_pos, r.who, r.kind, r.text, r.lemma, r.duration) for r in nodes] == [
+        (0, 0, "#p", "w", "a", "l", None), (0, 1, "#p", "pc", "", None, None), (0, 2, "#p", "pause", None, None, "2"),
+        (0, 3, "#p", "incident", "laughs", None, None), (1, None, None, None, None, None, None)]
+    with pytest.raises(Exception, match="not well-formed"):
+        tei.parse_xml_files(spark, folder, {"f"}, strict=True).collect()
+
+
+def test_a_long_transcript_is_parsed_in_flat_memory():
+    nodes = 200_000
+    pieces = [b"<TEI><text><u>", *[b'<w lemma="x">word</w><pause/>'] * (nodes // 2), b"</u></text></TEI>"]
+    tracemalloc.start()
+    count = sum(batch.num_rows for batch in tei.file_records("long.xml", iter(pieces), {"node"}))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert count == nodes + 1
+    assert peak < 20_000_000
+
+
 def test_characters_that_xml_cannot_hold_are_replaced(spark):
     text = spark.createDataFrame([("a\x0b<b\x01",)], "t string").select(xml_text(F.col("t"))).first()[0]
     assert text == "a�&lt;b�"

@@ -20,6 +20,7 @@ from mundart.operators import taxonomy as tx
 from mundart.operators import timeline as tl
 from mundart.operators import transcripts as tr
 from mundart.operators import vertical as vt
+from mundart.operators.tei import transcript_title
 from mundart.functions import format_duration
 from mundart.schemas import TOKEN_COLUMNS
 from mundart.session import forget_sizes
@@ -310,7 +311,7 @@ class Corpus:
         file_id = vt.transcript_file(F.col("transcript_id"))
         files = self.timed.select("transcript_id").distinct().select(
             file_id.alias("file_id"), vt.file_open(
-                file_id, F.concat(F.lit("Transcript: Transcript_"), F.col("transcript_id").cast("string"))).alias("open"))
+                file_id, transcript_title(F.col("transcript_id"))).alias("open"))
         utts = spk.with_speaker_labels(self.utterances, self.profiles, self.speakers).select(
             file_id.alias("file_id"), "utt_no", vt.utterance_open(
                 F.concat(F.lit("spk_"), F.col("speaker_id").cast("string")), F.col("sex"), F.col("age"),

@@ -2,8 +2,8 @@
 
 Every document is a set of rows ``(file_name, _s, _k1, _k2, _k3, text, tally)``;
 sorting a document's rows by the keys gives its lines in order. Rows for one
-transcript are built by joins and unions of ordinary DataFrames, so no task
-ever holds more than the lines it is streaming to its file.
+transcript are built by unions of ordinary DataFrames, so no task ever holds
+more than the lines it is streaming to its file.
 """
 
 from __future__ import annotations
@@ -27,21 +27,13 @@ def attrs(*pairs: tuple[str, Column]) -> Column:
                              for n, v in pairs])
 
 
-def _fixed(rows: DataFrame, section: int, lines: list[Column | str]) -> DataFrame:
-    """Fixed lines of every document of ``rows`` (columns ``transcript_id, file_name``)."""
-    items = F.array(*[F.struct(F.lit(i).alias("k"), (F.lit(t) if isinstance(t, str) else t).alias("t"))
-                      for i, t in enumerate(lines)])
-    return rows.select("transcript_id", "file_name", F.inline(items)).select(
-        "transcript_id", "file_name", F.lit(section).alias("_s"), F.col("k").cast("long").alias("_k1"),
-        F.lit(0).alias("_k2"), F.lit(0).cast("long").alias("_k3"), F.col("t").alias("text"),
-        F.lit(None).cast("string").alias("tally"))
-
-
-def _rows(df: DataFrame, section: int, k1: Column, k2: Column, k3: Column, text: Column,
-          tally: str | None) -> DataFrame:
-    return df.select("transcript_id", "file_name", F.lit(section).alias("_s"), k1.cast("long").alias("_k1"),
-                     k2.cast("int").alias("_k2"), k3.cast("long").alias("_k3"), text.alias("text"),
-                     F.lit(tally).cast("string").alias("tally"))
+def _rows(df: DataFrame, section: int, k1: Column, text: Column, tally: str | None, k2: int = 0,
+          k3: Column | None = None) -> DataFrame:
+    """A line per row of ``df``; ``_at`` counts along the section and tells where a long file may be cut."""
+    at = k1 if k3 is None else k3
+    return df.select("transcript_id", F.lit(section).alias("_s"), k1.cast("long").alias("_k1"), F.lit(k2).alias("_k2"),
+                     (F.lit(0) if k3 is None else k3).cast("long").alias("_k3"), text.alias("text"),
+                     F.lit(tally).alias("tally"), at.cast("long").alias("_at"))
 
 
 def node_element(kind: Column) -> Column:
@@ -60,45 +52,50 @@ def node_element(kind: Column) -> Column:
             .when(kind == "incident", incident).otherwise(unclear))
 
 
-def transcript_fragments(files: DataFrame, declarations: DataFrame, timeline: DataFrame, utterances: DataFrame,
-                         nodes: DataFrame, speaker_file: str, project: str) -> DataFrame:
-    """Fragment rows of every transcript file.
+def transcript_fragments(declarations: DataFrame, timeline: DataFrame, utterances: DataFrame, nodes: DataFrame,
+                         speaker_file: str, project: str) -> DataFrame:
+    """Fragment rows of the file of every transcript that has an utterance.
 
-    ``files``: ``transcript_id, file_name, title``. ``declarations``: feature
-    declarations with ``fs_pos``. ``timeline``: ``time_id, absolute``.
-    ``utterances``: ``utt_no, speaker_id, start_ref, end_ref``. ``nodes``:
-    anchored nodes with ``utt_no, token_pos, kind`` and their attributes.
+    ``declarations``: feature declarations with ``fs_pos``. ``timeline``:
+    ``time_id, absolute``. ``utterances``: ``utt_no, speaker_id, start_ref,
+    end_ref, first_pos, last_pos``. ``nodes``: anchored nodes with ``utt_no,
+    token_pos, kind`` and their attributes.
     """
-    names = files.select("transcript_id", "file_name")
     header = F.concat(
-        F.lit("<teiHeader><fileDesc><titleStmt><title>"), xml_text(F.col("title")),
+        F.lit("<teiHeader><fileDesc><titleStmt><title>"), xml_text(transcript_title(F.col("transcript_id"))),
         F.lit(f"</title></titleStmt><publicationStmt><p>{project}</p></publicationStmt><sourceDesc>"
               f'<xi:include href="{speaker_file}" xpointer="{PERSON_LIST_ID}"/></sourceDesc></fileDesc></teiHeader>'))
-    top = _fixed(files, 0, [XML_DECLARATION, f'<TEI xmlns="{TEI_NS}" xmlns:xi="{XINCLUDE_NS}">', header,
-                            '<standOff type="feature-declarations">'])
-    middle = _fixed(names, 2, ["</standOff>", '<standOff type="timestamps"><timeline unit="s">'])
-    body = _fixed(names, 4, ["</timeline></standOff>", "<text><body><div>"])
-    bottom = _fixed(names, 6, ["</div></body></text>", "</TEI>"])
-    zero = F.lit(0)
-    fs = _rows(declarations.join(names, "transcript_id"), 1, F.col("fs_pos"), zero, zero, F.concat(
+    frame = {0: [XML_DECLARATION, f'<TEI xmlns="{TEI_NS}" xmlns:xi="{XINCLUDE_NS}">', header,
+                 '<standOff type="feature-declarations">'],
+             2: ["</standOff>", '<standOff type="timestamps"><timeline unit="s">'],
+             4: ["</timeline></standOff>", "<text><body><div>"],
+             6: ["</div></body></text>", "</TEI>"]}
+
+    def line(section: int, k1: Column, k2: int, text: Column | str, tally: str | None, at: Column) -> Column:
+        return F.struct(F.lit(section).alias("_s"), k1.cast("long").alias("_k1"), F.lit(k2).alias("_k2"),
+                        F.lit(0).cast("long").alias("_k3"), (F.lit(text) if isinstance(text, str) else text).alias("text"),
+                        F.lit(tally).cast("string").alias("tally"), at.cast("long").alias("_at"))
+
+    fs = _rows(declarations, 1, F.col("fs_pos"), F.concat(
         F.lit("<fs"), attrs(("xml:id", F.col("fs_id"))), F.lit("><f"), attrs(("name", F.col("category"))),
         F.lit("><fs"), attrs(("feats", F.col("feats"))), F.lit("/></f></fs>")), "fs")
-    when = _rows(timeline.join(names, "transcript_id"), 3,
-                 F.substring_index("time_id", "_", -1).cast("long"), zero, zero,
-                 F.concat(F.lit("<when"), attrs(("xml:id", F.col("time_id")), ("absolute", F.col("absolute"))),
-                          F.lit("/>")), "when")
-    utts = utterances.join(names, "transcript_id")
+    when = _rows(timeline, 3, F.substring_index("time_id", "_", -1).cast("long"), F.concat(
+        F.lit("<when"), attrs(("xml:id", F.col("time_id")), ("absolute", F.col("absolute"))), F.lit("/>")), "when")
+    # The first utterance also brings the lines that every file has.
     who = F.concat(F.lit("#spk_"), F.col("speaker_id").cast("string"))
-    u_open = _rows(utts, 5, F.col("utt_no"), zero, zero, F.concat(
-        F.lit("<u"), attrs(("who", who), ("start", F.col("start_ref")), ("end", F.col("end_ref"))), F.lit(">")), "u")
-    u_close = _rows(utts, 5, F.col("utt_no"), F.lit(2), zero, F.lit("</u>"), None)
-    node_rows = _rows(nodes.join(names, "transcript_id"), 5, F.col("utt_no"), F.lit(1), F.col("token_pos"),
-                      node_element(F.col("kind")), "node")
-    parts = [top, fs, middle, when, body, u_open, node_rows, u_close, bottom]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    opening = F.concat(F.lit("<u"), attrs(("who", who), ("start", F.col("start_ref")), ("end", F.col("end_ref"))), F.lit(">"))
+    own = F.array(line(5, F.col("utt_no"), 0, opening, "u", F.col("first_pos")),
+                  line(5, F.col("utt_no"), 2, "</u>", None, F.col("last_pos")))
+    fixed = F.array(*[line(section, F.lit(i), 0, text, None, F.lit(0))
+                      for section, lines in frame.items() for i, text in enumerate(lines)])
+    utts = utterances.select("transcript_id", F.inline(F.when(F.col("utt_no") == 0, F.concat(fixed, own)).otherwise(own)))
+    node_rows = _rows(nodes, 5, F.col("utt_no"), node_element(F.col("kind")), "node", k2=1, k3=F.col("token_pos"))
+    return fs.unionByName(when).unionByName(utts).unionByName(node_rows)
+
+
+def transcript_title(transcript_id: Column) -> Column:
+    """The title of a transcript's file."""
+    return F.concat(F.lit("Transcript: Transcript_"), transcript_id.cast("string"))
 
 
 def personography_lines(profiles: DataFrame, file_name: str) -> DataFrame:

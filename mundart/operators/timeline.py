@@ -45,11 +45,13 @@ def anchored_tokens(segmented: DataFrame, timeline: DataFrame) -> DataFrame:
 
 
 def anchored_utterances(anchored: DataFrame) -> DataFrame:
-    """Utterance pointers: the start of its first token and the end of its last."""
+    """Utterance pointers, the start of its first token and the end of its last, and where these tokens stand."""
     return anchored.groupBy("transcript_id", "utt_no").agg(
         F.first("speaker_id").alias("speaker_id"),
         F.min_by("start_ref", "token_pos").alias("start_ref"),
         F.max_by("end_ref", "token_pos").alias("end_ref"),
+        F.min("token_pos").alias("first_pos"),
+        F.max("token_pos").alias("last_pos"),
     )
 
 

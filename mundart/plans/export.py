@@ -37,6 +37,8 @@ TAXONOMY_FILE = "taxonomy.xml"
 SPEAKER_FILE = "speakers.xml"
 VERTICAL_FILE = "corpus.vert"
 PROJECT = "Annotated speech corpus"
+# A transcript with more tokens is written by several tasks.
+PIECE_TOKENS = 500_000
 
 
 def _run_write(stats: DataFrame, out_dir: str, label: str) -> DataFrame:
@@ -70,27 +72,33 @@ def export_personography(corpus: Corpus, out_dir: str) -> DataFrame:
 
 
 def transcript_files(corpus: Corpus) -> DataFrame:
-    """``transcript_id, file_name, title`` of every transcript with a timed token."""
+    """``transcript_id, file_name`` of every transcript with a timed token."""
     ids = corpus.timed.select("transcript_id").distinct()
-    n = F.col("transcript_id").cast("string")
-    return ids.select("transcript_id", F.concat(F.lit("transcript_"), n, F.lit(".xml")).alias("file_name"),
-                      F.concat(F.lit("Transcript: Transcript_"), n).alias("title"))
+    return ids.select("transcript_id", vt.transcript_file(F.col("transcript_id")).alias("file_name"))
 
 
-def export_tei_transcripts(corpus: Corpus, out_dir: str, speaker_file: str = SPEAKER_FILE,
-                           project: str = PROJECT) -> DataFrame:
-    """Write ``transcript_N.xml`` per transcript; return one row of counts per written file."""
-    files = transcript_files(corpus)
+def export_tei_transcripts(corpus: Corpus, out_dir: str, speaker_file: str = SPEAKER_FILE, project: str = PROJECT,
+                           piece_tokens: int = PIECE_TOKENS) -> DataFrame:
+    """Write ``transcript_N.xml`` per transcript; return one row of counts per written file.
+
+    The file of a transcript with more than ``piece_tokens`` tokens is written
+    in pieces of about as many lines, by several tasks.
+    """
     nodes = corpus.timed_nodes.join(corpus.annotation_refs.select("token_id", "ana"), "token_id", "left")
     utts = tl.anchored_utterances(corpus.anchored)
-    fragments = tei.transcript_fragments(files, corpus.feature_declarations, corpus.timeline, utts, nodes,
-                                         speaker_file, project)
-    stats = _run_write(write_documents(fragments, out_dir, "file_name", ["_s", "_k1", "_k2", "_k3"],
-                                       tally=F.col("tally")), out_dir, "transcripts")
-    n = F.regexp_extract("file_name", r"^transcript_(-?[0-9]+)\.xml$", 1)
+    fragments = tei.transcript_fragments(corpus.feature_declarations, corpus.timeline, utts, nodes, speaker_file, project)
+    long = corpus.chosen_tokens.groupBy("transcript_id").agg(F.count(F.lit(1)).alias("_n")).where(
+        F.col("_n") > piece_tokens).select("transcript_id", F.lit(True).alias("_long"))
+    piece = None
+    if not long.isEmpty():
+        fragments = fragments.join(sized_broadcast(long), "transcript_id", "left")
+        piece = F.when(F.col("_long"), F.shiftleft(F.col("_s").cast("long"), 48) + F.expr(f"_at div {int(piece_tokens)}"))
+    name = vt.transcript_file(F.col("transcript_id"))
+    stats = _run_write(write_documents(fragments, out_dir, name, ["_s", "_k1", "_k2", "_k3"], tally=F.col("tally"),
+                                       piece=piece), out_dir, "transcripts")
+    number = F.regexp_extract("file_name", r"^transcript_(-?[0-9]+)\.xml$", 1).cast("long")
     return stats.select(
-        F.col("file_name").alias("file_id"), n.cast("long").alias("transcript_id"),
-        F.concat(F.lit("Transcript: Transcript_"), n).alias("title"),
+        F.col("file_name").alias("file_id"), number.alias("transcript_id"), tei.transcript_title(number).alias("title"),
         *[F.coalesce(F.col("tallies")[k], F.lit(0)).cast("long").alias(c)
           for k, c in (("u", "n_utterances"), ("node", "n_nodes"), ("fs", "n_features"), ("when", "n_times"))])
 

@@ -50,6 +50,15 @@ def test_tei_transcript_matches_hand_derived_tree(spark):
     assert canonical(written) == canonical(ET.fromstring(EXPECTED_TEI))
 
 
+def test_long_transcripts_are_written_in_pieces_with_equal_bytes(spark):
+    c = golden_corpus(spark)
+    whole, pieces = fresh_dir(spark, "whole"), fresh_dir(spark, "pieces")
+    expected = ex.export_tei_transcripts(c, whole).collect()
+    assert ex.export_tei_transcripts(c, pieces, piece_tokens=2).collect() == expected
+    with open(os.path.join(whole, "transcript_7.xml"), "rb") as a, open(os.path.join(pieces, "transcript_7.xml"), "rb") as b:
+        assert a.read() == b.read()
+
+
 def test_vertical_from_tables_is_byte_exact(spark):
     c = golden_corpus(spark)
     path = os.path.join(fresh_dir(spark, "golden-vert"), ex.VERTICAL_FILE)

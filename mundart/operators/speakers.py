@@ -6,7 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mundart.functions import strip_ws
-from mundart.session import sized_broadcast
+from mundart.session import BROADCAST_ROW_LIMIT, is_small, sized_broadcast
+
+# A speaker with more rows than this is joined apart from the others when labels are too many to broadcast.
+HOT_ROWS = 1_000_000
 
 NAME_PREFIX = "Informant"
 UNKNOWN = "UNK"
@@ -64,14 +67,29 @@ def speaker_labels(profiles: DataFrame) -> DataFrame:
     )
 
 
-def with_speaker_labels(rows: DataFrame, profiles: DataFrame, speakers: DataFrame | None = None) -> DataFrame:
+def with_speaker_labels(rows: DataFrame, profiles: DataFrame, speakers: DataFrame | None = None,
+                        limit: int = BROADCAST_ROW_LIMIT, hot_rows: int = HOT_ROWS) -> DataFrame:
     """``+ sex, age, name`` on rows with a ``speaker_id``; ``UNK`` without a profile.
 
     ``speakers`` (the speaker table, one row per speaker) bounds the number
-    of profiles, so the broadcast of the labels is proven on it.
+    of profiles, so the broadcast of the labels is proven on it. With more
+    than ``limit`` of them, speakers with over ``hot_rows`` rows are found
+    first. They are few, so their labels are broadcast and their rows stay
+    where they are; only the rows of all others are dealt out by speaker.
     """
-    labels = sized_broadcast(speaker_labels(profiles), bound=speakers)
-    joined = rows.join(labels, "speaker_id", "left")
+    labels = speaker_labels(profiles)
+    if is_small(labels if speakers is None else speakers, limit):
+        joined = rows.join(F.broadcast(labels), "speaker_id", "left")
+    else:
+        hot = rows.where("speaker_id IS NOT NULL").groupBy("speaker_id").agg(F.count(F.lit(1)).alias("_n")).where(
+            F.col("_n") > hot_rows).select("speaker_id")
+        hot = sized_broadcast(hot)
+        # A null speaker has no label and would gather in one task as well.
+        known = rows.where("speaker_id IS NOT NULL")
+        joined = (known.join(hot, "speaker_id", "left_anti").join(labels, "speaker_id", "left")
+                  .unionByName(known.join(hot, "speaker_id", "left_semi").join(
+                      sized_broadcast(labels.join(hot, "speaker_id", "left_semi")), "speaker_id", "left"))
+                  .unionByName(rows.where("speaker_id IS NULL"), allowMissingColumns=True))
     return joined.withColumns({c: F.coalesce(F.col(c), F.lit(UNKNOWN)) for c in ("sex", "age", "name")})
 
 

@@ -171,7 +171,7 @@ def dialect_variants(timed: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_tokens"), F.count_distinct("speaker_id").alias("n_speakers"))
 
 
-# Utterances are compared within stretches of this length.
+# Utterances are compared within stretches of this length; longer ones within stretches of twice, four times ... it.
 OVERLAP_BUCKET_US = 30_000_000
 
 
@@ -179,19 +179,29 @@ def speaker_overlaps(utterances: DataFrame, bucket_us: int = OVERLAP_BUCKET_US)
     """Pairs of utterances of different speakers in one transcript that share time, with its length.
 
     Utterances without a positive span overlap nothing; a null speaker equals
-    another null. Each utterance is filed under every stretch of time that it
-    touches, and a pair is kept in the stretch where its shared time starts, so
-    a transcript is never compared all against all and no pair comes twice.
+    another null. An utterance has the level whose stretches are as long as
+    itself, so it touches two of them at most, however late its end. It is filed
+    at its own level and at those of longer utterances of its transcript. A
+    pair meets at the level of its longer utterance, in the stretch where their
+    shared time starts: no transcript is compared all against all, and no pair
+    comes twice.
     """
+    def stretch(time: Column, level: Column) -> Column:
+        return F.floor(time / (F.lit(float(bucket_us)) * F.pow(F.lit(2.0), level)))
+
+    length = F.col("end_us").cast("double") - F.col("start_us")
+    level = F.greatest(F.ceil(F.log2(length / bucket_us)), F.lit(0)).cast("int")
     spans = utterances.where(F.col("end_us") > F.col("start_us")).select(
-        "transcript_id", "utt_no", "speaker_id", "start_us", "end_us")
-    first, last = F.floor(F.col("start_us") / bucket_us), F.floor((F.col("end_us") - 1) / bucket_us)
-    filed = spans.withColumn("bucket", F.explode(F.sequence(first, last)))
-    a, b = (filed.select("transcript_id", "bucket", *[F.col(c).alias(f"{c}_{side}") for c in (
-        "utt_no", "speaker_id", "start_us", "end_us")]) for side in "ab")
+        "transcript_id", "utt_no", "speaker_id", "start_us", "end_us", level.alias("level"))
+    levels = spans.select("transcript_id", F.col("level").alias("at")).distinct()
+    filed = spans.join(levels, "transcript_id").where(F.col("at") >= F.col("level")).withColumn(
+        "bucket", F.explode(F.sequence(stretch(F.col("start_us"), F.col("at")), stretch(F.col("end_us") - 1, F.col("at")))))
+    a, b = (filed.select("transcript_id", "at", "bucket", *[F.col(c).alias(f"{c}_{side}") for c in (
+        "utt_no", "speaker_id", "start_us", "end_us", "level")]) for side in "ab")
     start, end = F.greatest("start_us_a", "start_us_b"), F.least("end_us_a", "end_us_b")
-    return a.join(b, ["transcript_id", "bucket"]).where(
-        (F.col("utt_no_a") < F.col("utt_no_b")) & (start < end) & (F.floor(start / bucket_us) == F.col("bucket"))
+    return a.join(b, ["transcript_id", "at", "bucket"]).where(
+        (F.col("utt_no_a") < F.col("utt_no_b")) & (start < end) & (F.greatest("level_a", "level_b") == F.col("at"))
+        & (stretch(start, F.col("at")) == F.col("bucket"))
         & ~F.col("speaker_id_a").eqNullSafe(F.col("speaker_id_b"))).select(
         "transcript_id", F.col("utt_no_a").cast("int").alias("utt_a"), F.col("utt_no_b").cast("int").alias("utt_b"),
         F.col("speaker_id_a").alias("speaker_a"), F.col("speaker_id_b").alias("speaker_b"),

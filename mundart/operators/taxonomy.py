@@ -66,7 +66,7 @@ SELECT path, catalog_pos, seen FROM node LIMIT ALL
 """
 
 # Levels of the hierarchy that one step of the search for reached entries goes down.
-LEVELS = 4
+LEVELS = 8
 
 
 def unfold(spark: SparkSession, roots: DataFrame, resolved: DataFrame) -> DataFrame:
@@ -85,21 +85,28 @@ def unfold(spark: SparkSession, roots: DataFrame, resolved: DataFrame) -> DataFr
 def reached_entries(roots: DataFrame, resolved: DataFrame) -> DataFrame:
     """``catalog_pos`` of every entry that some path from a root leads to, each once.
 
-    A breadth-first search: entries found before are not followed again, so the
-    work grows with the edges, however many paths they make.
+    A breadth-first search, some levels at a time: an entry is followed when it
+    is first found and never again, so the work grows with the edges, however
+    many paths they make. The catalog is a small dimension: one task holds the
+    entries found, which saves a shuffle for each level.
     """
     work_root(roots.sparkSession)
-    edges = resolved.where(F.col("child_pos").isNotNull()).select(
-        F.col("parent_pos").alias("catalog_pos"), "child_pos").distinct().checkpoint()
-    reached = new = roots.select(F.col("catalog_pos").cast("int").alias("catalog_pos")).distinct().checkpoint()
-    while not new.isEmpty():
-        found = level = new
-        for _ in range(LEVELS):
-            level = level.join(edges, "catalog_pos").select(F.col("child_pos").alias("catalog_pos")).distinct()
-            found = found.unionByName(level)
-        new = found.distinct().join(reached, "catalog_pos", "left_anti").checkpoint()
-        reached = reached.unionByName(new)
-    return reached
+    children = sized_broadcast(resolved.where(F.col("child_pos").isNotNull()).groupBy(
+        F.col("parent_pos").alias("catalog_pos")).agg(F.collect_set("child_pos").alias("_children")).checkpoint())
+    reached = roots.select(F.col("catalog_pos").cast("int").alias("catalog_pos"), F.lit(0).alias("_level")).coalesce(1)
+    while True:
+        for level in range(LEVELS):
+            found = F.transform(F.coalesce("_children", F.array().cast("array<int>")),
+                                lambda child, at=level + 1: F.struct(child.alias("catalog_pos"), F.lit(at).alias("_level")))
+            own = F.array(F.struct("catalog_pos", "_level"))
+            followed = F.when(F.col("_level") == level, F.concat(own, found)).otherwise(own)
+            reached = reached.join(children, "catalog_pos", "left").select(F.inline(followed)).groupBy("catalog_pos").agg(
+                F.min("_level").alias("_level"))
+        reached = reached.checkpoint()
+        if reached.where(F.col("_level") == LEVELS).isEmpty():
+            return reached.select("catalog_pos")
+        # The last level found becomes the first to follow.
+        reached = reached.select("catalog_pos", F.when(F.col("_level") == LEVELS, 0).otherwise(-1).alias("_level"))
 
 
 def expand_taxonomy(paths: DataFrame, catalog: DataFrame) -> DataFrame:

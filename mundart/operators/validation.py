@@ -92,6 +92,12 @@ def broken_rows(t: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+def scan_unruled(t: dict[str, DataFrame]) -> None:
+    """Read every value of the tables without a rule of their own, so that a damaged one fails the check."""
+    for name in sorted(set(t) - set(RULES)):
+        t[name].write.format("noop").mode("overwrite").save()
+
+
 def rule_counts(quarantined: DataFrame) -> DataFrame:
     """Rows per (table, rule) in a quarantine table, with every known rule present."""
     spark = quarantined.sparkSession

@@ -433,6 +433,7 @@ def validate_corpus_references(spark: SparkSession, corpus_dir: str) -> DataFram
     """Count broken references and values per rule, writing the broken rows to a quarantine table."""
     c = _corpus(spark, corpus_dir)
     path = os.path.join(fresh_dir(spark, "quarantine"), "quarantine.parquet")
+    vd.scan_unruled(c.tables)
     vd.broken_rows(c.tables).write.parquet(path)
     return vd.rule_counts(spark.read.parquet(path))
 

@@ -50,12 +50,12 @@ def sized_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT, bound: Data
     tables that ``df`` was derived from.
     """
     probe = df if bound is None else bound
-    if _within_limit(probe, limit):
+    if is_small(probe, limit):
         return F.broadcast(df)
     return df
 
 
-def _within_limit(probe: DataFrame, limit: int) -> bool:
+def is_small(probe: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
     """Whether ``probe`` has at most ``limit`` rows; proven once per plan and limit for each corpus.
 
     A dimension is joined by several steps of one job; the proof is kept by the

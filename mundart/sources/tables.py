@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,19 +31,6 @@ def read_table(spark: SparkSession, corpus_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(path)
 
 
-def as_microseconds(column: Column) -> Column:
-    """Times as databases hold them, in microseconds: a number, an interval, or text such as ``01:02:03.5``.
-
-    Text may have a sign and a leading count of days (``1 day 02:00:00``).
-    """
-    text = F.trim(column.cast("string"))
-    days, hours, minutes, seconds = (F.coalesce(F.regexp_extract(text, CLOCK, i).try_cast("decimal(20,6)"), F.lit(0))
-                                     for i in (2, 3, 4, 5))
-    sign = F.when(F.regexp_extract(text, CLOCK, 1) == "-", -1).otherwise(1)
-    total = (((days * 24 + hours) * 60 + minutes) * 60 + seconds) * 1_000_000 * sign
-    return F.when(F.regexp_like(text, F.lit(CLOCK)), total.cast("long")).otherwise(text.try_cast("long"))
-
-
 # Times as timelines print them: 0:00:01.500000, or -1 day, 23:59:59.990000 for a time before 0.
 CLOCK_TEXT = r"^(?:(-?\d{1,8}) days?, )?(\d{1,4}):([0-5]\d):([0-5]\d)(?:\.(\d{1,6}))?\z"
 
@@ -65,6 +53,23 @@ def stored_time(column: Column, kind: str) -> Column:
     return F.when(F.regexp_like(text, F.lit(CLOCK_TEXT)), total)
 
 
+def as_microseconds(column: Column, kind: str = "string") -> Column:
+    """Times as databases hold them, in microseconds: all that ``stored_time`` reads, and further text.
+
+    Further text is a number of microseconds, or a clock time with a sign or a
+    leading count of days (``1 day 02:00:00``).
+    """
+    if kind.startswith("interval"):
+        return stored_time(column, kind)
+    text = F.trim(column.cast("string"))
+    days, hours, minutes, seconds = (F.coalesce(F.regexp_extract(text, CLOCK, i).try_cast("decimal(20,6)"), F.lit(0))
+                                     for i in (2, 3, 4, 5))
+    sign = F.when(F.regexp_extract(text, CLOCK, 1) == "-", -1).otherwise(1)
+    total = (((days * 24 + hours) * 60 + minutes) * 60 + seconds) * 1_000_000 * sign
+    return F.coalesce(stored_time(text, "string"), F.when(F.regexp_like(text, F.lit(CLOCK)), total.cast("long")),
+                      text.try_cast("long"))
+
+
 def import_speech_events(source: DataFrame) -> DataFrame:
     """Speech events from the columns ``id, start_time, end_time`` of the database that holds them.
 
@@ -87,27 +92,34 @@ def read_corpus_tables(spark: SparkSession, corpus_dir: str) -> dict[str, DataFr
     return {name: read_table(spark, corpus_dir, name) for name in TABLES}
 
 
+def key_ranges(key: str, starts: Sequence[int]) -> list[str]:
+    """SQL conditions that cut a table at the ids ``starts``; every row meets exactly one, a null id the first."""
+    cuts = sorted(set(starts))[1:]
+    if not cuts:
+        return ["1 = 1"]
+    between = [f"{key} >= {low} AND {key} < {high}" for low, high in zip(cuts, cuts[1:])]
+    return [f"{key} < {cuts[0]} OR {key} IS NULL", *between, f"{key} >= {cuts[-1]}"]
+
+
 def read_table_jdbc(spark: SparkSession, url: str, name: str, properties: dict[str, str],
                     partitions: int | None = None) -> DataFrame:
     """One corpus table from a database, read in parallel ranges of its first (id) column.
 
-    The id range is asked of the database first (one row), then Spark reads
-    ``partitions`` ranges of it in parallel; filters on the result are pushed
-    into each range's query. Columns are cast to the fixed schema; times may be
-    stored as intervals or as text.
+    The database first cuts the ids into ``partitions`` ranges with equal
+    numbers of rows, so that gaps in the ids leave no task idle; filters on the
+    result are pushed into each range's query. Columns are cast to the fixed
+    schema; times may be stored as intervals or as text.
     """
     schema = TABLES[name]
     key = schema.fieldNames()[0]
-    bounds = spark.read.jdbc(url, f"(SELECT MIN({key}) AS lo, MAX({key}) AS hi FROM {name}) bounds",
-                             properties=properties).first()
-    if bounds is None or bounds[0] is None:
-        raw = spark.read.jdbc(url, name, properties=properties)
-    else:
-        n = int(partitions or spark.sparkContext.defaultParallelism)
-        raw = spark.read.jdbc(url, name, column=key, lowerBound=int(bounds[0]), upperBound=int(bounds[1]) + 1,
-                              numPartitions=n, properties=properties)
-    return raw.select(*[(as_microseconds(F.col(f.name)) if f.name.endswith("_us") else F.col(f.name).cast(f.dataType))
-                        .alias(f.name) for f in schema.fields])
+    n = int(partitions or spark.sparkContext.defaultParallelism)
+    starts = spark.read.jdbc(url, f"(SELECT MIN({key}) AS start_id FROM (SELECT {key}, NTILE({n}) OVER (ORDER BY {key}) "
+                                  f"AS part FROM {name} WHERE {key} IS NOT NULL) cut GROUP BY part) starts",
+                             properties=properties)
+    raw = spark.read.jdbc(url, name, predicates=key_ranges(key, [int(r[0]) for r in starts.collect()]), properties=properties)
+    kinds = dict(raw.dtypes)
+    return raw.select(*[(as_microseconds(F.col(f.name), kinds[f.name]) if f.name.endswith("_us")
+                         else F.col(f.name).cast(f.dataType)).alias(f.name) for f in schema.fields])
 
 
 def read_corpus_tables_jdbc(spark: SparkSession, url: str, properties: dict[str, str],

@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 from mundart.functions.text import xml_text
 from mundart.operators import summaries as sm
 from mundart.operators import taxonomy as tx
+from mundart.operators.speakers import with_speaker_labels
 from mundart.schemas import TABLES
 from mundart.session import forget_sizes, fresh_dir, sized_broadcast
 from mundart.sinks.lines import join_parts, write_lines
 from mundart.sources import tei
 from mundart.sources.catalog import read_tag_catalog
 from mundart.sources.lines import read_lines
-from mundart.sources.tables import as_microseconds, import_speech_events, read_table
+from mundart.sources.tables import as_microseconds, import_speech_events, key_ranges, read_table
 
 
 def write(path: str, text: str) -> str:
@@ -76,7 +77,8 @@ def test_a_table_without_a_column_is_refused(spark):
 
 def test_times_are_read_from_numbers_intervals_and_text(spark):
     rows = [("5", 5), ("00:00:01.5", 1_500_000), ("-01:00:00", -3_600_000_000), ("1 day 00:00:02", 86_402_000_000),
-            ("2 days 10:00:00.000001", 208_800_000_001), ("soon", None), (None, None)]
+            ("2 days 10:00:00.000001", 208_800_000_001), ("soon", None), (None, None),
+            ("-1 day, 23:59:59.99", -10_000)]
     df = spark.createDataFrame(rows, "value string, expected long")
     assert df.where(~as_microseconds(F.col("value")).eqNullSafe(F.col("expected"))).count() == 0
     spans = spark.sql("SELECT INTERVAL '1 02:03:04.5' DAY TO SECOND AS value")
@@ -184,6 +186,35 @@ def test_overlaps_match_all_pairs(spark):
     assert len(rows) == len(expected) and set(rows) == expected
 
 
+def test_one_damaged_end_time_overlaps_all_later_speech(spark):
+    spans = [(1, u, u % 3, 40_000_000 * u, 40_000_000 * u + 50_000_000) for u in range(50)]
+    spans[2] = (1, 2, 9, 80_000_000, 9_000_000_000_000_000_000)
+    df = spark.createDataFrame(spans, "transcript_id long, utt_no int, speaker_id long, start_us long, end_us long")
+    expected = {(a[1], b[1], min(a[4], b[4]) - max(a[3], b[3])) for a in spans for b in spans
+                if a[1] < b[1] and a[2] != b[2] and max(a[3], b[3]) < min(a[4], b[4])}
+    assert {(r.utt_a, r.utt_b, r.overlap_us) for r in sm.speaker_overlaps(df).collect()} == expected
+
+
+def test_a_speaker_with_half_of_all_rows_is_spread_over_tasks(spark):
+    rows = spark.range(4000).select("id", F.when(F.col("id") % 2 == 0, 7).when(F.col("id") % 5 == 0, F.lit(None)).otherwise(
+        F.col("id")).cast("long").alias("speaker_id")).repartition(6)
+    profiles = spark.range(3000).select(F.col("id").alias("speaker_id"), F.lit("male").alias("sex"), F.lit("").alias("age"),
+                                        F.concat(F.lit("Informant "), "id").alias("name"))
+    few = with_speaker_labels(rows, profiles)
+    many = with_speaker_labels(rows, profiles, limit=10, hot_rows=1000)
+    assert sorted(map(str, few.select(*many.columns).collect())) == sorted(map(str, many.collect()))
+    assert many.where("speaker_id = 7").select(F.spark_partition_id()).distinct().count() == 6
+
+
+def test_ranges_of_ids_with_gaps_hold_every_row_once(spark):
+    ids = [None, -5, 1, 1, 2, 3, 1_000_000, 1_000_001, 9_000_000_000]
+    spark.createDataFrame([(i,) for i in ids], "token_id long").createOrReplaceTempView("gappy")
+    for starts in ([], [-5], [-5, 2, 1_000_000], [1, 1, 3]):
+        counts = [spark.sql(f"SELECT token_id FROM gappy WHERE {c}").count() for c in key_ranges("token_id", starts)]
+        assert sum(counts) == len(ids) and len(counts) == max(1, len(set(starts)))
+    spark.catalog.dropTempView("gappy")
+
+
 def test_size_proofs_end_with_their_corpus(spark):
     folder = fresh_dir(spark, "grown") + "/t.parquet"
     spark.range(3).write.parquet(folder)

@@ -63,8 +63,11 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return neighbours.nearest(_table(spark, folder, "embeddings"), every=50, neighbours=5)
 
 
-def private_data_replaced(spark: SparkSession, folder: str, key: bytes = b"documents") -> DataFrame:
-    """Every document with surrogates for its personal data, and how many were put in."""
+def private_data_replaced(spark: SparkSession, folder: str, key: bytes | None = None) -> DataFrame:
+    """Every document with surrogates for its personal data, and how many were put in.
+
+    Surrogates differ from run to run unless the caller keeps a secret ``key``.
+    """
     return surrogates.with_surrogates(_table(spark, folder, "documents").select("doc_id", "text"), key, "entities")
 
 

@@ -16,7 +16,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mundart.llm.components import connected_components
@@ -57,14 +57,20 @@ def _fingerprints(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[p
     for batch in batches:
         prints = np.fromiter((fingerprint(t.as_py() or b"", shingle) for t in batch.column(1)), np.uint64,
                              batch.num_rows)
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints.view(np.int64))], ["doc_id", "print"])
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints.view(np.int64)), batch.column(2)],
+                                         ["doc_id", "print", "mark"])
+
+
+def text_mark(text: Column) -> Column:
+    """A hash that tells texts with the same ``doc_id`` apart."""
+    return F.xxhash64(text.cast("string"))
 
 
 def document_prints(docs: DataFrame, shingle: int) -> DataFrame:
-    """``doc_id`` and ``print`` (the fingerprint as a signed long) of every document; null texts are empty."""
+    """``doc_id``, ``print`` (the fingerprint as a signed long) and ``mark`` of every document; null texts are empty."""
     ship_package(docs.sparkSession)
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(
-        lambda batches: _fingerprints(batches, shingle), "doc_id long, print long")
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"), text_mark(F.col("text"))).mapInArrow(
+        lambda batches: _fingerprints(batches, shingle), "doc_id long, print long, mark long")
 
 
 def posting_masks(max_bits: int) -> list[int]:
@@ -108,8 +114,8 @@ def _links(batches: Iterator[pa.RecordBatch], max_bits: int) -> Iterator[pa.Reco
     a: list[int] = []
     b: list[int] = []
     for group in runs(batches, keys=2):
-        prints = group.column("print").to_numpy().view(np.uint64)
-        nodes = group.column("node").to_numpy()
+        nodes = group.column("print").to_numpy()
+        prints = nodes.view(np.uint64)
         for at, near in spanning_links(prints, max_bits):
             a += [int(nodes[at])] * len(near)
             b += nodes[near].tolist()
@@ -119,6 +125,22 @@ def _links(batches: Iterator[pa.RecordBatch], max_bits: int) -> Iterator[pa.Reco
     yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
 
+def _grouped(docs: DataFrame, shingle: int, max_bits: int) -> DataFrame:
+    """The rows of ``document_prints`` with ``group``, a fingerprint of theirs, and the group's smallest ``doc_id``."""
+    work_root(docs.sparkSession)
+    prints = document_prints(docs, shingle).checkpoint()
+    nodes = prints.groupBy("print").agg(F.min("doc_id").alias("smallest"))
+    keys = F.array(*[F.struct(F.lit(i).alias("list"), F.col("print").bitwiseAND(F.lit(_signed(m))).alias("key"))
+                     for i, m in enumerate(posting_masks(max_bits))])
+    postings = nodes.select(F.explode(keys).alias("k"), "print")
+    links = (postings.select("k.list", "k.key", "print").repartition("list", "key")
+             .sortWithinPartitions("list", "key").mapInArrow(lambda b: _links(b, max_bits), "a long, b long"))
+    linked = connected_components(links).withColumnRenamed("node", "print")
+    members = nodes.join(linked, "print", "left").withColumn("group", F.coalesce("component", "print"))
+    smallest = members.groupBy("group").agg(F.min("smallest").alias("component_id"))
+    return prints.join(members.select("print", "group").join(smallest, "group"), "print")
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
     """``doc_id``, ``fingerprint`` and ``component_id`` for every row of ``docs`` (``doc_id``, ``text``).
 
@@ -129,18 +151,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> Dat
     Repeated rows are returned as often as they occur; an empty table gives no
     rows; columns besides the two are ignored.
     """
-    work_root(docs.sparkSession)
-    prints = document_prints(docs, shingle).checkpoint()
-    nodes = prints.groupBy("print").agg(F.min("doc_id").alias("node"))
-    keys = F.array(*[F.struct(F.lit(i).alias("list"), F.col("print").bitwiseAND(F.lit(_signed(m))).alias("key"))
-                     for i, m in enumerate(posting_masks(max_bits))])
-    postings = nodes.where(F.col("node").isNotNull()).select(F.explode(keys).alias("k"), "print", "node")
-    links = (postings.select("k.list", "k.key", "print", "node").repartition("list", "key")
-             .sortWithinPartitions("list", "key").mapInArrow(lambda b: _links(b, max_bits), "a long, b long"))
-    groups = connected_components(links)
-    labels = nodes.join(groups, "node", "left").select(
-        "print", F.coalesce("component", "node").alias("component_id"))
-    return prints.join(labels, "print").select(
+    return _grouped(docs, shingle, max_bits).select(
         "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
 
 
@@ -151,10 +162,15 @@ def _signed(bits: int) -> int:
 def drop_near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
     """``docs`` with one document of each group of near-duplicates, the one with the smallest ``doc_id``.
 
-    Of rows that repeat this ``doc_id`` one stays; rows without an id cannot
-    be told apart and all stay. All columns are kept.
+    Ids need not be unique: different texts with one ``doc_id`` are each judged
+    by their own group. Of repeated rows one stays; rows without an id cannot be
+    told apart and all stay. All columns are kept; null and empty texts make one
+    group, and an empty table gives no rows.
     """
-    found = near_duplicates(docs, shingle, max_bits)
-    others = found.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    named = docs.where(F.col("doc_id").isNotNull()).join(others, "doc_id", "left_anti").dropDuplicates(["doc_id"])
-    return named.select(*docs.columns).unionAll(docs.where(F.col("doc_id").isNull()))
+    named = _grouped(docs, shingle, max_bits).where("doc_id IS NOT NULL")
+    chosen = named.groupBy("group").agg(F.min(F.struct("doc_id", "mark")).alias("first")).select(
+        F.col("first.doc_id").alias("id"), F.col("first.mark").alias("mark"))
+    rows = docs.select(F.struct(*docs.columns).alias("document"), F.col("doc_id").cast("long").alias("id"),
+                       text_mark(F.col("text")).alias("mark"))
+    kept = rows.join(chosen, ["id", "mark"]).dropDuplicates(["id", "mark"])
+    return kept.select("document.*").unionAll(docs.where(F.col("doc_id").isNull()))

@@ -1,8 +1,8 @@
 """Replace personal data in texts by keyed surrogates of the same type and format.
 
 E-mail addresses, phone numbers, IP addresses, card numbers, account numbers,
-secrets and names after a form of address are detected by pattern, and so is
-every other mention of such a name in the same text. A surrogate
+secrets and names after a form of address or with a common first name are
+detected by pattern, and so is every other mention of such a name in the same text. A surrogate
 is a keyed permutation of all values of the same format: digits stay digits,
 vowels stay vowels and consonants stay consonants of the same script and case
 (letters of other scripts stay as they are), and a listed first name becomes
@@ -17,6 +17,7 @@ from __future__ import annotations
 import hashlib
 import hmac
 import re
+import secrets
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -32,6 +33,12 @@ CAPITALS = "A-ZÀ-ÞΑ-ΩА-Я"
 # A capitalized word, or several with hyphens, that is no title itself.
 NAME = (rf"(?!(?:{'|'.join(sorted({t.rstrip('.') for t in TITLES} - {'M'}))})\b)"
         rf"(?:[OD]['’])?[{CAPITALS}][^\W\d_]+(?:-[{CAPITALS}][^\W\d_]+)*")
+FIRST_NAMES = {
+    "female": "Anna Maria Laura Julia Sarah Emma Sophie Claire Marie Lucia Carmen Elena Ingrid Helga Mary Susan".split(),
+    "male": "Peter Thomas Michael David James John Paul Pierre Louis Carlos Miguel Juan Hans Karl Robert Daniel".split(),
+}
+# A first name of the lists before a further name needs no title.
+FIRST_NAME = "|".join(n for names in FIRST_NAMES.values() for n in names)
 # Order matters: earlier patterns win where two would match.
 PATTERNS = {
     "email": r"(?<![\w.+-])[\w.+-]*\w@[\w-]+(?:\.[\w-]+)*\.[A-Za-z]{2,}",
@@ -40,18 +47,22 @@ PATTERNS = {
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "card": r"(?<![\d.-])(?:\d[ -]?){12,18}\d(?![\d-])",
-    # With a country code; with a leading 0, but no date; Spanish numbers; any other number in three groups.
+    # With a country code; with a leading 0, but no date; Spanish numbers; with an area code in brackets; in three
+    # groups with hyphens or points, or with blanks after a word for telephone. Other digits with blanks are just numbers.
     "phone": r"(?<![\w+])\+\d(?:[ ./()-]{0,2}\d){7,14}(?![\w-])"
              r"|(?<![\w+.,/-])(?!\d\d[./-]\d\d[./-](?:19|20)\d\d(?!\d))\(?0[1-9](?:[ ./()-]{0,2}\d){7,10}(?![\w-])"
              r"|(?<![\w+.,/-])[6-9](?:\d[ .-]\d{3}|\d\d[ .-]\d\d)[ .-]\d\d[ .-]\d\d(?![\w-])"
-             r"|(?<![\w+])(?:\(\d{2,5}\)[ .-]?|\d{2,5}[ .-])\d{3,4}[ .-]\d{3,4}(?![\w-])",
+             r"|(?<![\w+])(?:\(\d{2,5}\)[ .-]?\d{3,4}[ .-]|\d{2,5}[.-]\d{3,4}[.-])\d{3,4}(?![\w-])"
+             r"|(?:(?<=[Tt]el\. )|(?<=[Tt]el: )|(?<=[Pp]hone )|(?<=[Pp]hone: )|(?<=[Cc]all )|(?<=[Tt]elefon ))"
+             r"\d{2,5} \d{3,4} \d{3,4}(?![\w-])",
     "ipv6": r"(?<![\w:.])(?=[A-Fa-f:]*\d)(?:(?:HEX:){7}HEX|(?:HEX:){1,7}(?::HEX){1,6}|(?:HEX:){2,7}:)(?![\w:])".replace(
         "HEX", "[0-9A-Fa-f]{1,4}"),
-    "name": rf"(?=[{CAPITALS}])(?:{'|'.join(rf'(?<=\b{re.escape(t)} )' for t in TITLES)}){NAME}(?: {NAME})?",
+    "name": rf"(?=[{CAPITALS}])(?:{'|'.join(rf'(?<=\b{re.escape(t)} )' for t in TITLES)}){NAME}(?: {NAME})?"
+            rf"|\b(?:{FIRST_NAME}) {NAME}",
 }
 ENTITY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
 # A text without any of these characters or words holds no entity.
-HINT = re.compile(rf"[\d@]|::|\b(?:{'|'.join(map(re.escape, TITLES))}) ")
+HINT = re.compile(rf"[\d@]|::|\b(?:{'|'.join(map(re.escape, TITLES))}) |\b(?:{FIRST_NAME}) [{CAPITALS}]")
 # The parts of a name.
 PART = re.compile(r"[^\W\d_]+")
 # Words that may follow a title without being a name, as in "He saw the Dr. The next day"; elsewhere they stay.
@@ -61,10 +72,6 @@ COMMON = frozenset("I He She It We You They The A An In On At And But Then This
 # What a national phone number begins with, which shows its format, stays.
 PHONE_START = re.compile(r"\(?(?:0\d|\d)")
 
-FIRST_NAMES = {
-    "female": "Anna Maria Laura Julia Sarah Emma Sophie Claire Marie Lucia Carmen Elena Ingrid Helga Mary Susan".split(),
-    "male": "Peter Thomas Michael David James John Paul Pierre Louis Carlos Miguel Juan Hans Karl Robert Daniel".split(),
-}
 # Letters that may stand for one another, by script, kind and case.
 LETTERS = ["aeiou", "bcdfghjklmnpqrstvwxyz", "àâäáèéêëìíîïòóôöùúûü", "αεηιουω", "βγδζθκλμνξπρστφχψ",
            "аеиоуыэюя", "бвгджзйклмнпрстфхцчшщ"]
@@ -251,13 +258,19 @@ def _replaced(batches: Iterator[pa.RecordBatch], key: bytes, count: str | None)
         yield pa.RecordBatch.from_arrays(columns, names)
 
 
-def with_surrogates(docs: DataFrame, key: bytes, count: str | None = None) -> DataFrame:
+def with_surrogates(docs: DataFrame, key: bytes | None = None, count: str | None = None) -> DataFrame:
     """``docs`` with personal data in ``text`` replaced; ``count`` names a new column for the number of replacements.
 
-    All rows and other columns stay as they are; null texts stay null. If two
-    values of the corpus would share a surrogate, this fails before any text is
-    replaced; another key draws all surrogates anew.
+    Who knows ``key`` can turn surrogates back, so it must be kept secret; the
+    same key gives the same surrogates in every run. Without one, a key is drawn
+    for this call and forgotten.
+
+    All rows and other columns stay as they are, repeated rows too; null and
+    empty texts stay so, and an empty table gives no rows. If two values of the
+    corpus would share a surrogate, this fails before any text is replaced;
+    another key draws all surrogates anew.
     """
+    key = secrets.token_bytes(32) if key is None else key
     ship_package(docs.sparkSession)
     if shared := colliding_surrogates(docs, key).first():
         raise ValueError(f"{shared['values']} values of kind {shared['kind']} share a surrogate; use another key")

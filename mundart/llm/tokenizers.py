@@ -5,9 +5,11 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
+import regex
 
 # The split of a text into words before merging, as byte-level tokenizers define it.
 WORD_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -55,7 +57,21 @@ class ByteTokenizer:
 
     def ids(self, text: str) -> np.ndarray:
         """Ids of a text, special strings in it taken as their tokens."""
-        return _encoding(self).encode_to_numpy(text, allowed_special="all")
+        try:
+            return _encoding(self).encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            # The encoder cannot split a run of several 100,000 blanks itself.
+            return np.fromiter(self._ids_by_word(text), np.uint32)
+
+    def _ids_by_word(self, text: str) -> Iterator[int]:
+        encoding = _encoding(self)
+        parts = regex.split(f"({'|'.join(map(regex.escape, self.special))})", text) if self.special else [text]
+        for part in parts:
+            if part in self.special:
+                yield self.special[part]
+            else:
+                for word in regex.finditer(WORD_PATTERN, part):
+                    yield from encoding._encode_single_piece(word[0].encode())
 
 
 @lru_cache(maxsize=2)

@@ -86,9 +86,23 @@ def test_one_of_each_group_stays(spark):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_different_texts_with_one_id_both_stay(spark):
+    texts = [(7, prose(1, 80)), (7, prose(2, 90)), (7, prose(2, 90)), (8, prose(1, 80)), (9, prose(4, 70)), (None, "x")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    assert sorted(map(str, simhash.drop_near_duplicates(docs).collect())) == sorted(
+        map(str, docs.where("doc_id IS NULL OR doc_id <> 8").distinct().collect()))
+
+
 # --- tokens and packing --------------------------------------------------------------------
 
 
+def test_extreme_texts_have_the_ids_of_the_tokenizers_library(tokenizer):
+    from tokenizers import Tokenizer
+    reference = Tokenizer.from_file(tokenizer_path("byte_bpe_50k.json"))
+    for text in ["a " + " " * 2_000_000 + "b<|endoftext|>don't", "ab" * 500_000, "\n" * 1_000_000, *map(str, ODD_TEXTS)]:
+        assert tokenizer.ids(text).tolist() == reference.encode(text, add_special_tokens=False).ids
+
+
 def test_token_counts_equal_the_encoder(spark, tokenizer):
     texts = ODD_TEXTS + ["a<|endoftext|> b", "don't  STOP\n\n now", "12 345!!??", "x" * 3000, "日本語 🎉🎉", " " * 99,
                          "ab " * 40_000]

@@ -201,6 +201,25 @@ def test_distinct_values_stay_distinct_over_a_corpus(spark):
     assert rows[3].entities == 4
 
 
+def test_numbers_in_prose_are_no_phone_numbers():
+    # Numbers made up for the test.
+    for text in ("In 2019 2020 2021 sales rose.", "See pages 123 456 789 there."):
+        assert surrogates.replaced(text, KEY) == (text, [])
+    for text in ("Call 030 555 7713 now", "tel: 555 777 1234", "(017) 555-7713", "555-777-1234"):
+        assert surrogates.replaced(text, KEY)[1], text
+
+
+def test_a_first_name_shows_a_name_without_title():
+    text, found = surrogates.replaced("My name is Anna Keller. Keller is a common name, and Anna went home.", KEY)
+    assert "Keller" not in text and "Anna" not in text and len(found) == 3
+
+
+def test_surrogates_depend_on_a_secret_key(spark):
+    docs = spark.createDataFrame([(1, "Write to ann@example.org")], "doc_id long, text string")
+    runs = [surrogates.with_surrogates(docs, key).first().text for key in (None, None, KEY, KEY)]
+    assert runs[0] != runs[1] and runs[2] == runs[3] and len(set(runs)) == 3
+
+
 def test_shared_surrogates_are_refused(spark, monkeypatch):
     docs = table(spark, ["1@x.org", "2@x.org"])
     shared = spark.createDataFrame([("email", "3@y.org", 2)], "kind string, surrogate string, values long")

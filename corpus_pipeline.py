@@ -30,8 +30,8 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -
 
 
 def without_private_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents with surrogates for personal data; their length in characters is counted anew."""
-    replaced = surrogates.with_surrogates(docs, key=b"documents")
+    """Documents with surrogates for personal data, drawn anew in each run; their length in characters is counted anew."""
+    replaced = surrogates.with_surrogates(docs)
     length = F.length("text").cast(docs.schema["n_chars"].dataType)
     return replaced.withColumn("n_chars", length).select(*docs.columns)
 

@@ -96,8 +96,9 @@ def reached_entries(roots: DataFrame, resolved: DataFrame) -> DataFrame:
     reached = roots.select(F.col("catalog_pos").cast("int").alias("catalog_pos"), F.lit(0).alias("_level")).coalesce(1)
     while True:
         for level in range(LEVELS):
+            below = F.lit(level + 1).alias("_level")
             found = F.transform(F.coalesce("_children", F.array().cast("array<int>")),
-                                lambda child, at=level + 1: F.struct(child.alias("catalog_pos"), F.lit(at).alias("_level")))
+                                lambda child: F.struct(child.alias("catalog_pos"), below))
             own = F.array(F.struct("catalog_pos", "_level"))
             followed = F.when(F.col("_level") == level, F.concat(own, found)).otherwise(own)
             reached = reached.join(children, "catalog_pos", "left").select(F.inline(followed)).groupBy("catalog_pos").agg(

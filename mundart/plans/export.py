@@ -23,7 +23,7 @@ from mundart.operators import speakers as spk
 from mundart.operators import tei
 from mundart.operators import timeline as tl
 from mundart.operators import vertical as vt
-from mundart.sinks.documents import write_documents
+from mundart.sinks.documents import document_digests, write_documents
 from mundart.session import sized_broadcast, work_root
 from mundart.sinks import snapshots as snapshots_out
 from mundart.sinks import subtitles as subtitles_out
@@ -37,6 +37,8 @@ TAXONOMY_FILE = "taxonomy.xml"
 SPEAKER_FILE = "speakers.xml"
 VERTICAL_FILE = "corpus.vert"
 PROJECT = "Annotated speech corpus"
+TRANSCRIPT_FILE = r"^transcript_(-?[0-9]+)\.xml$"
+FRAGMENT_ORDER = ["_s", "_k1", "_k2", "_k3"]
 # A transcript with more tokens is written by several tasks.
 PIECE_TOKENS = 500_000
 
@@ -77,6 +79,13 @@ def transcript_files(corpus: Corpus) -> DataFrame:
     return ids.select("transcript_id", vt.transcript_file(F.col("transcript_id")).alias("file_name"))
 
 
+def transcript_fragments(corpus: Corpus, speaker_file: str, project: str) -> DataFrame:
+    """The lines of all transcript files, placed by ``transcript_id`` and FRAGMENT_ORDER."""
+    nodes = corpus.timed_nodes.join(corpus.annotation_refs.select("token_id", "ana"), "token_id", "left")
+    utts = tl.anchored_utterances(corpus.anchored)
+    return tei.transcript_fragments(corpus.feature_declarations, corpus.timeline, utts, nodes, speaker_file, project)
+
+
 def export_tei_transcripts(corpus: Corpus, out_dir: str, speaker_file: str = SPEAKER_FILE, project: str = PROJECT,
                            piece_tokens: int = PIECE_TOKENS) -> DataFrame:
     """Write ``transcript_N.xml`` per transcript; return one row of counts per written file.
@@ -84,9 +93,7 @@ def export_tei_transcripts(corpus: Corpus, out_dir: str, speaker_file: str = SPE
     The file of a transcript with more than ``piece_tokens`` tokens is written
     in pieces of about as many lines, by several tasks.
     """
-    nodes = corpus.timed_nodes.join(corpus.annotation_refs.select("token_id", "ana"), "token_id", "left")
-    utts = tl.anchored_utterances(corpus.anchored)
-    fragments = tei.transcript_fragments(corpus.feature_declarations, corpus.timeline, utts, nodes, speaker_file, project)
+    fragments = transcript_fragments(corpus, speaker_file, project)
     long = corpus.chosen_tokens.groupBy("transcript_id").agg(F.count(F.lit(1)).alias("_n")).where(
         F.col("_n") > piece_tokens).select("transcript_id", F.lit(True).alias("_long"))
     piece = None
@@ -94,15 +101,33 @@ def export_tei_transcripts(corpus: Corpus, out_dir: str, speaker_file: str = SPE
         fragments = fragments.join(sized_broadcast(long), "transcript_id", "left")
         piece = F.when(F.col("_long"), F.shiftleft(F.col("_s").cast("long"), 48) + F.expr(f"_at div {int(piece_tokens)}"))
     name = vt.transcript_file(F.col("transcript_id"))
-    stats = _run_write(write_documents(fragments, out_dir, name, ["_s", "_k1", "_k2", "_k3"], tally=F.col("tally"),
+    stats = _run_write(write_documents(fragments, out_dir, name, FRAGMENT_ORDER, tally=F.col("tally"),
                                        piece=piece), out_dir, "transcripts")
-    number = F.regexp_extract("file_name", r"^transcript_(-?[0-9]+)\.xml$", 1).cast("long")
+    number = F.regexp_extract("file_name", TRANSCRIPT_FILE, 1).cast("long")
     return stats.select(
         F.col("file_name").alias("file_id"), number.alias("transcript_id"), tei.transcript_title(number).alias("title"),
         *[F.coalesce(F.col("tallies")[k], F.lit(0)).cast("long").alias(c)
           for k, c in (("u", "n_utterances"), ("node", "n_nodes"), ("fs", "n_features"), ("when", "n_times"))])
 
 
+def report_outdated_tei(corpus: Corpus, tei_dir: str, speaker_file: str = SPEAKER_FILE, project: str = PROJECT) -> DataFrame:
+    """How the transcript files of ``tei_dir`` compare with what an export would write now; no file is touched.
+
+    One row per file that the folder holds or an export would write:
+    ``file_id`` and ``status``, the first that applies of ``orphaned`` (an
+    export would write no such file), ``missing``, ``damaged`` (not
+    well-formed), ``outdated`` (other content) and ``current``. Files are
+    compared by digests that tasks compute while they stream the lines.
+    """
+    due = document_digests(transcript_fragments(corpus, speaker_file, project), vt.transcript_file(F.col("transcript_id")),
+                           FRAGMENT_ORDER).withColumnsRenamed({"file_name": "file_id", "digest": "due"})
+    held = tei_in.parse_xml_files(corpus.spark, tei_dir, set(), exclude=speaker_file).where(
+        F.col("file_id").rlike(TRANSCRIPT_FILE)).select("file_id", "is_error", "digest")
+    status = (F.when(F.col("due").isNull(), "orphaned").when(F.col("is_error").isNull(), "missing")
+              .when(F.col("is_error"), "damaged").when(F.col("digest") != F.col("due"), "outdated").otherwise("current"))
+    return due.join(held, "file_id", "full").select("file_id", status.alias("status"))
+
+
 def export_subtitles(corpus: Corpus, out_dir: str) -> DataFrame:
     """Write ``transcript_N.vtt`` per transcript with something to show; return the cues read back."""
     # Both the files' headers and their cues read the numbered cues.

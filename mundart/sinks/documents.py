@@ -11,6 +11,7 @@ complete, so a retried or speculative task never leaves a partial file behind.
 
 from __future__ import annotations
 
+import hashlib
 import itertools
 import shutil
 import uuid
@@ -131,3 +132,20 @@ def write_documents(fragments: DataFrame, out_dir: str, file_name: Column | str,
     joined = written.where("piece IS NOT NULL").repartition("file_name").sortWithinPartitions("file_name", "piece").mapInArrow(
         partial(_join_documents, out_dir=out_dir, parts=parts), PIECE_SCHEMA)
     return written.where("piece IS NULL").unionByName(joined).drop("piece")
+
+
+def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = (row for batch in batches for row in zip(batch.column("file_name").to_pylist(), batch.column("text").to_pylist()))
+    for name, lines in itertools.groupby(rows, key=lambda row: row[0]):
+        digest = hashlib.sha256()
+        for _, text in lines:
+            digest.update(text.encode("utf-8") + b"\n")
+        yield pa.RecordBatch.from_pydict({"file_name": [name], "digest": [digest.hexdigest()]})
+
+
+def document_digests(fragments: DataFrame, file_name: Column, order: Sequence[str]) -> DataFrame:
+    """``file_name`` and ``digest``: the SHA-256 of each file that ``write_documents`` would write, writing none."""
+    ship_package(fragments.sparkSession)
+    rows = fragments.select(file_name.alias("file_name"), *order, "text")
+    return rows.repartition("file_name").sortWithinPartitions("file_name", *order).select("file_name", "text").mapInArrow(
+        _digests, "file_name string, digest string")

@@ -44,6 +44,28 @@ def test_only_broken_snapshots_are_written_again(spark, sf0001):
     assert sorted(map(str, snapshots.read_snapshots(spark, store).collect())) == written
 
 
+def test_outdated_files_are_reported_and_left_alone(spark):
+    corpus = golden_corpus(spark)
+    out = fresh_dir(spark, "tei")
+    ex.export_tei_transcripts(corpus, out)
+    path = os.path.join(out, "transcript_7.xml")
+    fresh = content(path)
+
+    def report():
+        return {r.file_id: r.status for r in ex.report_outdated_tei(corpus, out).collect()}
+
+    assert report() == {"transcript_7.xml": "current"}
+    # Changes made for the test: another word, a cut file, a file of a transcript that the tables lack.
+    replace(path, fresh.replace(b"</w>", b"x</w>", 1))
+    replace(os.path.join(out, "transcript_8.xml"), fresh)
+    assert report() == {"transcript_7.xml": "outdated", "transcript_8.xml": "orphaned"}
+    replace(path, fresh[:-20])
+    assert report()["transcript_7.xml"] == "damaged"
+    assert content(path) == fresh[:-20]
+    os.rename(path, os.path.join(out, "transcript_7.xml.old"))
+    assert report()["transcript_7.xml"] == "missing"
+
+
 def test_whole_export_and_its_vocabulary(spark):
     corpus = golden_corpus(spark)
     expected = {r.tag_key for r in corpus.vocabulary.collect()}

@@ -20,6 +20,7 @@ import math
 from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,26 +30,32 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mundart.llm.runs import runs
-from mundart.session import ship_package, work_root
+from mundart.session import fresh_dir, ship_package, work_root
 
 # Marks around a word; neither can occur in one. A lone END is the token that ends a text, spelled as an empty word.
 START, END = "\t", "\n"
 CHARACTERS = 0x110000
 # Documents are taken together until they have this many tokens; a longer text stands alone.
-GROUP_TOKENS = 1_000_000
-# Words of the longest context.
-CONTEXT_WORDS = 2
+GROUP_TOKENS = 3_000_000
+# Words of the longest context. The tree stops earlier where no context of one length is retained.
+CONTEXT_WORDS = 3
 # How much a shorter context may weigh in a longer one, relative to the longer one's count. The best is taken.
 SHORTER_WEIGHTS = np.array([1 / 16, 1 / 4, 1.0])
 # What a context must gain over the next shorter one, in nats over all its occurrences.
 CONTEXT_GAIN = 20.0
 # Learned tokens for each bucket of hashes, and the least number of buckets as a power of two.
 BUCKET_TOKENS = 3_000_000
-BUCKET_BITS = 10
+BUCKET_BITS = 5
+# Contexts with more than this share of all tokens are judged in many buckets.
+FREQUENT = 1 / 1024
+# The mark of a context whose weight is decided from the sums of many buckets.
+ELSEWHERE = 255
+# Steps per power of ten to which probabilities are rounded where a context is judged.
+ROUNDING = 20
+# Symbols of the longest context within a word.
+SPELLING_DEPTH = 4
 # The seed of Spark's xxhash64.
 SEED = 42
-# Distinct words sent in one row.
-ROW_WORDS = 20_000
 
 
 @dataclass
@@ -103,38 +110,43 @@ def grow_tree(counts: dict[str, dict[str, int]], divergence: float, smoothing: f
     return tree
 
 
+GROUPED = ("group long, documents array<struct<doc_id:long,held_out:boolean,n_tokens:long>>, "
+           "ids binary, words binary, learned binary")
+DOCUMENT = pa.struct([("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64())])
+
+
 def _grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Documents as numbered words, and the distinct words of each group with their counts for learning.
+    """Groups of documents as numbered words, with the distinct words and how often they occur for learning.
 
-    Words are numbered within a group of documents in the order they first occur.
+    Words are numbered within a group in the order they first occur.
     """
     group = TaskContext.get().partitionId() << 32
-    end = END.encode()
-    numbers: dict[bytes, int] = {end: 0}
+    numbers: dict[bytes, int] = {END.encode(): 0}
     documents: list[tuple] = []
-    learned: list[np.ndarray] = []
+    ids: list[np.ndarray] = []
     tokens = 0
 
-    def rows() -> Iterator[pa.RecordBatch]:
-        yield _rows(group, documents, [])
-        words = list(numbers)
-        counts = np.bincount(np.concatenate([np.empty(0, np.uint32), *learned]), minlength=len(words))
-        parts = [(at, b" ".join(words[at:at + ROW_WORDS]).decode(), counts[at:at + ROW_WORDS].tolist())
-                 for at in range(0, len(words), ROW_WORDS)]
-        yield _rows(group, [], parts)
+    def whole() -> pa.RecordBatch:
+        doc_ids, held, lengths = zip(*documents, strict=True)
+        found = np.concatenate(ids)
+        learned = np.bincount(found[np.repeat(~np.array(held), lengths)], minlength=len(numbers)).astype(np.uint32)
+        docs = pa.StructArray.from_arrays(
+            [pa.array(c, f.type) for c, f in zip((doc_ids, held, lengths), DOCUMENT, strict=True)], fields=list(DOCUMENT))
+        return pa.RecordBatch.from_arrays(
+            [pa.array([group], pa.int64()), pa.ListArray.from_arrays(pa.array([0, len(docs)], pa.int32()), docs),
+             *(pa.array([x], pa.binary()) for x in (_squeezed(found), _packed(list(numbers)), _squeezed(learned)))],
+            ["group", "documents", "ids", "words", "learned"])
 
     for batch in batches:
         for doc_id, text, held in zip(*(batch.column(i).to_pylist() for i in range(3)), strict=True):
-            ids = np.array([*(numbers.setdefault(w, len(numbers)) for w in (text or b"").lower().split()), 0], np.uint32)
-            if not held:
-                learned.append(ids)
-            documents.append((doc_id, held, len(ids), _squeezed(ids)))
-            tokens += len(ids)
+            ids.append(np.array([*(numbers.setdefault(w, len(numbers)) for w in (text or b"").lower().split()), 0], np.uint32))
+            documents.append((doc_id, held, len(ids[-1])))
+            tokens += len(ids[-1])
             if tokens >= GROUP_TOKENS:
-                yield from rows()
-                group, numbers, documents, learned, tokens = group + 1, {end: 0}, [], [], 0
+                yield whole()
+                group, numbers, documents, ids, tokens = group + 1, {END.encode(): 0}, [], [], 0
     if documents:
-        yield from rows()
+        yield whole()
 
 
 def _squeezed(values: np.ndarray) -> bytes:
@@ -149,135 +161,116 @@ def _restored(data: bytes, kind: type = np.uint32) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view(kind).ravel()
 
 
-GROUPED = ("group long, doc_id long, held_out boolean, n_tokens long, ids binary, "
-           "first long, words string, learned array<long>")
+def _packed(words: list[bytes]) -> bytes:
+    joined = b" ".join(words)
+    return len(joined).to_bytes(8, "little") + pa.compress(joined, codec="zstd", asbytes=True)
 
 
-def _rows(group: int, documents: list[tuple], words: list[tuple]) -> pa.RecordBatch:
-    n, none = len(documents) + len(words), [None] * len(words)
-    doc = [list(c) + none for c in zip(*documents, strict=True)] or [none] * 4
-    sent = [[None] * len(documents) + list(c) for c in zip(*words, strict=True)] or [[None] * n] * 3
-    kinds = [pa.int64(), pa.bool_(), pa.int64(), pa.binary(), pa.int64(), pa.string(), pa.list_(pa.int64())]
-    names = [c.split()[0] for c in GROUPED.split(", ")]
-    return pa.RecordBatch.from_arrays(
-        [pa.array([group] * n, pa.int64()), *(pa.array(c, k) for c, k in zip([*doc, *sent], kinds, strict=True))], names)
+def _unpacked(data: bytes) -> list[bytes]:
+    return pa.decompress(data[8:], int.from_bytes(data[:8], "little"), codec="zstd", asbytes=True).split(b" ")
 
 
-# --- sums over all groups ------------------------------------------------------------------
+# --- questions of groups, answered in buckets over all groups ------------------------------
 
-SENT = "bucket long, group long, keys binary, sums binary"
-REPLY = "group long, level int, bucket long, answers binary"
+SENT = "bucket long, group long, parts array<binary>"
+REPLY = "group long, level int, bucket long, answers array<binary>, context long, gains array<double>, kept long"
 
 
-def _sent(group: int, keys: np.ndarray, sums: np.ndarray, bits: int) -> pa.RecordBatch:
-    """A group's sorted distinct hashes and one row or more of numbers to add up, cut into buckets by the first bits."""
-    buckets, starts = np.unique(keys >> np.uint64(64 - bits), return_index=True)
-    spans = list(itertools.pairwise([*starts.tolist(), len(keys)]))
+def _sent(group: int, buckets: np.ndarray, parts: Callable[[int, int], list[bytes]]) -> pa.RecordBatch:
+    """One row for each stretch of equal values in the sorted ``buckets``."""
+    found, starts = np.unique(buckets, return_index=True)
+    spans = itertools.pairwise([*starts.tolist(), len(buckets)])
     return pa.RecordBatch.from_arrays(
-        [pa.array(buckets.astype(np.int64)), pa.array([group] * len(spans), pa.int64()),
-         pa.array([_squeezed(np.diff(keys[a:b], prepend=np.uint64(0))) for a, b in spans], pa.binary()),
-         pa.array([_squeezed(sums[:, a:b].ravel()) for a, b in spans], pa.binary())], ["bucket", "group", "keys", "sums"])
+        [pa.array(found.astype(np.int64)), pa.array([group] * len(found), pa.int64()),
+         pa.array([parts(a, b) for a, b in spans], pa.list_(pa.binary()))], ["bucket", "group", "parts"])
 
 
-def _answered(batches: Iterator[pa.RecordBatch], level: int, answer: Callable[[np.ndarray], np.ndarray]) -> Iterator[pa.RecordBatch]:
-    """Each group's hashes of a bucket, answered from their sums over all groups."""
-    for rows in runs(batches, keys=1, at_least=1):
-        keys = [np.cumsum(_restored(k, np.uint64), dtype=np.uint64) for k in rows.column("keys").to_pylist()]
-        sums = [_restored(v, np.float64).reshape(-1, len(k)) for k, v in zip(keys, rows.column("sums").to_pylist(), strict=True)]
-        distinct, at = np.unique(np.concatenate(keys), return_inverse=True)
-        totals = np.stack([np.bincount(at, row, len(distinct)) for row in np.concatenate(sums, axis=1)])
-        parts = np.split(answer(totals)[at], np.cumsum([len(k) for k in keys])[:-1])
-        yield pa.RecordBatch.from_arrays(
-            [rows.column("group").combine_chunks(), pa.array([level] * len(parts), pa.int32()),
-             rows.column("bucket").combine_chunks(), pa.array([_squeezed(p) for p in parts], pa.binary())],
-            ["group", "level", "bucket", "answers"])
+def _reply(rows: pa.Table, level: int, lengths: list[int], answers: list[np.ndarray], kept: int = 0,
+           judged: dict[int, list[float]] | None = None) -> pa.RecordBatch:
+    """The answers of one bucket, cut by the groups that asked, and the sums of contexts that are judged elsewhere."""
+    cuts = np.cumsum(lengths)[:-1]
+    each = [list(map(_squeezed, parts)) for parts in zip(*(np.split(a, cuts) for a in answers), strict=True)]
+    judged = judged or {}
+    n, none, more = len(lengths), [None] * len(lengths), [None] * len(judged)
+    columns = [rows.column("group").to_pylist() + more, [level] * (n + len(judged)), rows.column("bucket").to_pylist() + more,
+               each + more, none + list(judged), none + list(judged.values()), [kept] + [0] * (n + len(judged) - 1)]
+    kinds = [pa.int64(), pa.int32(), pa.int64(), pa.list_(pa.binary()), pa.int64(), pa.list_(pa.float64()), pa.int64()]
+    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)],
+                                      [c.split()[0] for c in REPLY.split(", ")])
 
 
-def _over_groups(sent: DataFrame, level: int, answer: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
-    return sent.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(
-        lambda b: _answered(b, level, answer), REPLY).checkpoint()
+def _hashes(words: list[bytes]) -> np.ndarray:
+    return np.fromiter((xxhash.xxh64_intdigest(w, SEED) for w in words), np.uint64, len(words))
 
 
-def _best_weight(gains: np.ndarray) -> np.ndarray:
-    """The weight of the next shorter context with the largest gain; 0 for a context that is not retained."""
-    return np.where(gains.max(axis=0) * math.log(10) >= CONTEXT_GAIN, SHORTER_WEIGHTS[gains.argmax(axis=0)], 0.0)
+def _asked_words(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.RecordBatch]:
+    """The distinct words of each group with their counts, by their hashes."""
+    for batch in batches:
+        for group, words, learned in zip(*(batch.column(c).to_pylist() for c in ("group", "words", "learned")), strict=True):
+            words, learned = _unpacked(words), _restored(learned)
+            hashes = _hashes(words)
+            order = np.argsort(hashes, kind="stable")
+            counts, places = learned[order], order.tolist()
+            yield _sent(group, hashes[order] >> np.uint64(64 - bits), lambda a, b, words=words, counts=counts, places=places: [
+                _packed([words[i] for i in places[a:b]]), _squeezed(counts[a:b])])
+
+
+def _bucket_words(rows: pa.Table) -> tuple[list[list[bytes]], dict[bytes, int]]:
+    """The words each group asks for, and the counts of all over all groups."""
+    asked, counts = [], {}
+    for words, learned in rows.column("parts").to_pylist():
+        asked.append(_unpacked(words))
+        for word, n in zip(asked[-1], _restored(learned).tolist(), strict=True):
+            counts[word] = counts.get(word, 0) + n
+    return asked, counts
+
+
+def _answered_words(batches: Iterator[pa.RecordBatch], tree: SuffixTree) -> Iterator[pa.RecordBatch]:
+    """How often each word occurs for learning, and how probable its spelling is."""
+    chance = lru_cache(1 << 20)(lambda symbols: math.log10(tree.probability(symbols[:-1], symbols[-1])))
+    for rows in runs(batches, keys=1, at_least=1):
+        asked, counts = _bucket_words(rows)
+        spelled = {}
+        for word in counts:
+            marked = START + word.decode().strip(END) + END
+            spelled[word] = sum(chance(marked[max(0, i - tree.depth):i + 1]) for i in range(1, len(marked)))
+        words = list(itertools.chain.from_iterable(asked))
+        yield _reply(rows, 0, list(map(len, asked)), [
+            np.array([counts[w] for w in words], np.uint64), np.array([spelled[w] for w in words], np.float32)])
 
 
 # --- contexts of words ---------------------------------------------------------------------
 
 
-def _before(values: np.ndarray, first: object) -> np.ndarray:
-    """The value of the token before each token."""
-    return np.concatenate([np.array([first], values.dtype), values[:-1]])
+@dataclass(frozen=True)
+class WordModel:
+    """What turns the count and spelling of a word into its probability."""
 
+    total: int
+    distinct: int
+    discount: float
 
-def _sequences(hashes: np.ndarray, lengths: np.ndarray) -> list[np.ndarray]:
-    """Hashes of the one, two, ... words that end at each token; 0 where they would begin before the text.
+    def base(self, counts: np.ndarray) -> np.ndarray:
+        return np.log10((counts + 0.1) / (self.total + 0.1 * (self.distinct + 1)))
 
-    ``hashes`` are those of the tokens of whole texts. Each text ends with an
-    end, so the first word of the next one follows an end too.
-    """
-    offsets = np.arange(len(hashes)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    found = [hashes]
-    for words in range(1, CONTEXT_WORDS + 1):
-        mixed = (_before(found[-1], hashes[-1]) ^ np.uint64(words)) * np.uint64(0x9E3779B97F4A7C15)
-        mixed = ((mixed ^ mixed >> np.uint64(29)) + hashes) * np.uint64(0xBF58476D1CE4E5B9)
-        found.append(np.where(offsets >= words - 1, mixed ^ mixed >> np.uint64(32), np.uint64(0)))
-    return found
-
-
-def _counted(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.RecordBatch]:
-    """How often the texts to learn from hold each sequence of words of a group."""
-    for rows in runs(batches, keys=1, at_least=1):
-        documents = rows.filter(rows.column("ids").is_valid())
-        words = " ".join(rows.column("words").drop_null().to_pylist()).split(" ")
-        hashes = np.array([xxhash.xxh64_intdigest(w.encode(), SEED) for w in words], np.uint64)
-        lengths = documents.column("n_tokens").to_numpy()
-        ids = np.concatenate([_restored(i) for i in documents.column("ids").to_pylist()])
-        sequences = np.concatenate(_sequences(hashes[ids], lengths)[1:])
-        learned = np.tile(np.repeat(~documents.column("held_out").to_numpy(), lengths), CONTEXT_WORDS) & (sequences > 0)
-        keys, at = np.unique(sequences, return_inverse=True)
-        yield _sent(rows.column("group")[0].as_py(), keys, np.bincount(at, learned, len(keys))[None], bits)
+    def scores(self, counts: np.ndarray, spelling: np.ndarray) -> np.ndarray:
+        """Seen words give up a part of their count. The tree spreads it over all spellings, seen or not."""
+        spread = self.discount * self.distinct / self.total if self.total else 1.0
+        spelled = math.log10(spread) + spelling.astype(np.float64)
+        seen = np.maximum(counts - self.discount, 0) / max(self.total, 1) + 10 ** spelled
+        return np.log10(seen, where=counts > 0, out=spelled.copy())
 
 
-DOCUMENT = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double"
-STATE = f"group long, level int, bucket long, answers binary, documents array<struct<{DOCUMENT.replace(' ', ':').replace(',:', ',')}>>, state array<binary>"
+def _before(values: np.ndarray, first: object) -> np.ndarray:
+    """The value of the token before each token."""
+    return np.concatenate([np.array([first], values.dtype), values[:-1]])
 
 
-def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each group in one row: its documents, and for each token its word, and the counts of the sequences it ends."""
-    for rows in runs(batches, keys=1, at_least=1):
-        answers = rows.filter(rows.column("at").is_valid())
-        at = answers.column("at").to_numpy()
-        values = np.zeros((4, len(at)))
-        for row, name in zip(values, ("known", "base", "score", "c"), strict=True):
-            row[at] = answers.column(name).to_numpy()
-        hashes = np.zeros(len(at), np.uint64)
-        hashes[at] = answers.column("hash").to_numpy().view(np.uint64)
-        documents = rows.filter(rows.column("doc").is_valid())
-        ids = [_restored(i) for i in documents.column("ids").to_pylist()]
-        lengths = np.array([len(i) for i in ids])
-        ids = np.concatenate(ids)
-        sums = np.add.reduceat(values[:2, ids], np.cumsum(lengths) - lengths, axis=1)
-        docs = [d | {"n_known": round(k), "base_score": b}
-                for d, k, b in zip(documents.column("doc").to_pylist(), *sums.tolist(), strict=True)]
-        at = np.unique(np.concatenate(_sequences(hashes[ids], lengths)[1:]), return_inverse=True)[1]
-        counts = _replies(rows, 0)[at].astype(np.uint64)
-        state = [ids, hashes, values[2], values[3], counts]
-        kind = pa.list_(pa.struct([("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()),
-                                   ("n_known", pa.int64()), ("base_score", pa.float64())]))
-        yield pa.RecordBatch.from_arrays(
-            [rows.column("group")[:1].combine_chunks(), pa.nulls(1, pa.int32()), pa.nulls(1, pa.int64()),
-             pa.nulls(1, pa.binary()), pa.array([docs], kind),
-             pa.array([[_squeezed(a) for a in state]], pa.list_(pa.binary()))],
-            ["group", "level", "bucket", "answers", "documents", "state"])
-
-
-def _replies(rows: pa.Table, level: int) -> np.ndarray:
-    """The answers of one level to a group, in the order of its hashes."""
-    found = sorted((b, a) for n, b, a in zip(*(rows.column(c).to_pylist() for c in ("level", "bucket", "answers")), strict=True)
-                   if n == level)
-    return np.concatenate([np.empty(0), *(_restored(a, np.float64) for _, a in found)])
+def _joined(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Hashes of contexts that go on with one more word."""
+    mixed = (contexts ^ contexts >> np.uint64(31)) * np.uint64(0x9E3779B97F4A7C15)
+    mixed = ((mixed ^ mixed >> np.uint64(29)) + words) * np.uint64(0xBF58476D1CE4E5B9)
+    return mixed ^ mixed >> np.uint64(32)
 
 
 def _mixed(shorter: np.ndarray, n: np.ndarray, total: np.ndarray, weight: np.ndarray) -> np.ndarray:
@@ -286,62 +279,134 @@ def _mixed(shorter: np.ndarray, n: np.ndarray, total: np.ndarray, weight: np.nda
     return np.where(n > 0, seen, shorter + np.log10(weight / (total + weight)))
 
 
-def _by_context(batches: Iterator[pa.RecordBatch], words: int, bits: int) -> Iterator[pa.RecordBatch]:
-    """What contexts of so many words gain over shorter ones; for one word more than the longest, the scores of all texts."""
+def _best_weights(gains: np.ndarray) -> np.ndarray:
+    """The number (from 1) of the weight with the largest gain; 0 for a context that is not retained."""
+    return np.where(gains.max(axis=0) * math.log(10) >= CONTEXT_GAIN, gains.argmax(axis=0) + 1, 0).astype(np.uint8)
+
+
+def _judged(batches: Iterator[pa.RecordBatch], level: int, frequent: float) -> Iterator[pa.RecordBatch]:
+    """Counts of the words after each context over all groups, and whether the context is retained.
+
+    The words after a ``frequent`` context are spread over many buckets, so
+    each bucket only tells what it adds to the context's gain.
+    """
     for rows in runs(batches, keys=1, at_least=1):
-        row = rows.filter(rows.column("state").is_valid()).to_pylist()[0]
-        kinds = (np.uint32, np.uint64, np.float64, np.float64, np.uint64)
-        ids, hashes, scores, word_counts, counts = (_restored(a, k) for a, k in zip(row["state"], kinds, strict=True))
-        documents = row["documents"]
-        lengths = np.array([d["n_tokens"] for d in documents])
-        sequences = _sequences(hashes[ids], lengths)
-        counts = [word_counts[ids], *counts.astype(np.float64).reshape(CONTEXT_WORDS, -1)]
-        score = scores[ids]
-        for level in range(1, min(words, CONTEXT_WORDS) + 1):
-            total = _before(counts[level - 1], word_counts[0])
-            # A context seen once has nothing to be judged by. Sequences that would begin before the text have no hash.
-            at = np.flatnonzero((total > 1) & (sequences[level] > 0))
-            total, n, shorter = total[at], counts[level][at], score[at]
-            keys, places = np.unique(_before(sequences[level - 1], hashes[0])[at], return_inverse=True)
-            if level == words:
-                learned = np.repeat([not d["held_out"] for d in documents], lengths)[at]
-                gains = [np.where(learned, _mixed(shorter, np.maximum(n - 1, 0), total - 1, w * total) - shorter, 0)
-                         for w in SHORTER_WEIGHTS]
-                yield _sent(row["group"], keys, np.stack([np.bincount(places, g, len(keys)) for g in gains]), bits)
-            else:
-                weight = _replies(rows, level)[places]
-                kept = weight > 0
-                score[at[kept]] = _mixed(shorter[kept], n[kept], total[kept], (weight * total)[kept])
-        if words > CONTEXT_WORDS:
-            sums = np.add.reduceat(score, np.cumsum(lengths) - lengths)
-            names = [c.split()[0] for c in DOCUMENT.split(", ")]
-            columns = rows.column("documents").drop_null().combine_chunks().flatten().flatten()
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(sums)], [*names, "score"])
+        columns = [list(c) for c in zip(*rows.column("parts").to_pylist(), strict=True)]
+        contexts = [np.cumsum(_restored(c, np.uint64), dtype=np.uint64) for c in columns[0]]
+        words, learned, totals, rounded = (
+            np.concatenate([_restored(c, kind) for c in column])
+            for column, kind in zip(columns[1:], (np.uint32, np.uint32, np.uint64, np.uint8), strict=True))
+        lengths = list(map(len, contexts))
+        distinct, at = np.unique(np.concatenate(contexts), return_inverse=True)
+        pairs, first, place = np.unique(at.astype(np.uint64) << np.uint64(32) | words, return_index=True, return_inverse=True)
+        owner, n = at[first], np.bincount(place, learned, len(pairs))
+        total, shorter = totals[first].astype(np.float64), rounded[first] / -ROUNDING
+        gains = np.stack([np.bincount(owner, n * (_mixed(shorter, np.maximum(n - 1, 0), total - 1, w * total) - shorter),
+                                      len(distinct)) for w in SHORTER_WEIGHTS])
+        weights = _best_weights(gains)
+        kept = int((weights > 0).sum())
+        spread = np.flatnonzero(np.bincount(owner, total > frequent, len(distinct)))
+        weights[spread] = ELSEWHERE
+        judged = dict(zip(distinct[spread].view(np.int64).tolist(), gains[:, spread].T.tolist(), strict=True))
+        yield _reply(rows, level, lengths, [n[place].astype(np.uint32), weights[at]], kept, judged)
+
+
+def _by_group(batches: Iterator[pa.RecordBatch], model: WordModel, spread: list[tuple[np.ndarray, np.ndarray]], bits: int,
+              ask: bool) -> Iterator[pa.RecordBatch]:
+    """Apply the contexts judged so far; then ``ask`` for those of one more word, or give the scores of all texts.
+
+    ``spread`` has the frequent contexts of each length and their weights.
+    """
+    for row in (b.slice(i, 1) for b in batches for i in range(b.num_rows)):
+        group, ids, words = (row.column(c)[0].as_py() for c in ("group", "ids", "words"))
+        documents = row.column("documents")[0].values
+        replies: dict[int, list] = {}
+        for reply in sorted(row.column("replies")[0].as_py(), key=lambda r: (r["level"], r["bucket"])):
+            replies.setdefault(reply["level"], []).append(reply["answers"])
+        ids, hashes = _restored(ids), _hashes(_unpacked(words))
+        lengths = documents.field("n_tokens").to_numpy()
+        starts = np.cumsum(lengths) - lengths
+        offsets = np.arange(len(ids)) - np.repeat(starts, lengths)
+        learned = np.repeat(~documents.field("held_out").to_numpy(zero_copy_only=False), lengths)
+
+        order = np.argsort(hashes, kind="stable")
+        counts, spelling = np.zeros(len(order)), np.zeros(len(order), np.float32)
+        counts[order], spelling[order] = (np.concatenate([_restored(a[i], k) for a in replies[0]])
+                                          for i, k in enumerate((np.uint64, np.float32)))
+        score = model.scores(counts, spelling)[ids]
+        # Each text follows the end of another one, also the first.
+        n, following = counts[ids], hashes[ids]
+        first, contexts = counts[0], _before(following, hashes[0])
+        at = np.arange(len(ids))
+        for level in range(1, len(spread) + 1 + ask):
+            # A context seen once has nothing to be judged by, and none begins before the end of another text.
+            total = _before(n, first)
+            at = at[(total[at] > 1) & (offsets[at] >= level - 1)]
+            total = total[at]
+            distinct, owner = np.unique(contexts[at], return_inverse=True)
+            keys, once, place = np.unique(owner.astype(np.uint64) << np.uint64(32) | following[at] & np.uint64(0xFFFFFFFF),
+                                          return_index=True, return_inverse=True)
+            owner, words = owner[once], keys.astype(np.uint32)
+            buckets = np.where(total[once] > model.total * FREQUENT, words >> np.uint32(32 - bits),
+                               distinct[owner] >> np.uint64(64 - bits))
+            order = np.argsort(buckets, kind="stable")
+            if level > len(spread):
+                values = (distinct[owner], words, np.bincount(place, learned[at], len(keys)).astype(np.uint32),
+                          total[once].astype(np.uint64), np.clip(np.rint(score[at][once] * -ROUNDING), 0, 255).astype(np.uint8))
+                values = [v[order] for v in values]
+                yield _sent(group, buckets[order], lambda a, b, values=values: [
+                    _squeezed(np.diff(values[0][a:b], prepend=np.uint64(0))), *(_squeezed(v[a:b]) for v in values[1:])])
+                break
+            found, weights = np.zeros(len(keys)), np.zeros(len(keys), np.uint8)
+            if len(keys):
+                found[order], weights[order] = (np.concatenate([_restored(a[i], k) for a in replies[level]])
+                                                for i, k in enumerate((np.uint32, np.uint8)))
+            elsewhere = weights == ELSEWHERE
+            weights[elsewhere] = spread[level - 1][1][np.searchsorted(spread[level - 1][0], distinct[owner[elsewhere]])]
+            n = np.zeros(len(ids))
+            n[at] = found[place]
+            kept = weights[place] > 0
+            at, total = at[kept], total[kept]
+            score[at] = _mixed(score[at], n[at], total, SHORTER_WEIGHTS[weights[place[kept]] - 1] * total)
+            first, contexts = 0, _joined(_before(contexts, 0), _before(following, 0))
+        else:
+            sums = [np.add.reduceat(v, starts) for v in ((counts > 0)[ids].astype(np.int64), model.base(counts)[ids], score)]
+            yield pa.RecordBatch.from_arrays([*documents.flatten(), *map(pa.array, sums)], [c.split()[0] for c in SCORED.split(", ")])
+
+
+SCORED = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
 
 
 def _symbols(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[pa.RecordBatch]:
-    """How often each symbol follows each context in the distinct words of a task."""
+    """How often each symbol follows each context in the distinct words of a task.
+
+    Rows without a context count the words themselves: all tokens, distinct words, and those seen once and twice.
+    """
+    longest: Counter = Counter()
+    words: Counter = Counter()
+    for rows in runs(batches, keys=1, at_least=1):
+        for word, n in _bucket_words(rows)[1].items():
+            if n:
+                words.update({"total": n, "distinct": 1, "once": n == 1, "twice": n == 2})
+                spelled = START + word.decode().strip(END) + END
+                longest.update([spelled[max(0, i - depth):i + 1] for i in range(1, len(spelled))])
     counts: Counter = Counter()
-    for batch in batches:
-        for word in batch.column(0).to_pylist():
-            spelled = START + word.strip(END) + END
-            counts.update((spelled[j:i], spelled[i]) for i in range(1, len(spelled)) for j in range(max(0, i - depth), i + 1))
-    pairs = list(counts)
+    for symbols, n in longest.items():
+        for start in range(len(symbols)):
+            counts[symbols[start:]] += n
     yield pa.RecordBatch.from_arrays(
-        [pa.array([c for c, _ in pairs], pa.string()), pa.array([s for _, s in pairs], pa.string()),
-         pa.array(list(counts.values()), pa.int64())], ["context", "symbol", "n"])
+        [pa.array([None] * len(words) + [s[:-1] for s in counts], pa.string()),
+         pa.array([*words, *(s[-1] for s in counts)], pa.string()),
+         pa.array([*words.values(), *counts.values()], pa.int64())], ["context", "symbol", "n"])
 
 
-def learn_tree(vocabulary: DataFrame, depth: int = 4, share: float = 2e-5, divergence: float = 20.0) -> SuffixTree:
-    """A tree over the spelling of the distinct words of ``vocabulary`` (``word``).
+def learn_tree(counts: DataFrame, share: float = 2e-5, divergence: float = 20.0) -> SuffixTree:
+    """A tree over the spelling of distinct words, from how often (``n``) a ``symbol`` follows a ``context`` in them.
 
-    Contexts have up to ``depth`` symbols and occur in a ``share`` of all
-    places at least, so at most ``1 / share`` contexts of each length reach
-    the driver, however large the corpus is.
+    Contexts occur in a ``share`` of all places at least, so at most
+    ``1 / share`` contexts of each length reach the driver, however large the
+    corpus is.
     """
-    counts = vocabulary.select("word").mapInArrow(
-        lambda b: _symbols(b, depth), "context string, symbol string, n long").groupBy("context", "symbol").agg(
-        F.sum("n").alias("n")).checkpoint()
     places = counts.where("context = ''").agg(F.sum("n")).first()[0] or 0
     frequent = counts.groupBy("context").agg(F.sum("n").alias("total")).where(F.col("total") >= share * places)
     found: dict[str, dict[str, int]] = {}
@@ -350,19 +415,20 @@ def learn_tree(vocabulary: DataFrame, depth: int = 4, share: float = 2e-5, diver
     return grow_tree(found, divergence)
 
 
-def _spelled(batches: Iterator[pa.RecordBatch], tree: SuffixTree) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        chances = [tree.spelling(w.strip(END)) for w in batch.column(0).to_pylist()]
-        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(chances, pa.float64())], ["word", "c", "spelling"])
-
-
 def held_out(doc_id: Column) -> Column:
     """Rows kept from learning: a tenth of all, by the checksum of the id."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 10 == 0, F.lit(False))
 
 
-def _by_group(rows: DataFrame) -> DataFrame:
-    return rows.repartition("group").sortWithinPartitions("group")
+def _in_buckets(sent: DataFrame) -> DataFrame:
+    return sent.repartition("bucket").sortWithinPartitions("bucket")
+
+
+def _written(rows: DataFrame, label: str) -> DataFrame:
+    """``rows``, written to the shared folder and read again, so that a lost executor repeats nothing before them."""
+    path = fresh_dir(rows.sparkSession, label) + "/rows.parquet"
+    rows.write.option("compression", "zstd").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -380,41 +446,41 @@ def score_texts(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     ship_package(spark)
     work_root(spark)
+    # Placed by group once: answers come to the groups, whose texts never move again.
     grouped = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"), held_out(F.col("doc_id"))).mapInArrow(
-        _grouped, GROUPED).checkpoint()
-    asked = grouped.where(F.col("words").isNotNull()).select(
-        "group", "first", F.posexplode(F.arrays_zip(F.split("words", " ").alias("word"), F.col("learned").alias("n"))).alias("i", "w")
-    ).select("group", (F.col("first") + F.col("i")).alias("at"), F.col("w.word").alias("word"), F.col("w.n").alias("n"))
-    counted = asked.groupBy("word").agg(F.sum("n").alias("c")).checkpoint()
-    tree = learn_tree(counted.where("c > 0"))
-    shared = spark.sparkContext.broadcast(tree)
-    spelled = counted.mapInArrow(lambda b: _spelled(b, shared.value), "word string, c long, spelling double")
-    total, distinct, once, twice = counted.agg(
-        F.sum("c"), F.count_if(F.col("c") > 0), F.count_if(F.col("c") == 1), F.count_if(F.col("c") == 2)).first()
-    total = total or 0
-
-    # Seen words give up a part of their count. The tree spreads it over all spellings, seen or not.
-    discount = min(0.9, max(0.1, once / (once + 2 * twice))) if once else 0.5
-    spread = discount * distinct / total if total else 1.0
-    by_spelling = math.log10(spread) + F.col("spelling")
-    answers = spelled.select(
-        "word", (F.col("c") > 0).cast("double").alias("known"),
-        F.log10((F.col("c") + 0.1) / (total + 0.1 * (distinct + 1))).alias("base"),
-        F.when(F.col("c") > 0, F.log10((F.col("c") - discount) / float(max(total, 1)) + F.pow(F.lit(10.0), by_spelling)))
-        .otherwise(by_spelling).alias("score"), "c")
-    replies = asked.select("group", "at", "word").join(answers, "word").select(
-        "group", "at", F.xxhash64("word").alias("hash"), "known", "base", "score", F.col("c").cast("double").alias("c"))
-
-    bits = max(BUCKET_BITS, (total // BUCKET_TOKENS).bit_length())
-    counts = _over_groups(grouped.select("group", "held_out", "n_tokens", "ids", "words").mapInArrow(
-        lambda b: _counted(b, bits), SENT), 0, lambda sums: sums[0])
-    documents = grouped.where(F.col("ids").isNotNull()).select(
-        "group", F.struct("doc_id", "held_out", "n_tokens").alias("doc"), "ids")
-    told = _by_group(documents.unionByName(replies, allowMissingColumns=True).unionByName(counts, allowMissingColumns=True)
-                     ).mapInArrow(_gathered, STATE).checkpoint()
-    for words in range(1, CONTEXT_WORDS + 1):
-        gains = _by_group(told).mapInArrow(lambda b, words=words: _by_context(b, words, bits), SENT)
-        told = told.unionByName(_over_groups(gains, words, _best_weight), allowMissingColumns=True)
-    scored = _by_group(told).mapInArrow(lambda b: _by_context(b, CONTEXT_WORDS + 1, bits), f"{DOCUMENT}, score double")
-    return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
-                         "base_score", "score")
+        _grouped, GROUPED).repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "group").checkpoint()
+    tokens = grouped.agg(F.sum(F.aggregate("documents", F.lit(0).cast("long"), lambda n, d: n + d.n_tokens))).first()[0] or 0
+    bits = max(BUCKET_BITS, (tokens // BUCKET_TOKENS).bit_length())
+
+    asked = _in_buckets(grouped.select("group", "words", "learned").mapInArrow(lambda b: _asked_words(b, bits), SENT))
+    symbols = _written(asked.mapInArrow(lambda b: _symbols(b, SPELLING_DEPTH), "context string, symbol string, n long").groupBy(
+        "context", "symbol").agg(F.sum("n").alias("n")), "symbols")
+    tree = spark.sparkContext.broadcast(learn_tree(symbols.where("context IS NOT NULL")))
+    seen = {r.symbol: r.n for r in symbols.where("context IS NULL").collect()}
+    once, twice = seen.get("once", 0), seen.get("twice", 0)
+    model = WordModel(seen.get("total", 0), seen.get("distinct", 0),
+                      min(0.9, max(0.1, once / (once + 2 * twice))) if once else 0.5)
+    replies = _written(asked.mapInArrow(lambda b: _answered_words(b, tree.value), REPLY), "words")
+
+    def told(spread: list, ask: bool, schema: str) -> DataFrame:
+        by_group = replies.where("group IS NOT NULL").groupBy("group").agg(
+            F.collect_list(F.struct("level", "bucket", "answers")).alias("replies"))
+        return grouped.drop("learned").join(by_group.hint("shuffle_merge"), "group").mapInArrow(
+            lambda b: _by_group(b, model, spread, bits, ask), schema)
+
+    spread: list[tuple[np.ndarray, np.ndarray]] = []
+    while len(spread) < CONTEXT_WORDS:
+        level = len(spread) + 1
+        judged = _written(_in_buckets(told(spread, True, SENT)).mapInArrow(
+            lambda b, level=level: _judged(b, level, model.total * FREQUENT), REPLY), "contexts")
+        gains = judged.where("context IS NOT NULL").groupBy("context").agg(
+            F.array(*(F.sum(F.col("gains")[i]) for i in range(len(SHORTER_WEIGHTS)))).alias("gains")).collect()
+        contexts = np.array([r.context for r in gains], np.int64).view(np.uint64)
+        order = np.argsort(contexts)
+        weights = _best_weights(np.array([r.gains for r in gains]).reshape(-1, len(SHORTER_WEIGHTS)).T)
+        spread.append((contexts[order], weights[order]))
+        replies = replies.unionByName(judged)
+        if not weights.any() and not judged.agg(F.sum("kept")).first()[0]:
+            break
+    return told(spread, False, SCORED).select(
+        "doc_id", "held_out", "n_tokens", "n_known", F.lit(model.total).cast("long").alias("train_tokens"), "base_score", "score")

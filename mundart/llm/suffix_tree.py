@@ -36,7 +36,7 @@ from mundart.session import fresh_dir, ship_package, work_root
 START, END = "\t", "\n"
 CHARACTERS = 0x110000
 # Documents are taken together until they have this many tokens; a longer text stands alone.
-GROUP_TOKENS = 3_000_000
+GROUP_TOKENS = 1_500_000
 # Words of the longest context. The tree stops earlier where no context of one length is retained.
 CONTEXT_WORDS = 3
 # How much a shorter context may weigh in a longer one, relative to the longer one's count. The best is taken.
@@ -424,6 +424,20 @@ def _in_buckets(sent: DataFrame) -> DataFrame:
     return sent.repartition("bucket").sortWithinPartitions("bucket")
 
 
+def _placed(rows: DataFrame, partitions: int) -> DataFrame:
+    """``rows``, placed by group once: answers come to the groups, whose texts never move again.
+
+    A checkpoint remembers how its rows are placed only if its plan is not adaptive.
+    """
+    conf, name = rows.sparkSession.conf, "spark.sql.adaptive.enabled"
+    adaptive = conf.get(name)
+    conf.set(name, "false")
+    try:
+        return rows.repartition(partitions, "group").checkpoint()
+    finally:
+        conf.set(name, adaptive)
+
+
 def _written(rows: DataFrame, label: str) -> DataFrame:
     """``rows``, written to the shared folder and read again, so that a lost executor repeats nothing before them."""
     path = fresh_dir(rows.sparkSession, label) + "/rows.parquet"
@@ -446,9 +460,8 @@ def score_texts(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     ship_package(spark)
     work_root(spark)
-    # Placed by group once: answers come to the groups, whose texts never move again.
-    grouped = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"), held_out(F.col("doc_id"))).mapInArrow(
-        _grouped, GROUPED).repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "group").checkpoint()
+    grouped = _placed(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"), held_out(F.col("doc_id"))).mapInArrow(
+        _grouped, GROUPED), max(int(spark.conf.get("spark.sql.shuffle.partitions")), docs.rdd.getNumPartitions()))
     tokens = grouped.agg(F.sum(F.aggregate("documents", F.lit(0).cast("long"), lambda n, d: n + d.n_tokens))).first()[0] or 0
     bits = max(BUCKET_BITS, (tokens // BUCKET_TOKENS).bit_length())
 

@@ -8,9 +8,10 @@ shorter contexts. The shortest is the word alone, smoothed with its spelling:
 a second tree, of symbols, gives every string a probability.
 
 Words and contexts grow with the corpus and are never gathered in one place.
-Documents are taken in groups. Words meet their counts and spellings in a join;
-contexts travel as sorted 64-bit hashes, are summed over all groups in buckets
-of hashes, and the sums return to the groups that sent them.
+Documents are placed in groups, which then stay where they are. Each group asks
+for the counts of its words, then for those of contexts of one word, and for
+longer ones only where the next shorter one was retained. Buckets of hashes add
+up what all groups know, judge the contexts, and answer.
 """
 
 from __future__ import annotations

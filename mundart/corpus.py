@@ -22,8 +22,8 @@ from mundart.operators import transcripts as tr
 from mundart.operators import vertical as vt
 from mundart.operators.tei import transcript_title
 from mundart.functions import format_duration
-from mundart.schemas import TOKEN_COLUMNS
-from mundart.session import forget_sizes
+from mundart.schemas import GROWING, TOKEN_COLUMNS
+from mundart.session import forget_sizes, shuffled
 from mundart.sources.tables import read_corpus_tables
 
 
@@ -42,7 +42,7 @@ class Corpus:
                  corpus_id: str = "corpus", name_prefix: str = spk.NAME_PREFIX,
                  transcripts: DataFrame | None = None) -> None:
         self.spark = spark
-        self.tables = tables
+        self.tables = {name: shuffled(table) if name in GROWING else table for name, table in tables.items()}
         self.prefix = prefix
         self.corpus_id = corpus_id
         self.name_prefix = name_prefix

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from mundart.functions import ordered_join
 from mundart.operators.ordering import sequence_within
 from mundart.schemas import TAG_GROUPS
-from mundart.session import sized_broadcast
+from mundart.session import shuffled, sized_broadcast
 
 LINK_COLUMNS = ["token_id", "annotation_id", "tag_id", "tag_name", "generation", "layer_id", "tag_seq"]
 
@@ -31,7 +31,7 @@ def token_tag_links(annotations: DataFrame, annotation_tags: DataFrame, tags: Da
     """One row per direct tag link on a timed token; repeated bridge rows repeat."""
     direct = (annotations.where(F.col("token_id").isNotNull()).select("annotation_id", "token_id")
               .join(timed.select("token_id"), "token_id", "left_semi"))
-    return direct.join(_valid_tag_links(annotation_tags, tags, tag_layers), "annotation_id").select(*LINK_COLUMNS)
+    return shuffled(direct).join(_valid_tag_links(annotation_tags, tags, tag_layers), "annotation_id").select(*LINK_COLUMNS)
 
 
 def set_tag_links(annotations: DataFrame, annotation_tags: DataFrame, tags: DataFrame,
@@ -52,7 +52,8 @@ def touched_tokensets(set_members: DataFrame, tokensets: DataFrame, timed: DataF
 
 def member_tokens(set_members: DataFrame, tokens: DataFrame) -> DataFrame:
     """Bridge rows whose token exists, in any transcript and timed or not; repeats kept."""
-    return set_members.select("tokenset_id", "token_id").join(tokens.select("token_id"), "token_id", "left_semi")
+    known = set_members.select("tokenset_id", "token_id").join(tokens.select("token_id"), "token_id", "left_semi")
+    return shuffled(known)
 
 
 def tokenset_tag_links(set_links: DataFrame, touched: DataFrame, members: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from mundart.functions import first_non_empty, ordered_join, strip_ws
 from mundart.operators.ordering import sequence_within
 from mundart.schemas import TOKEN_COLUMNS
-from mundart.session import sized_broadcast
+from mundart.session import shuffled, sized_broadcast
 
 # A bracketed marker holding a lower-case "s" is a pause, e.g. ((1,5s)).
 PAUSE_LETTER = "s"
@@ -25,7 +25,7 @@ def filter_transcripts(tokens: DataFrame, ids: DataFrame | Iterable[int]) -> Dat
     if not isinstance(ids, DataFrame):
         ids = tokens.sparkSession.createDataFrame([(int(i),) for i in set(ids)], "transcript_id long")
     chosen = sized_broadcast(ids.select("transcript_id").distinct())
-    return tokens.join(chosen, "transcript_id", "left_semi").select(*TOKEN_COLUMNS)
+    return shuffled(tokens.join(chosen, "transcript_id", "left_semi").select(*TOKEN_COLUMNS))
 
 
 def timed_tokens(tokens: DataFrame, speech_events: DataFrame) -> DataFrame:

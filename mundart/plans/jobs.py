@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from mundart.corpus import Corpus
 from mundart.plans import export as ex
-from mundart.session import fresh_dir
+from mundart.session import fresh_dir, shuffled
 from mundart.sources import vertical as vert_in
 from mundart.operators import annotations as an
 from mundart.operators import search as se
@@ -465,7 +465,7 @@ def dialect_similarity(spark: SparkSession, corpus_dir: str) -> DataFrame:
 def variant_shares(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """How often each speaker group uses each variant of each annotated linguistic feature."""
     c = _corpus(spark, corpus_dir)
-    links = c.annotation_tags.join(c.tags, "tag_id", "left_semi").join(c.tag_layers, "layer_id", "left_semi")
+    links = shuffled(c.annotation_tags.join(c.tags, "tag_id", "left_semi").join(c.tag_layers, "layer_id", "left_semi"))
     members = an.tokenset_members(c.tokensets, c.set_members, c.tokens, c.positions)
     return va.variant_shares(tx.allowed_children(c.resolved_edges, c.reached_entries, c.catalog), links, c.annotations,
                              members, c.positions, lambda rows: spk.with_speaker_labels(rows, c.profiles, c.speakers))

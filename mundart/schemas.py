@@ -40,6 +40,9 @@ TABLES: dict[str, T.StructType] = {
     ),
 }
 
+# Tables with rows for every stretch of speech; the others describe tags and speakers.
+GROWING = ("tokens", "speech_events", "annotations", "annotation_tags", "tokensets", "set_members")
+
 # One catalog entry as it appears in the JSON tag catalog (no position field).
 CATALOG_ENTRY = _struct(
     ("tag_id", L), ("tag_abbrev", S), ("tag_name", S), ("tag_gene", I), ("tag_ebene_id", L),

@@ -55,6 +55,16 @@ def sized_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT, bound: Data
     return df
 
 
+def shuffled(df: DataFrame) -> DataFrame:
+    """Mark ``df`` as a table that grows with the corpus, so the joins it enters never send it to every task.
+
+    The planner guesses a table's size from its compressed files. Ids compress
+    so well that millions of rows can look small enough to be gathered on the
+    driver and broadcast. A ``sized_broadcast`` on the other side still counts.
+    """
+    return df.hint("merge")
+
+
 def is_small(probe: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
     """Whether ``probe`` has at most ``limit`` rows; proven once per plan and limit for each corpus.
 

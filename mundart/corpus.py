@@ -90,7 +90,7 @@ class Corpus:
 
     @cached_property
     def utterances(self) -> DataFrame:
-        return tr.utterances(self.segmented)
+        return tr.utterances(self.positions)
 
     @cached_property
     def nodes(self) -> DataFrame:

@@ -133,7 +133,22 @@ class Corpus:
 
     @cached_property
     def anchored(self) -> DataFrame:
-        return tl.anchored_tokens(self.segmented, self.timeline)
+        """Timed tokens with ``token_pos``, ``utt_no`` and time pointers."""
+        return self.segmented.join(self.pointers.select("token_id", "start_ref", "end_ref"), "token_id")
+
+    @cached_property
+    def pointers(self) -> DataFrame:
+        """Narrow: the time pointers of every timed token."""
+        return tl.with_pointers(self.positions.select("token_id", "transcript_id", "start_us", "end_us"), self.timeline)
+
+    @cached_property
+    def anchored_utterances(self) -> DataFrame:
+        """Utterances with pointers to the start of their first token and the end of their last."""
+        return tl.with_pointers(self.utterances, self.timeline)
+
+    @cached_property
+    def anchor_times(self) -> DataFrame:
+        return tl.anchor_times(self.pointers, self.anchored_utterances)
 
     # --- taxonomy --------------------------------------------------------------------------
 
@@ -292,7 +307,10 @@ class Corpus:
         Times come straight from the microseconds: a timeline entry's text is
         the same formatting of the same value, so no timeline join is needed.
         """
-        tokens = self.vertical_nodes.where(F.col("kind").isin("w", "pc"))
+        return self._token_lines(self.vertical_nodes)
+
+    def _token_lines(self, nodes: DataFrame) -> DataFrame:
+        tokens = nodes.where(F.col("kind").isin("w", "pc"))
         tokens = vt.with_annotation_columns(tokens, self.annotation_columns)
         rows = tokens.withColumns({
             "file_id": vt.transcript_file(F.col("transcript_id")),
@@ -304,7 +322,7 @@ class Corpus:
     @cached_property
     def placed_token_lines(self) -> DataFrame:
         """``token_lines`` with ``utt_no`` and ``token_pos``."""
-        return self.token_lines.join(self.positions.select("token_id", "utt_no", "token_pos"), "token_id")
+        return self._token_lines(vt.vertical_nodes(tr.token_attributes(self.segmented)))
 
     def vertical_lines(self) -> DataFrame:
         """All vertical lines, placed by ``vertical.LINE_ORDER``."""

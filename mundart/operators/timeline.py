@@ -26,40 +26,24 @@ def timeline(points: DataFrame) -> DataFrame:
     )
 
 
-def anchored_tokens(segmented: DataFrame, timeline: DataFrame) -> DataFrame:
-    """``+ start_ref, end_ref`` on timed tokens, pointing into their own transcript's timeline.
+def with_pointers(rows: DataFrame, timeline: DataFrame) -> DataFrame:
+    """``+ start_ref, end_ref``, pointing into the rows' own transcript's timeline; a null time gives no pointer.
 
-    Each token's start and end are looked up in the timeline by
-    (transcript, time): a key shared only by tokens with the same time, so no
-    transcript gathers in one task. The pointers are folded back by token
-    and joined to the rows by ``token_id``. A null time gives no pointer.
+    ``start_us`` and ``end_us`` are looked up one after the other by
+    (transcript, time), and every row crosses the network once for each. So
+    ``rows`` should be narrow; wide rows join the result by their id.
     """
-    ends = segmented.select("transcript_id", "token_id", F.inline(F.array(
-        F.struct(F.lit(0).alias("_end"), F.col("start_us").alias("time_us")),
-        F.struct(F.lit(1).alias("_end"), F.col("end_us").alias("time_us"))))).where(F.col("time_us").isNotNull())
-    refs = ends.join(timeline.select("transcript_id", "time_us", "time_id"), ["transcript_id", "time_us"])
-    ref = F.concat(F.lit("#"), F.col("time_id"))
-    folded = refs.groupBy("token_id").agg(F.max(F.when(F.col("_end") == 0, ref)).alias("start_ref"),
-                                          F.max(F.when(F.col("_end") == 1, ref)).alias("end_ref"))
-    return segmented.join(folded, "token_id", "left")
-
-
-def anchored_utterances(anchored: DataFrame) -> DataFrame:
-    """Utterance pointers, the start of its first token and the end of its last, and where these tokens stand."""
-    return anchored.groupBy("transcript_id", "utt_no").agg(
-        F.first("speaker_id").alias("speaker_id"),
-        F.min_by("start_ref", "token_pos").alias("start_ref"),
-        F.max_by("end_ref", "token_pos").alias("end_ref"),
-        F.min("token_pos").alias("first_pos"),
-        F.max("token_pos").alias("last_pos"),
-    )
-
-
-def anchor_times(anchored: DataFrame) -> DataFrame:
-    """Token and utterance pointers together, keyed by (transcript, item, item id)."""
-    tokens = anchored.select("transcript_id", F.lit("token").alias("item"),
-                             F.col("token_id").alias("item_id"), "start_ref", "end_ref")
-    utts = anchored_utterances(anchored).select(
-        "transcript_id", F.lit("utterance").alias("item"), F.col("utt_no").cast("long").alias("item_id"),
-        "start_ref", "end_ref")
-    return tokens.unionByName(utts)
+    for end in ("start", "end"):
+        times = timeline.select("transcript_id", F.col("time_us").alias(f"{end}_us"),
+                                F.concat(F.lit("#"), F.col("time_id")).alias(f"{end}_ref"))
+        rows = rows.join(times, ["transcript_id", f"{end}_us"], "left")
+    return rows
+
+
+def anchor_times(tokens: DataFrame, utterances: DataFrame) -> DataFrame:
+    """The pointers of anchored tokens and utterances together, keyed by (transcript, item, item id)."""
+    return tokens.select(
+        "transcript_id", F.lit("token").alias("item"), F.col("token_id").alias("item_id"), "start_ref",
+        "end_ref").unionByName(utterances.select(
+            "transcript_id", F.lit("utterance").alias("item"), F.col("utt_no").cast("long").alias("item_id"),
+            "start_ref", "end_ref"))

@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from mundart.corpus import Corpus
 from mundart.operators import speakers as spk
 from mundart.operators import tei
-from mundart.operators import timeline as tl
 from mundart.operators import vertical as vt
 from mundart.sinks.documents import document_digests, write_documents
 from mundart.session import sized_broadcast, work_root
@@ -82,8 +81,8 @@ def transcript_files(corpus: Corpus) -> DataFrame:
 def transcript_fragments(corpus: Corpus, speaker_file: str, project: str) -> DataFrame:
     """The lines of all transcript files, placed by ``transcript_id`` and FRAGMENT_ORDER."""
     nodes = corpus.timed_nodes.join(corpus.annotation_refs.select("token_id", "ana"), "token_id", "left")
-    utts = tl.anchored_utterances(corpus.anchored)
-    return tei.transcript_fragments(corpus.feature_declarations, corpus.timeline, utts, nodes, speaker_file, project)
+    return tei.transcript_fragments(corpus.feature_declarations, corpus.timeline, corpus.anchored_utterances, nodes,
+                                    speaker_file, project)
 
 
 def export_tei_transcripts(corpus: Corpus, out_dir: str, speaker_file: str = SPEAKER_FILE, project: str = PROJECT,

@@ -24,7 +24,6 @@ from mundart.operators import speakers as spk
 from mundart.operators import summaries as sm
 from mundart.operators import taxonomy as tx
 from mundart.operators import validation as vd
-from mundart.operators import timeline as tl
 from mundart.operators import transcripts as tr
 from mundart.operators import variation as va
 from mundart.operators import vertical as vt
@@ -119,7 +118,7 @@ def timeline(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 def anchor_times(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Timeline pointers of tokens and utterances."""
-    return tl.anchor_times(_corpus(spark, corpus_dir).anchored)
+    return _corpus(spark, corpus_dir).anchor_times
 
 
 def token_tag_links(spark: SparkSession, corpus_dir: str) -> DataFrame:
@@ -273,7 +272,7 @@ def annotation_columns(spark: SparkSession, corpus_dir: str) -> DataFrame:
 def resolve_times(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Time text of token and utterance pointers."""
     c = _corpus(spark, corpus_dir)
-    return vt.resolve_times(tl.anchor_times(c.anchored), c.timeline)
+    return vt.resolve_times(c.anchor_times, c.timeline)
 
 
 def vertical_token_lines(spark: SparkSession, corpus_dir: str) -> DataFrame:

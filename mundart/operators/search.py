@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mundart.operators.ordering import prefix_sums, sequence_within
 from mundart.session import sized_broadcast
 
+# Successive tokens that one task looks at together.
+BLOCK = 4096
 LEXICON_ATTRIBUTES = ["word", "lc", "lemma", "pos", "tagset", "feats"]
 SPEAKER_LEXICON_ATTRIBUTES = ["lc", "lemma", "tagset", "feats"]
 
@@ -54,26 +56,26 @@ def corpus_positions(tokens: DataFrame, files: DataFrame, doc: str = "transcript
     return tokens.join(placed, "token_id")
 
 
-def with_context(positions: DataFrame, hit: Column, width: int) -> DataFrame:
+def with_context(positions: DataFrame, hit: Column, width: int, block: int = BLOCK) -> DataFrame:
     """Rows where ``hit`` holds, ``+ left, right``: up to ``width`` words on each side within the file.
 
-    Each hit asks for the 2 x ``width`` positions around it, which are looked
-    up by their unique corpus position. The join key is a position, never a
-    file, so the work does not depend on how large a file is.
+    The corpus is cut into blocks of successive positions. Tokens near the
+    edge of a block are repeated in the next one, so each hit finds its context
+    in its own block: a long file is spread over many tasks, and each token
+    crosses the network about once.
     """
-    hits = positions.where(hit)
-    around = hits.select(F.col("corpus_pos").alias("_hit"), F.col("file_id").alias("_file"),
-                         F.explode(F.sequence(F.lit(-width), F.lit(width))).alias("_off")) \
-        .where(F.col("_off") != 0).withColumn("corpus_pos", F.col("_hit") + F.col("_off"))
-    words = positions.select("corpus_pos", "file_id", F.col("word").alias("_word"))
-    context = around.join(words, "corpus_pos").where(F.col("file_id") == F.col("_file"))
-
-    def side(cond: Column) -> Column:
-        picked = F.sort_array(F.collect_list(F.when(cond, F.struct("_off", "_word"))))
-        return F.array_join(F.transform(picked, lambda x: x["_word"]), " ")
-    sides = context.groupBy("_hit").agg(side(F.col("_off") < 0).alias("left"), side(F.col("_off") > 0).alias("right"))
-    return hits.join(sides.withColumnRenamed("_hit", "corpus_pos"), "corpus_pos", "left").withColumns({
-        "left": F.coalesce("left", F.lit("")), "right": F.coalesce("right", F.lit(""))})
+    own, size = F.floor(F.col("corpus_pos") / max(block, width)), max(block, width)
+    blocks = F.sequence(F.floor((F.col("corpus_pos") - width) / size), F.floor((F.col("corpus_pos") + width) / size))
+    near = positions.withColumn("_hit", hit).withColumn("_block", F.explode(blocks)).withColumn(
+        "_own", F.col("_block") == own)
+    order = Window.partitionBy("_block").orderBy("corpus_pos")
+
+    def side(first: int, last: int) -> Column:
+        words = F.collect_list(F.struct("file_id", "word")).over(order.rowsBetween(first, last))
+        return F.array_join(F.transform(F.filter(words, lambda x: x["file_id"] == F.col("file_id")),
+                                        lambda x: x["word"]), " ")
+    framed = near.select("*", side(-width, -1).alias("left"), side(1, width).alias("right"))
+    return framed.where(F.col("_hit") & F.col("_own")).drop("_hit", "_block", "_own")
 
 
 def concordance(positions: DataFrame, match: Column, width: int = 5, within: Column | None = None) -> DataFrame:

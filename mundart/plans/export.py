@@ -129,9 +129,7 @@ def report_outdated_tei(corpus: Corpus, tei_dir: str, speaker_file: str = SPEAKE
 
 def export_subtitles(corpus: Corpus, out_dir: str) -> DataFrame:
     """Write ``transcript_N.vtt`` per transcript with something to show; return the cues read back."""
-    # Both the files' headers and their cues read the numbered cues.
-    work_root(corpus.spark)
-    lines = subtitles_out.subtitle_lines(subtitles_out.subtitle_cues(corpus.who_said_what()).checkpoint())
+    lines = subtitles_out.subtitle_lines(subtitles_out.subtitle_cues(corpus.who_said_what()))
     _run_write(write_documents(lines, out_dir, "file_name", ["cue_no"]), out_dir, "subtitles")
     return subtitles_in.read_subtitles(corpus.spark, out_dir)
 

@@ -34,9 +34,8 @@ def subtitle_cues(said: DataFrame) -> DataFrame:
                        F.floor(F.col("end_us") / 1000).alias("end_ms"),
                        *[F.regexp_replace(c, WHITE_SPACE, " ").alias(c) for c in ("name", "text")])
     shown = rows.where((F.col("text") != "") & (F.col("start_ms") >= 0) & (F.col("end_ms") > F.col("start_ms")))
-    numbers = sequence_within(shown.select("transcript_id", "utt_no", "start_ms"), ["transcript_id"],
-                              ["start_ms", "utt_no"], pos="cue_no").select("transcript_id", "utt_no", "cue_no")
-    return shown.join(numbers, ["transcript_id", "utt_no"]).drop("utt_no")
+    # The texts go along: a join by number would have to put them together a second time.
+    return sequence_within(shown, ["transcript_id"], ["start_ms", "utt_no"], pos="cue_no").drop("utt_no")
 
 
 def subtitle_lines(cues: DataFrame) -> DataFrame:

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from mundart.corpus import Corpus
+from mundart.operators import search, validation
 from mundart.schemas import TABLES
+from mundart.sinks.subtitles import subtitle_cues
 
 TOKENS = [(i, 1, 1 + i % 2, i, i, "ja", None, None, "INTJ", None, "ja", None, None) for i in range(1, 9)]
 
@@ -30,3 +33,37 @@ def test_growing_tables_are_never_broadcast(corpus, step, broadcasts, rows):
     df = getattr(corpus, step)
     assert plan(df).count("BroadcastHashJoin") == broadcasts
     assert df.count() == rows
+
+
+def test_utterances_need_no_second_pass_over_the_tokens(corpus):
+    assert "SortMergeJoin" not in plan(corpus.utterances)
+
+
+def test_time_pointers_are_looked_up_without_doubling_the_tokens(corpus):
+    assert "Generate" not in plan(corpus.anchor_times)
+    rows = {(r.item, r.item_id): (r.start_ref, r.end_ref) for r in corpus.anchor_times.collect()}
+    assert rows["token", 2] == rows["utterance", 1] == ("#TL_2", "#TL_3")
+
+
+def test_subtitle_texts_are_put_together_once(corpus):
+    cues = subtitle_cues(corpus.utterances.select("transcript_id", "utt_no", "start_us", F.col("end_us") + 10_000,
+                                                  F.lit("A").alias("name"), F.lit("ja").alias("text"))
+                         .toDF("transcript_id", "utt_no", "start_us", "end_us", "name", "text"))
+    assert plan(cues.select("text", "start_ms")).count("Join [") == 1  # the carries of numbered slices
+    assert sorted(r.cue_no for r in cues.collect()) == list(range(8))
+
+
+def test_context_is_found_without_a_lookup_across_blocks_and_files(spark):
+    words = spark.createDataFrame([(i, "a" if i < 7 else "b", str(i)) for i in range(12)],
+                                  "corpus_pos long, file_id string, word string")
+    found = search.with_context(words, F.lit(True), 2, block=3)
+    assert "Join" not in plan(found)
+    sides = {r.corpus_pos: (r.left, r.right) for r in found.collect()}
+    assert len(sides) == 12 and sides[0] == ("", "1 2") and sides[6] == ("4 5", "") and sides[8] == ("7", "9 10")
+
+
+def test_rows_without_a_reference_are_spread_over_the_tasks(spark):
+    rows = spark.range(1000).select("id", F.lit(None).cast("long").alias("ref"))
+    known = validation._known(rows, "ref", validation._keys(spark.range(2000), "id", "_k"), "_k")
+    assert known.where("_k").count() == 0
+    assert known.groupBy(F.spark_partition_id()).count().count() > 1

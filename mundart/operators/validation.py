@@ -25,12 +25,22 @@ RULES: dict[str, list[str]] = {
 
 
 def _keys(df: DataFrame, col: str, flag: str, broadcast: bool = False) -> DataFrame:
-    keys = df.select(F.col(col).alias(f"_{flag}")).distinct().withColumn(flag, F.lit(True))
+    keys = df.select(F.col(col).alias(f"_{flag}"))
+    if not broadcast:
+        # A fixed number of parts: ids compress so well that Spark would merge many millions of them into one task.
+        keys = keys.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), f"_{flag}")
+    keys = keys.distinct().withColumn(flag, F.lit(True))
     return sized_broadcast(keys) if broadcast else keys
 
 
 def _known(rows: DataFrame, col: str, keys: DataFrame, flag: str) -> DataFrame:
-    return rows.join(keys, rows[col] == keys[f"_{flag}"], "left").drop(f"_{flag}").withColumn(
+    """``+ flag``: whether ``col`` is one of ``keys``; a null is not.
+
+    Most rows can lack the column. They are spread by their own id, the first
+    column, as one task would get them all if they met at the null.
+    """
+    key = F.coalesce(rows[col], rows[rows.columns[0]])
+    return rows.join(keys, (key == keys[f"_{flag}"]) & rows[col].isNotNull(), "left").drop(f"_{flag}").withColumn(
         flag, F.coalesce(F.col(flag), F.lit(False)))
 
 

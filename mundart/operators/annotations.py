@@ -220,7 +220,7 @@ def feature_declarations(set_features: DataFrame, word_features: DataFrame, firs
         F.col("token_pos").cast("long").alias("_k1"), F.lit(False).alias("_k2"),
         F.lit(0).cast("long").alias("_k3"), F.col("token_id").alias("_k4"))
     ranked = sequence_within(sets.unionByName(words), ["transcript_id"], ["_section", "_k1", "_k2", "_k3", "_k4"],
-                             pos="fs_pos")
+                             pos="fs_pos", keep=["transcript_id", "fs_id", "category", "feats"])
     return ranked.select("transcript_id", F.col("fs_pos").cast("int"), "fs_id", "category", "feats")
 
 

@@ -25,20 +25,26 @@ def _partition_count(df: DataFrame, partitions: int | None) -> int:
 
 
 def sequence_within(df: DataFrame, by: Sequence[str], order: Sequence[str | Column], *, pos: str = "pos",
-                    run: str | None = None, change_of: str | None = None,
+                    run: str | None = None, change_of: str | None = None, rank: str | None = None,
+                    rank_of: str | None = None, keep: Sequence[str] | None = None,
                     partitions: int | None = None) -> DataFrame:
     """``+ pos``: the 0-based position of each row within its ``by`` group in ``order``.
 
     With ``change_of`` and ``run`` it also adds ``run``: the number of times
     ``change_of`` changed value (null equal to null) between the group's first
     row and this one, so consecutive rows with the same value share a run
-    number counted from 0. ``order`` must be total within a group.
+    number counted from 0. With ``rank_of`` (a boolean column) and ``rank`` it
+    adds ``rank``: how many earlier rows of the group have ``rank_of`` true.
+    ``order`` must be total within a group. ``keep`` names the columns of
+    ``df`` that the result needs; others are not written to the checkpoint.
 
     Plan: a range exchange on (by, order); a hash exchange on (range
     partition, group), whose keys each hold at most one range partition's
     rows, for the window; a checkpoint of the numbered slices; an aggregate
     of the slices; and a broadcast of the carry table, whose size is bounded
-    by the number of partitions. The exchanges and the checkpoint move every
+    by the number of partitions. It is joined by the partition number alone, as
+    Spark reserves a whole memory page on the driver for a broadcast with
+    several keys. The exchanges and the checkpoint move every
     row, so callers pass a narrow projection (keys and ids) and join the
     result back by a unique id.
     """
@@ -52,7 +58,13 @@ def sequence_within(df: DataFrame, by: Sequence[str], order: Sequence[str | Colu
     local = parts.select(*cols)
     if run:
         flip = F.when((F.col("_lpos") > 0) & ~F.col(change_of).eqNullSafe(F.col("_prev")), 1)
-        local = local.withColumn("_lrun", F.count(flip).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+        local = local.withColumn("_lrun", F.count(flip).over(w.rowsBetween(Window.unboundedPreceding, 0))).drop("_prev")
+    if rank:
+        ranked = F.count(F.when(F.col(rank_of), 1)).over(w.rowsBetween(Window.unboundedPreceding, 0))
+        local = local.withColumn("_lrank", ranked - F.when(F.col(rank_of), 1).otherwise(0))
+    if keep is not None:
+        needed = {*keep, *by, *([change_of] if run else []), *([rank_of] if rank else [])}
+        local = local.drop(*[c for c in df.columns if c not in needed])
     # The range bounds come from a sample whose seed depends on the RDD, so two
     # evaluations could cut the rows differently. The numbered slices are
     # written once to the shared work folder; both the slice totals and the
@@ -65,6 +77,8 @@ def sequence_within(df: DataFrame, by: Sequence[str], order: Sequence[str | Colu
     if run:
         aggs += [F.min_by(change_of, "_lpos").alias("_first"), F.max_by(change_of, "_lpos").alias("_last"),
                  F.max("_lrun").alias("_runs")]
+    if rank:
+        aggs.append(F.count(F.when(F.col(rank_of), 1)).alias("_ranked"))
     slices = local.groupBy("_part", *by).agg(*aggs)
     chain = Window.partitionBy(*by).orderBy("_part")
     before = chain.rowsBetween(Window.unboundedPreceding, -1)
@@ -74,19 +88,26 @@ def sequence_within(df: DataFrame, by: Sequence[str], order: Sequence[str | Colu
         boundary = (F.col("_k") > 0) & ~F.col("_first").eqNullSafe(F.lag("_last").over(chain))
         slices = slices.withColumn("_bc", boundary.cast("long"))
         carry_cols += ["_bc", F.sum(F.col("_runs") + F.col("_bc")).over(before).alias("_crun")]
+    if rank:
+        carry_cols.append(F.sum("_ranked").over(before).alias("_crank"))
     carry = (slices.select("_part", *[F.col(c).alias(f"_by_{c}") for c in by], "_k", *carry_cols)
              .where(F.col("_k") > 0).drop("_k").withColumnRenamed("_part", "_cpart"))
     # Only a partition's first group can have a slice in an earlier partition:
     # at most one carry row per partition. A null group is a group like any other.
-    same = F.col("_part") == F.col("_cpart")
+    same = F.col("_cpart").isNotNull()
     for c in by:
         same = same & F.col(c).eqNullSafe(F.col(f"_by_{c}"))
-    placed = local.join(F.broadcast(carry), same, "left").drop("_cpart", *[f"_by_{c}" for c in by])
-    out = placed.withColumn(pos, F.col("_lpos") + F.coalesce("_cpos", F.lit(0)))
+    placed = local.join(F.broadcast(carry), F.col("_part") == F.col("_cpart"), "left")
+
+    def carried(value: Column) -> Column:
+        return F.coalesce(F.when(same, value), F.lit(0))
+    added = {pos: F.col("_lpos") + carried(F.col("_cpos"))}
     if run:
-        out = out.withColumn(run, F.coalesce(F.col("_crun") + F.col("_bc"), F.lit(0)) + F.col("_lrun"))
-    drop = ["_part", "_lpos", "_cpos"] + (["_prev", "_lrun", "_bc", "_crun"] if run else [])
-    return out.drop(*drop)
+        added[run] = carried(F.col("_crun") + F.col("_bc")) + F.col("_lrun")
+    if rank:
+        added[rank] = carried(F.col("_crank")) + F.col("_lrank")
+    kept = [c for c in df.columns if keep is None or c in keep]
+    return placed.select(*kept, *[value.alias(name) for name, value in added.items()])
 
 
 def prefix_sums(df: DataFrame, order: Sequence[str | Column], sizes: dict[str, Column],

@@ -56,25 +56,33 @@ def reading_order() -> list[Column]:
             F.col("end_us").asc_nulls_last(), F.col("token_id")]
 
 
-def timed_keys(tokens: DataFrame, speech_events: DataFrame) -> DataFrame:
-    """The reading-order keys of every timed token: a narrow projection of ``timed_tokens``."""
-    keys = tokens.select("token_id", "transcript_id", "speaker_id", "token_seq", "event_id")
-    return keys.join(speech_events.select("event_id", "start_us", "end_us"), "event_id").select(*KEY_COLUMNS)
+def timed_keys(tokens: DataFrame, speech_events: DataFrame, *extra: str) -> DataFrame:
+    """The reading-order keys (and ``extra`` columns) of every timed token: a narrow projection of ``timed_tokens``."""
+    keys = tokens.select("token_id", "transcript_id", "speaker_id", "token_seq", "event_id", *extra)
+    return keys.join(speech_events.select("event_id", "start_us", "end_us"), "event_id").select(*KEY_COLUMNS, *extra)
 
 
-def reading_positions(keys: DataFrame, utterances: bool = True) -> DataFrame:
+def reading_positions(keys: DataFrame, utterances: bool = True, lines: str | None = None) -> DataFrame:
     """``token_id, transcript_id, speaker_id, start_us, end_us, token_pos[, utt_no]`` of timed tokens.
 
     ``keys`` holds the ``KEY_COLUMNS`` of timed tokens. Positions follow the
     reading order; ``utt_no`` starts at 0 and grows at every change of
     speaker, a null speaker being equal to another null. The work is split by
     ranges of the reading order, never by whole transcripts, so one very long
-    transcript is numbered by many tasks.
+    transcript is numbered by many tasks. ``lines`` names a boolean column of
+    ``keys``: only tokens for which it is true are returned, ``+ line_pos``,
+    their place among such tokens of their transcript.
     """
-    ranked = sequence_within(with_order_keys(keys.select(*KEY_COLUMNS)), ["transcript_id"], reading_order(),
+    cols = ["token_id", "transcript_id", "speaker_id", "start_us", "end_us"]
+    flags = [lines] if lines else []
+    ranked = sequence_within(with_order_keys(keys.select(*KEY_COLUMNS, *flags)), ["transcript_id"], reading_order(),
                              pos="token_pos", run="utt_no" if utterances else None,
-                             change_of="speaker_id" if utterances else None)
-    cols = [*KEY_COLUMNS[:2], "speaker_id", "start_us", "end_us", F.col("token_pos").cast("int")]
+                             change_of="speaker_id" if utterances else None, rank="line_pos" if lines else None,
+                             rank_of=lines, keep=cols + flags)
+    cols = [*cols, F.col("token_pos").cast("int")]
+    if lines:
+        ranked = ranked.where(F.col(lines))
+        cols.append("line_pos")
     if utterances:
         cols.append(F.col("utt_no").cast("int"))
     return ranked.select(*cols)

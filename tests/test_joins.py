@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -35,6 +37,12 @@ def test_growing_tables_are_never_broadcast(corpus, step, broadcasts, rows):
     assert df.count() == rows
 
 
+def test_carries_are_broadcast_by_one_number(corpus):
+    """More keys would reserve a whole memory page on the driver for a few rows."""
+    keys = re.findall(r"BroadcastHashJoin \[([^\]]*)\]", plan(corpus.positions))
+    assert len(keys) == 1 and "," not in keys[0]
+
+
 def test_utterances_need_no_second_pass_over_the_tokens(corpus):
     assert "SortMergeJoin" not in plan(corpus.utterances)
 

@@ -62,6 +62,20 @@ def test_positions_are_dense_within_groups(spark):
     assert all(r.lo == 0 and r.hi == r.n - 1 and r.d == r.n for r in stats)
 
 
+@pytest.mark.parametrize("partitions", [1, 16])
+def test_ranks_count_the_marked_rows_before(spark, partitions):
+    data = rows(3)
+    df = spark.createDataFrame(data, "id long, grp long, t long, v long").withColumn("marked", F.col("v") == 1)
+    got = sequence_within(df, ["grp"], ["t", "id"], pos="pos", rank="rank", rank_of="marked", keep=["id"],
+                          partitions=partitions)
+    assert got.columns == ["id", "pos", "rank"]
+    seen, want = Counter(), {}
+    for rid, group, _, value in sorted(data, key=lambda r: (r[1], r[2], r[0])):
+        want[rid] = seen[group]
+        seen[group] += value == 1
+    assert {r.id: r["rank"] for r in got.collect()} == want
+
+
 def test_input_straight_from_a_shuffle(spark):
     # Rows arrive in a different order on every evaluation, so the range cut
     # must be taken once for both the slice totals and the rows.

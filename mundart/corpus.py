@@ -319,10 +319,18 @@ class Corpus:
         })
         return rows.withColumn("line", vt.token_line())
 
+    @cached_property
+    def line_positions(self) -> DataFrame:
+        """Narrow: ``positions`` of the tokens with a vertical line, and ``line_pos`` among those of their file."""
+        flagged = tr.token_attributes(self.chosen_tokens).withColumn("has_line", vt.has_token_line())
+        return tr.reading_positions(tr.timed_keys(flagged, self.speech_events, "has_line"), lines="has_line")
+
     @cached_property
     def placed_token_lines(self) -> DataFrame:
-        """``token_lines`` with ``utt_no`` and ``token_pos``."""
-        return self._token_lines(vt.vertical_nodes(tr.token_attributes(self.segmented)))
+        """``token_lines`` with ``utt_no``, ``token_pos`` and ``line_pos``."""
+        tokens = self.chosen_tokens.select(*TOKEN_COLUMNS).join(self.line_positions.select(
+            "token_id", "start_us", "end_us", "token_pos", "utt_no", "line_pos"), "token_id")
+        return self._token_lines(vt.vertical_nodes(tr.token_attributes(tokens)))
 
     def vertical_lines(self) -> DataFrame:
         """All vertical lines, placed by ``vertical.LINE_ORDER``."""

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mundart.operators.ordering import prefix_sums, sequence_within
+from mundart.operators.ordering import prefix_sums
 from mundart.session import sized_broadcast
 
 # Successive tokens that one task looks at together.
@@ -38,22 +38,20 @@ def attribute_lexicon(tokens: DataFrame, attributes: Sequence[str] = LEXICON_ATT
         F.count(F.lit(1)).alias("freq"), F.count_distinct("file_id").alias("n_files"))
 
 
-def corpus_positions(tokens: DataFrame, files: DataFrame, doc: str = "transcript_id") -> DataFrame:
+def corpus_positions(tokens: DataFrame, files: DataFrame, doc: str = "transcript_id",
+                     lines: DataFrame | None = None) -> DataFrame:
     """``+ corpus_pos``: the 0-based position of each token among the corpus's token lines.
 
-    ``tokens`` has ``token_id, doc, utt_no, token_pos``; ``files`` has ``doc,
-    file_id`` and places the files in ``file_id`` order. A token's position is
-    its rank within its file plus the token count of all earlier files. Ranks
-    are numbered by range slices of the order, so a long file is spread over
-    many tasks; they join the token rows back by ``token_id``.
+    ``tokens`` has ``doc`` and ``line_pos``, the token's place within its file;
+    ``files`` has ``doc, file_id`` and places the files in ``file_id`` order. A
+    token's position is its place plus the token count of all earlier files.
+    ``lines`` has one row with ``doc`` for each token; counting these saves
+    computing the wide ``tokens`` twice.
     """
-    ranks = sequence_within(tokens.select("token_id", doc, "utt_no", "token_pos"), [doc], ["utt_no", "token_pos"],
-                            pos="_rank")
-    counts = ranks.groupBy(doc).agg(F.count(F.lit(1)).alias("_n"))
+    counts = (tokens if lines is None else lines).groupBy(doc).agg(F.count(F.lit(1)).alias("_n"))
     offsets = prefix_sums(files.select(doc, "file_id").join(counts, doc), ["file_id"], {"_before": F.col("_n")})
-    placed = ranks.join(sized_broadcast(offsets.select(doc, "_before")), doc).select(
-        "token_id", (F.col("_before") + F.col("_rank")).cast("long").alias("corpus_pos"))
-    return tokens.join(placed, "token_id")
+    placed = tokens.join(sized_broadcast(offsets.select(doc, "_before")), doc)
+    return placed.withColumn("corpus_pos", (F.col("_before") + F.col("line_pos")).cast("long")).drop("_before")
 
 
 def with_context(positions: DataFrame, hit: Column, width: int, block: int = BLOCK) -> DataFrame:

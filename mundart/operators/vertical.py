@@ -19,6 +19,11 @@ DASH = "-"
 COLUMNS = ["word", "lemma", "pos", "tagset", "feats", "tm_start", "tm_end"]
 
 
+def has_token_line() -> Column:
+    """Whether a node is a word or punctuation with non-blank text, which the vertical corpus gives a token line."""
+    return F.col("kind").isin("w", "pc") & (F.coalesce(strip_ws(F.col("node_text")), F.lit("")) != "")
+
+
 def vertical_nodes(nodes: DataFrame, key: str = "token_id") -> DataFrame:
     """Pauses, and words and punctuation with non-blank text; dashes for absent attributes.
 
@@ -28,7 +33,7 @@ def vertical_nodes(nodes: DataFrame, key: str = "token_id") -> DataFrame:
     kind = F.col("kind")
     text = strip_ws(F.col("node_text"))
     token = kind.isin("w", "pc")
-    kept = nodes.where((kind == "pause") | (token & (F.coalesce(text, F.lit("")) != "")))
+    kept = nodes.where((kind == "pause") | has_token_line())
     lemma = F.col("node_lemma")
     return kept.withColumns({
         "word": F.when(token, vertical_field(text)),

@@ -72,9 +72,9 @@ def export_personography(corpus: Corpus, out_dir: str) -> DataFrame:
         F.col("xml_id").alias("speaker_ref"), "name", "sex", "age")
 
 
-def transcript_files(corpus: Corpus) -> DataFrame:
-    """``transcript_id, file_name`` of every transcript with a timed token."""
-    ids = corpus.timed.select("transcript_id").distinct()
+def transcript_files(corpus: Corpus, tokens: DataFrame | None = None) -> DataFrame:
+    """``transcript_id, file_name`` of every transcript with one of ``tokens`` (by default a timed token)."""
+    ids = (corpus.timed if tokens is None else tokens).select("transcript_id").distinct()
     return ids.select("transcript_id", vt.transcript_file(F.col("transcript_id")).alias("file_name"))
 
 

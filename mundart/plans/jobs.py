@@ -342,8 +342,9 @@ def structure_ranges(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 def _token_positions(c: Corpus) -> DataFrame:
     """Corpus tokens with vertical columns, ``lc`` and their corpus position."""
-    files = ex.transcript_files(c).select("transcript_id", F.col("file_name").alias("file_id"))
-    return se.corpus_positions(se.lowercase_attribute(c.placed_token_lines), files)
+    lines = c.line_positions
+    files = ex.transcript_files(c, lines).select("transcript_id", F.col("file_name").alias("file_id"))
+    return se.corpus_positions(se.lowercase_attribute(c.placed_token_lines), files, lines=lines)
 
 
 def attribute_lexicon(spark: SparkSession, corpus_dir: str) -> DataFrame:

@@ -43,6 +43,14 @@ def test_carries_are_broadcast_by_one_number(corpus):
     assert len(keys) == 1 and "," not in keys[0]
 
 
+def test_corpus_positions_number_the_tokens_once(corpus):
+    """The tokens meet their events, then their positions; no second numbering is joined back."""
+    files = corpus.tokens.select("transcript_id", F.lit("a").alias("file_id")).distinct()
+    placed = search.corpus_positions(corpus.placed_token_lines, files, lines=corpus.line_positions)
+    assert plan(placed.select("corpus_pos", "word")).count("SortMergeJoin") == 1
+    assert sorted(r.corpus_pos for r in placed.collect()) == list(range(8))
+
+
 def test_utterances_need_no_second_pass_over_the_tokens(corpus):
     assert "SortMergeJoin" not in plan(corpus.utterances)
 

@@ -9,7 +9,8 @@ and the unfolded taxonomy, which write a checkpoint when they are read.
 
 from __future__ import annotations
 
-from functools import cached_property
+from collections.abc import Callable
+from functools import cached_property, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,16 @@ from mundart.session import forget_sizes, shuffled
 from mundart.sources.tables import read_corpus_tables
 
 
+def growing(build: Callable[[Corpus], DataFrame]) -> cached_property:
+    """A property whose table grows with the corpus, so no join gathers it on the driver.
+
+    The marks of the tables it is built from end at their joins. Without a
+    mark of its own, Spark would judge it by the size of its compressed
+    shuffle files and broadcast it while those are small.
+    """
+    return cached_property(wraps(build)(lambda corpus: shuffled(build(corpus))))
+
+
 class Corpus:
     """Corpus tables plus every derived DataFrame the jobs share.
 
@@ -66,43 +77,43 @@ class Corpus:
 
     # --- tokens and utterances -------------------------------------------------------------
 
-    @cached_property
+    @growing
     def chosen_tokens(self) -> DataFrame:
         """The tokens of the chosen transcripts (all tokens when none are chosen)."""
         if self.transcripts is None:
             return self.tokens
         return tr.filter_transcripts(self.tokens, self.transcripts)
 
-    @cached_property
+    @growing
     def timed(self) -> DataFrame:
         return tr.timed_tokens(self.chosen_tokens, self.speech_events)
 
-    @cached_property
+    @growing
     def positions(self) -> DataFrame:
         """Narrow: reading position and utterance number of every timed token."""
         return tr.reading_positions(tr.timed_keys(self.chosen_tokens, self.speech_events))
 
-    @cached_property
+    @growing
     def segmented(self) -> DataFrame:
         """Timed tokens with ``token_pos`` and ``utt_no``; the wide rows join the positions once."""
         return self.chosen_tokens.select(*TOKEN_COLUMNS).join(
             self.positions.select("token_id", "start_us", "end_us", "token_pos", "utt_no"), "token_id")
 
-    @cached_property
+    @growing
     def utterances(self) -> DataFrame:
         return tr.utterances(self.positions)
 
-    @cached_property
+    @growing
     def nodes(self) -> DataFrame:
         """Every token as a transcript node (all tokens, timed or not)."""
         return tr.token_attributes(self.tokens)
 
-    @cached_property
+    @growing
     def timed_nodes(self) -> DataFrame:
         """Timed tokens in reading order with their node attributes and time pointers."""
         return tr.token_attributes(self.anchored)
 
-    @cached_property
+    @growing
     def transcript_speakers(self) -> DataFrame:
         return tr.transcript_speakers(self.timed)
 
@@ -117,36 +128,36 @@ class Corpus:
     def profiles(self) -> DataFrame:
         return spk.speaker_profiles(self.speaker_details, self.name_prefix)
 
-    @cached_property
+    @growing
     def utterance_speakers(self) -> DataFrame:
         return spk.utterance_speakers(self.utterances, self.profiles, self.speakers)
 
     # --- timeline --------------------------------------------------------------------------
 
-    @cached_property
+    @growing
     def time_points(self) -> DataFrame:
         return tl.time_points(self.timed)
 
-    @cached_property
+    @growing
     def timeline(self) -> DataFrame:
         return tl.timeline(self.time_points)
 
-    @cached_property
+    @growing
     def anchored(self) -> DataFrame:
         """Timed tokens with ``token_pos``, ``utt_no`` and time pointers."""
         return self.segmented.join(self.pointers.select("token_id", "start_ref", "end_ref"), "token_id")
 
-    @cached_property
+    @growing
     def pointers(self) -> DataFrame:
         """Narrow: the time pointers of every timed token."""
         return tl.with_pointers(self.positions.select("token_id", "transcript_id", "start_us", "end_us"), self.timeline)
 
-    @cached_property
+    @growing
     def anchored_utterances(self) -> DataFrame:
         """Utterances with pointers to the start of their first token and the end of their last."""
         return tl.with_pointers(self.utterances, self.timeline)
 
-    @cached_property
+    @growing
     def anchor_times(self) -> DataFrame:
         return tl.anchor_times(self.pointers, self.anchored_utterances)
 
@@ -202,105 +213,105 @@ class Corpus:
 
     # --- annotations -----------------------------------------------------------------------
 
-    @cached_property
+    @growing
     def kinds(self) -> DataFrame:
         return tr.classify_tokens(self.tokens).select("token_id", "kind")
 
-    @cached_property
+    @growing
     def words(self) -> DataFrame:
         """Timed tokens of kind w."""
         return tr.classify_tokens(self.timed).where(F.col("kind") == "w").select("token_id", "transcript_id")
 
-    @cached_property
+    @growing
     def token_links(self) -> DataFrame:
         return an.token_tag_links(self.annotations, self.annotation_tags, self.tags, self.tag_layers, self.timed)
 
-    @cached_property
+    @growing
     def set_links(self) -> DataFrame:
         return an.set_tag_links(self.annotations, self.annotation_tags, self.tags, self.tag_layers)
 
-    @cached_property
+    @growing
     def touched(self) -> DataFrame:
         return an.touched_tokensets(self.set_members, self.tokensets, self.timed)
 
-    @cached_property
+    @growing
     def members(self) -> DataFrame:
         return an.member_tokens(self.set_members, self.tokens)
 
-    @cached_property
+    @growing
     def linked_sets(self) -> DataFrame:
         return an.linked_sets(self.set_links, self.touched, self.members)
 
-    @cached_property
+    @growing
     def tokenset_tag_links(self) -> DataFrame:
         return an.tokenset_tag_links(self.set_links, self.touched, self.members)
 
-    @cached_property
+    @growing
     def definitions(self) -> DataFrame:
         return an.tokenset_definitions(self.set_links, self.linked_sets)
 
-    @cached_property
+    @growing
     def token_sets(self) -> DataFrame:
         return an.token_tokensets(self.members, self.linked_sets)
 
-    @cached_property
+    @growing
     def tag_arrays(self) -> DataFrame:
         return an.token_tag_arrays(self.token_links)
 
-    @cached_property
+    @growing
     def tag_lists(self) -> DataFrame:
         return an.token_tag_lists(self.tag_arrays)
 
-    @cached_property
+    @growing
     def enriched(self) -> DataFrame:
         return an.enrich_tokens(self.timed, self.tag_lists, self.token_sets)
 
-    @cached_property
+    @growing
     def candidates(self) -> DataFrame:
         return an.tag_candidates(self.tag_arrays, self.definitions)
 
-    @cached_property
+    @growing
     def valid_tags(self) -> DataFrame:
         return an.valid_tags(self.candidates, self.vocabulary)
 
-    @cached_property
+    @growing
     def rejected_tags(self) -> DataFrame:
         return an.rejected_tags(self.candidates, self.vocabulary, self.words)
 
-    @cached_property
+    @growing
     def set_features(self) -> DataFrame:
         return an.tokenset_features(self.touched, self.definitions, self.vocabulary, self.prefix)
 
-    @cached_property
+    @growing
     def word_features(self) -> DataFrame:
         return an.token_features(self.words, self.tag_lists, self.vocabulary, self.prefix)
 
-    @cached_property
+    @growing
     def annotation_refs(self) -> DataFrame:
         return an.annotation_refs(self.words, self.word_features, self.token_sets, self.prefix)
 
-    @cached_property
+    @growing
     def feature_declarations(self) -> DataFrame:
         first = an.set_first_links(self.set_links, self.members, self.linked_sets)
         return an.feature_declarations(self.set_features, self.word_features, first, self.positions)
 
     # --- vertical corpus -------------------------------------------------------------------
 
-    @cached_property
+    @growing
     def vertical_nodes(self) -> DataFrame:
         """Unnumbered: frequency lists need no reading order."""
         return vt.vertical_nodes(tr.token_attributes(self.timed))
 
-    @cached_property
+    @growing
     def resolved_annotations(self) -> DataFrame:
         declared = [f.select("transcript_id", "fs_id", "category", "feats") for f in (self.set_features, self.word_features)]
         return vt.resolve_annotations(self.annotation_refs, declared[0].unionByName(declared[1]))
 
-    @cached_property
+    @growing
     def annotation_columns(self) -> DataFrame:
         return vt.annotation_columns(self.resolved_annotations, self.prefix)
 
-    @cached_property
+    @growing
     def token_lines(self) -> DataFrame:
         """Vertical columns of every corpus token (w and pc nodes).
 
@@ -319,13 +330,13 @@ class Corpus:
         })
         return rows.withColumn("line", vt.token_line())
 
-    @cached_property
+    @growing
     def line_positions(self) -> DataFrame:
         """Narrow: ``positions`` of the tokens with a vertical line, and ``line_pos`` among those of their file."""
         flagged = tr.token_attributes(self.chosen_tokens).withColumn("has_line", vt.has_token_line())
         return tr.reading_positions(tr.timed_keys(flagged, self.speech_events, "has_line"), lines="has_line")
 
-    @cached_property
+    @growing
     def placed_token_lines(self) -> DataFrame:
         """``token_lines`` with ``utt_no``, ``token_pos`` and ``line_pos``."""
         tokens = self.chosen_tokens.select(*TOKEN_COLUMNS).join(self.line_positions.select(

@@ -93,7 +93,7 @@ def set_first_links(set_links: DataFrame, members: DataFrame, sets: DataFrame) -
         F.min("token_id").alias("first_token_id"))
     first_seq = set_links.join(sets, "tokenset_id", "left_semi").groupBy("tokenset_id").agg(
         F.min("tag_seq").alias("first_tag_seq"))
-    return first_token.join(first_seq, "tokenset_id")
+    return shuffled(first_token).join(first_seq, "tokenset_id")
 
 
 def token_tag_arrays(links: DataFrame) -> DataFrame:

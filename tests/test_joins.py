@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mundart.corpus import Corpus
-from mundart.operators import search, validation
+from mundart.operators import annotations, search, validation
 from mundart.schemas import TABLES
 from mundart.sinks.subtitles import subtitle_cues
 
@@ -37,6 +37,18 @@ def test_growing_tables_are_never_broadcast(corpus, step, broadcasts, rows):
     assert df.count() == rows
 
 
+@pytest.mark.parametrize("step", ["linked_sets", "definitions", "token_sets", "set_features", "annotation_refs",
+                                  "feature_declarations", "annotation_columns", "anchored", "spans"])
+def test_tables_derived_from_growing_ones_are_never_broadcast(corpus, step):
+    """Only the carries of numbered slices, the tags, their layers and the vocabulary may be."""
+    df = getattr(corpus, step, None) if step != "spans" else annotations.annotation_spans(
+        annotations.tokenset_members(corpus.tokensets, corpus.set_members, corpus.tokens, corpus.positions),
+        corpus.positions, corpus.set_features)
+    df.collect()  # Spark decides on broadcasts while it runs
+    keys = re.findall(r"BroadcastHashJoin \[([\w(]+)", plan(df))
+    assert set(keys) <= {"_part", "cast(_part", "tag_id", "layer_id", "lower(tag_name"}
+
+
 def test_carries_are_broadcast_by_one_number(corpus):
     """More keys would reserve a whole memory page on the driver for a few rows."""
     keys = re.findall(r"BroadcastHashJoin \[([^\]]*)\]", plan(corpus.positions))

@@ -24,7 +24,7 @@ from mundart.operators import vertical as vt
 from mundart.operators.tei import transcript_title
 from mundart.functions import format_duration
 from mundart.schemas import GROWING, TOKEN_COLUMNS
-from mundart.session import forget_sizes, shuffled
+from mundart.session import forget_sizes, shuffled, work_root
 from mundart.sources.tables import read_corpus_tables
 
 
@@ -75,6 +75,19 @@ class Corpus:
             return tables[name]
         raise AttributeError(name)
 
+    def settled(self, step: str) -> DataFrame:
+        """The table ``step``, written once to the shared folder for all that builds on it.
+
+        Annotation tables are joined several times on the way to a transcript.
+        Were each use planned down to the corpus tables, one plan would hold
+        them over and over, and it is the driver that keeps and compiles plans.
+        """
+        name = f"settled_{step}"
+        if name not in self.__dict__:
+            work_root(self.spark)
+            self.__dict__[name] = shuffled(getattr(self, step).checkpoint())
+        return self.__dict__[name]
+
     # --- tokens and utterances -------------------------------------------------------------
 
     @growing
@@ -201,9 +214,9 @@ class Corpus:
     def use_vocabulary(self, vocabulary: DataFrame) -> None:
         """Validate tags against ``vocabulary`` (``tag_key``), e.g. one read from a taxonomy file."""
         self.__dict__["vocabulary"] = vocabulary
-        for derived in ("valid_tags", "rejected_tags", "set_features", "word_features", "annotation_refs",
-                        "feature_declarations", "resolved_annotations", "annotation_columns", "token_lines",
-                        "placed_token_lines"):
+        for derived in ("valid_tags", "rejected_tags", "set_features", "word_features", "settled_set_features",
+                        "settled_word_features", "annotation_refs", "feature_declarations", "resolved_annotations",
+                        "annotation_columns", "token_lines", "placed_token_lines"):
             self.__dict__.pop(derived, None)
 
     @cached_property
@@ -240,7 +253,7 @@ class Corpus:
 
     @growing
     def linked_sets(self) -> DataFrame:
-        return an.linked_sets(self.set_links, self.touched, self.members)
+        return an.linked_sets(self.set_links, self.settled("touched"), self.members)
 
     @growing
     def tokenset_tag_links(self) -> DataFrame:
@@ -248,11 +261,11 @@ class Corpus:
 
     @growing
     def definitions(self) -> DataFrame:
-        return an.tokenset_definitions(self.set_links, self.linked_sets)
+        return an.tokenset_definitions(self.set_links, self.settled("linked_sets"))
 
     @growing
     def token_sets(self) -> DataFrame:
-        return an.token_tokensets(self.members, self.linked_sets)
+        return an.token_tokensets(self.members, self.settled("linked_sets"))
 
     @growing
     def tag_arrays(self) -> DataFrame:
@@ -264,7 +277,7 @@ class Corpus:
 
     @growing
     def enriched(self) -> DataFrame:
-        return an.enrich_tokens(self.timed, self.tag_lists, self.token_sets)
+        return an.enrich_tokens(self.timed, self.tag_lists, self.settled("token_sets"))
 
     @growing
     def candidates(self) -> DataFrame:
@@ -280,7 +293,7 @@ class Corpus:
 
     @growing
     def set_features(self) -> DataFrame:
-        return an.tokenset_features(self.touched, self.definitions, self.vocabulary, self.prefix)
+        return an.tokenset_features(self.settled("touched"), self.definitions, self.vocabulary, self.prefix)
 
     @growing
     def word_features(self) -> DataFrame:
@@ -288,12 +301,12 @@ class Corpus:
 
     @growing
     def annotation_refs(self) -> DataFrame:
-        return an.annotation_refs(self.words, self.word_features, self.token_sets, self.prefix)
+        return an.annotation_refs(self.words, self.settled("word_features"), self.settled("token_sets"), self.prefix)
 
     @growing
     def feature_declarations(self) -> DataFrame:
-        first = an.set_first_links(self.set_links, self.members, self.linked_sets)
-        return an.feature_declarations(self.set_features, self.word_features, first, self.positions)
+        first = an.set_first_links(self.set_links, self.members, self.settled("linked_sets"))
+        return an.feature_declarations(self.settled("set_features"), self.settled("word_features"), first, self.positions)
 
     # --- vertical corpus -------------------------------------------------------------------
 
@@ -304,7 +317,7 @@ class Corpus:
 
     @growing
     def resolved_annotations(self) -> DataFrame:
-        declared = [f.select("transcript_id", "fs_id", "category", "feats") for f in (self.set_features, self.word_features)]
+        declared = [self.settled(f).select("transcript_id", "fs_id", "category", "feats") for f in ("set_features", "word_features")]
         return vt.resolve_annotations(self.annotation_refs, declared[0].unionByName(declared[1]))
 
     @growing

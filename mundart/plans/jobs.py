@@ -425,8 +425,8 @@ def transcript_summary(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Profile of each transcript: kinds, utterances, speakers, span and features."""
     c = _corpus(spark, corpus_dir)
     kinds = tr.classify_tokens(c.timed)
-    return sm.transcript_summary(c.tokens, kinds, c.utterances, c.transcript_speakers, c.word_features,
-                                 c.set_features)
+    return sm.transcript_summary(c.tokens, kinds, c.utterances, c.transcript_speakers,
+                                 c.settled("word_features"), c.settled("set_features"))
 
 
 def validate_corpus_references(spark: SparkSession, corpus_dir: str) -> DataFrame:

@@ -49,6 +49,21 @@ def test_tables_derived_from_growing_ones_are_never_broadcast(corpus, step):
     assert set(keys) <= {"_part", "cast(_part", "tag_id", "layer_id", "lower(tag_name"}
 
 
+@pytest.mark.parametrize("step, joins", [("token_lines", 8), ("annotation_refs", 4), ("resolved_annotations", 6)])
+def test_annotation_tables_are_planned_once(spark, corpus, step, joins):
+    """Plans are held by the driver; repeating every annotation table down to its source takes 50 joins."""
+    assert plan(getattr(Corpus(spark, corpus.tables), step)).count("Join ") <= joins
+
+
+def test_a_new_vocabulary_replaces_the_features_written_before(spark, corpus):
+    own = Corpus(spark, corpus.tables)
+    features = {}
+    for name in ("b", "a"):
+        own.use_vocabulary(spark.createDataFrame([(name,)], "tag_key string"))
+        features[name] = [r.feats for r in own.resolved_annotations.collect()]
+    assert features["b"] == [] and features["a"] and set(features["a"]) == {"#A"}
+
+
 def test_carries_are_broadcast_by_one_number(corpus):
     """More keys would reserve a whole memory page on the driver for a few rows."""
     keys = re.findall(r"BroadcastHashJoin \[([^\]]*)\]", plan(corpus.positions))
